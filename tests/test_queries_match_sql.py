@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from alertlens.plans import anomalies, ingest, scorecard
+from alertlens.plans import anomalies, ingest, jobs, scorecard
+from alertlens.streaming import refresh, state, windows
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -73,3 +74,38 @@ def test_query_matches_sql(spark, query, sql, folder):
 
     root = f"{data_root()}/{folder}"
     assert_same_rows(query(spark, root), root, sql)
+
+
+JOB_CASES = [
+    (jobs.alert_etl_run, jobs.ALERT_ETL_RUN_SQL),
+    (jobs.anomaly_analysis_run, jobs.ANOMALY_ANALYSIS_RUN_SQL),
+    (jobs.partitioned_alert_store, jobs.PARTITIONED_ALERT_STORE_SQL),
+    (jobs.raw_alert_export, jobs.RAW_ALERT_EXPORT_SQL),
+    (jobs.curated_csv_round_trip, jobs.CURATED_CSV_ROUND_TRIP_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", JOB_CASES, ids=[q.__name__ for q, _ in JOB_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_job_matches_sql(spark, query, sql, folder):
+    from tests.conftest import data_root
+
+    root = f"{data_root()}/{folder}"
+    assert_same_rows(query(spark, root), root, sql)
+
+
+STREAM_CASES = [
+    (refresh.daily_refresh_stream, refresh.DAILY_REFRESH_STREAM_SQL),
+    (refresh.source_anomalies_stream, refresh.SOURCE_ANOMALIES_STREAM_SQL),
+    (windows.hourly_volume_stream, windows.HOURLY_VOLUME_STREAM_SQL),
+    (state.alert_state_upsert, state.ALERT_STATE_UPSERT_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", STREAM_CASES, ids=[q.__name__ for q, _ in STREAM_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_matches_sql(spark, query, sql, folder):
+    from tests.conftest import data_root
+
+    root = f"{data_root()}/{folder}"
+    assert_same_rows(query(spark, root), root, sql)
