@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlens.operators import anomaly
-from alertlens.operators.enrich import ENRICHED_COLUMNS, sized_broadcast
+from alertlens.operators.enrich import ENRICHED_COLUMNS
 
 INJECTED = "injected_burst_id"
 
@@ -25,13 +25,11 @@ def burst_copies(enr: DataFrame, plan: DataFrame) -> DataFrame:
     ``<original id>#<burst id>.<occurrence>.<copy>``; original ids never
     contain '#'. Only rows on planned pairs take part in the numbering.
     """
-    wanted = sized_broadcast(
-        plan.filter(F.col("extra_copies") > 0).select(
-            "burst_id",
-            F.col("burst_date").alias("alert_date"),
-            "source_system",
-            "extra_copies",
-        )
+    wanted = plan.filter(F.col("extra_copies") > 0).select(
+        "burst_id",
+        F.col("burst_date").alias("alert_date"),
+        "source_system",
+        "extra_copies",
     )
     matched = enr.join(wanted, ["alert_date", "source_system"], "inner")
     numbered = matched.withColumn(

@@ -1,10 +1,15 @@
 """Enrichment of valid alerts with the asset and analyst dimensions.
 
 Dimension joins are left joins on exact text keys: an alert matching k
-inventory rows yields k rows and an unmatched key yields nulls. A dimension is
-broadcast only after a bounded row count proves it small; a larger one is
-joined with a shuffle, where adaptive execution splits the partition of a hot
-asset key across tasks.
+inventory rows yields k rows and an unmatched key yields nulls.
+
+No join here carries a broadcast hint. Spark broadcasts a dimension only when
+its size is below ``spark.sql.autoBroadcastJoinThreshold``, checked on the
+plan's size estimate and again by adaptive execution on the measured size of
+the shuffled dimension. Above that size the join stays a sort-merge join,
+and adaptive skew handling (``spark.sql.adaptive.skewJoin.enabled``) splits
+the partition of a hot asset key, such as one directory server holding a
+tenth of all alerts, across several tasks.
 """
 
 from __future__ import annotations
@@ -40,16 +45,6 @@ ENRICHED_COLUMNS = [
 ALERT_COLUMNS = ENRICHED_COLUMNS[:10]
 
 
-def fits_in_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than that."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(dim: DataFrame, max_rows: int = policy.BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a dimension for broadcast when its row count is proven small."""
-    return F.broadcast(dim) if fits_in_rows(dim, max_rows) else dim
-
-
 def asset_attributes(assets: DataFrame) -> DataFrame:
     return assets.select("asset_id", "asset_criticality", "business_unit", "region")
 
@@ -60,14 +55,14 @@ def analyst_shifts(roster: DataFrame) -> DataFrame:
     )
 
 
-def join_assets(alerts: DataFrame, assets: DataFrame, max_rows=policy.BROADCAST_ROW_LIMIT) -> DataFrame:
+def join_assets(alerts: DataFrame, assets: DataFrame) -> DataFrame:
     """Left join on asset_id, adding criticality, business unit and region."""
-    return alerts.join(sized_broadcast(asset_attributes(assets), max_rows), "asset_id", "left")
+    return alerts.join(asset_attributes(assets), "asset_id", "left")
 
 
-def join_roster(alerts: DataFrame, roster: DataFrame, max_rows=policy.BROADCAST_ROW_LIMIT) -> DataFrame:
+def join_roster(alerts: DataFrame, roster: DataFrame) -> DataFrame:
     """Left join on assigned_analyst = analyst_id, adding analyst_shift."""
-    return alerts.join(sized_broadcast(analyst_shifts(roster), max_rows), "assigned_analyst", "left")
+    return alerts.join(analyst_shifts(roster), "assigned_analyst", "left")
 
 
 def sla_target(severity="severity", targets=None, default=policy.SLA_DEFAULT_MINUTES):

@@ -196,8 +196,8 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     fanout = F.coalesce("asset_k", F.lit(1)) * F.coalesce("roster_k", F.lit(1))
     return (
         checked.select("asset_id", "assigned_analyst", "dq_failures")
-        .join(enrich.sized_broadcast(asset_k), "asset_id", "left")
-        .join(enrich.sized_broadcast(roster_k), "assigned_analyst", "left")
+        .join(asset_k, "asset_id", "left")
+        .join(roster_k, "assigned_analyst", "left")
         .agg(
             F.count(F.lit(1)).alias("rows_ingested"),
             F.count_if(ok).alias("rows_valid"),

@@ -46,6 +46,3 @@ QUALITY_RULES = (
 # Accepted spellings of a false-positive flag, compared after trimming and lower-casing.
 TRUE_TEXTS = ("true", "t", "yes", "y", "1")
 FALSE_TEXTS = ("false", "f", "no", "n", "0")
-
-# Largest dimension (in rows) that is shipped to every executor in a join.
-BROADCAST_ROW_LIMIT = 2_000_000

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from alertlens.operators import enrich, quality
+from alertlens.operators import quality
 from alertlens.plans.ingest import VALID_ALERTS_SQL
 from alertlens.session import job_folder
 from alertlens.sources import curated
@@ -74,7 +74,7 @@ class HourlyVolume:
             (F.max("max_ts").over(before) - F.expr(f"INTERVAL {self.lateness}")).alias("watermark"),
         ).join(mine.select("batch_id"), "batch_id", "left_semi")
 
-        rows = valid.join(enrich.sized_broadcast(marks), "batch_id", "left")
+        rows = valid.join(marks, "batch_id", "left")
         late = F.col("alert_timestamp") < F.col("watermark")
         kept = rows.filter(F.col("watermark").isNull() | ~late)
         dropped = rows.filter(late)
