@@ -140,3 +140,98 @@ def findings_summary(
         "worst_breach_rate",
     ]
     return stacked.agg(*[F.max(c).alias(c) for c in columns])
+
+
+def _section(df: DataFrame, name: str, order: list, fields: list[str]) -> DataFrame:
+    """One small table folded into a sorted array of structs, as a one-row frame.
+
+    ``order`` lists sort expressions placed ahead of the fields; they are
+    dropped again after sorting. Only aggregated tables (a row per day,
+    source, shift, unit or analyst) are folded this way.
+    """
+    keyed = F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)], *fields)
+    ordered = F.sort_array(F.collect_list(keyed))
+    return df.agg(
+        F.transform(ordered, lambda x: F.struct(*[x[f].alias(f) for f in fields])).alias(name)
+    )
+
+
+def scorecard_document(
+    cards: DataFrame,
+    trend: DataFrame,
+    anomalies: DataFrame,
+    totals: DataFrame,
+    sources: DataFrame,
+    shifts: DataFrame,
+    units: DataFrame,
+    critical: DataFrame,
+    top_analysts: DataFrame,
+) -> DataFrame:
+    """All scorecard sections nested in one row, plus the document as JSON text.
+
+    Sections are one-row frames stacked with ``unionByName`` and folded by a
+    global aggregate taking each section's only non-null value.
+    """
+    parts = [
+        cards.select(
+            F.struct("total_alerts", "fp_rate", "avg_triage_min", "sla_breach_rate").alias("kpi")
+        ),
+        _section(
+            trend.withColumnsRenamed({"alert_date": "date", "alert_count": "count"}),
+            "daily_trend",
+            [F.col("date")],
+            ["date", "count"],
+        ),
+        _section(
+            anomalies.withColumnRenamed("alert_count", "count"),
+            "anomalies",
+            [F.col("alert_date")],
+            ["alert_date", "count"],
+        ),
+        totals.agg(
+            F.map_from_entries(
+                F.transform(
+                    F.sort_array(F.collect_list(F.struct("tier_rank", "severity", "alert_count"))),
+                    lambda x: F.struct(x["severity"], x["alert_count"]),
+                )
+            ).alias("severity_totals")
+        ),
+        _section(
+            sources,
+            "source_summary",
+            [-F.col("total"), F.col("source_system")],
+            ["source_system", "total", "fp_rate", "avg_triage", "sla_breach"],
+        ),
+        _section(
+            shifts.select("analyst_shift", "alerts", "sla_breach"),
+            "shift_perf",
+            [F.col("analyst_shift")],
+            ["analyst_shift", "alerts", "sla_breach"],
+        ),
+        _section(
+            units,
+            "bu_risk",
+            [-F.col("alert_count"), F.col("business_unit")],
+            ["business_unit", "alert_count"],
+        ),
+        _section(
+            critical,
+            "crit_asset_risk",
+            [-F.col("pct_high_or_critical"), F.col("business_unit")],
+            ["business_unit", "pct_high_or_critical"],
+        ),
+        _section(
+            top_analysts,
+            "top_breach_analysts",
+            [F.col("rank")],
+            ["assigned_analyst", "analyst_shift", "alerts_triaged", "sla_breach_rate_pct"],
+        ),
+    ]
+    names = [p.columns[0] for p in parts]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p, allowMissingColumns=True)
+    folded = stacked.agg(*[F.first(n, ignorenulls=True).alias(n) for n in names])
+    return folded.withColumn(
+        "document", F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
+    )

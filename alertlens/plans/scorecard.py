@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from alertlens.operators import metrics, scorecard
+from alertlens.operators import anomaly, metrics, scorecard
 from alertlens.plans.common import enriched, publish
 from alertlens.plans.ingest import VALID_ALERTS_SQL
 from alertlens.plans.sqlparts import HEADLINE, HIGH_SHARE, mean, pct, rate
@@ -328,3 +328,21 @@ def triage_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate triage-time quantiles per severity (no exact SQL statement)."""
     return metrics.triage_time_quantiles(enriched(spark, root))
 
+
+
+def scorecard_document(spark: SparkSession, root: str) -> DataFrame:
+    """The whole scorecard as one nested row and its JSON text, for the dashboard."""
+    enr = enriched(spark, root)
+    trend = metrics.daily_trend(enr)
+    risk = metrics.risk_by_business_unit(enr)
+    return scorecard.scorecard_document(
+        cards=scorecard.kpi_cards(metrics.kpi_summary(enr)),
+        trend=trend,
+        anomalies=anomaly.total_volume_anomalies(trend),
+        totals=metrics.severity_totals(enr),
+        sources=metrics.source_summary(enr),
+        shifts=scorecard.shift_sla_status(metrics.shift_performance(enr)),
+        units=metrics.business_unit_volume(enr),
+        critical=scorecard.critical_asset_risk(risk),
+        top_analysts=scorecard.top_breach_analysts(metrics.analyst_performance(enr)),
+    )
