@@ -8,7 +8,7 @@ detection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertlens.operators import anomaly
@@ -20,10 +20,13 @@ INJECTED = "injected_burst_id"
 def burst_copies(enr: DataFrame, plan: DataFrame) -> DataFrame:
     """The extra copies a plan adds, each with a new unique alert_id.
 
-    A row matched by two plan rows is copied for both. Identical repeated
-    rows are numbered apart before copying, so every new id is distinct:
-    ``<original id>#<burst id>.<occurrence>.<copy>``; original ids never
-    contain '#'. Only rows on planned pairs take part in the numbering.
+    A row matched by two plan rows is copied for both. Every matched row gets
+    a row id that is unique within the run (``monotonically_increasing_id``,
+    assigned in place without a shuffle, so even a huge group of identical
+    repeated rows is never gathered in one task), and the new id is
+    ``<original id>#<burst id>.<row id>.<copy>``; original ids never contain
+    '#'. The copies are meant to be written once, as ``inject_bursts``'
+    callers do, since row ids are only stable within one evaluation.
     """
     wanted = plan.filter(F.col("extra_copies") > 0).select(
         "burst_id",
@@ -32,12 +35,7 @@ def burst_copies(enr: DataFrame, plan: DataFrame) -> DataFrame:
         "extra_copies",
     )
     matched = enr.join(wanted, ["alert_date", "source_system"], "inner")
-    numbered = matched.withColumn(
-        "occurrence",
-        F.row_number().over(
-            Window.partitionBy("alert_id", "burst_id").orderBy(*[F.col(c) for c in ENRICHED_COLUMNS])
-        ),
-    )
+    numbered = matched.withColumn("occurrence", F.monotonically_increasing_id())
     copies = numbered.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.col("extra_copies"))))
     new_id = F.concat_ws(
         ".",

@@ -249,3 +249,81 @@ def triage_time_quantiles(enr: DataFrame, accuracy: int = 10000) -> DataFrame:
             F.col("q")[2].alias("p99"),
         )
     )
+
+
+# The five curated aggregates by name: their grouping keys and measures.
+CURATED_AGGREGATES = {
+    "daily_volume_by_source": (["alert_date", "source_system"], ["alert_count"]),
+    "kpi_summary": (
+        [],
+        [
+            "total_alerts",
+            "false_positive_rate_pct",
+            "avg_time_to_triage_minutes",
+            "sla_breach_rate_pct",
+        ],
+    ),
+    "severity_by_source": (["source_system", "severity"], ["alert_count"]),
+    "analyst_performance": (
+        ["assigned_analyst", "analyst_shift"],
+        ["alerts_triaged", "avg_triage_minutes", "sla_breach_rate_pct"],
+    ),
+    "risk_by_business_unit": (
+        ["business_unit", "asset_criticality"],
+        ["alert_count", "pct_high_or_critical"],
+    ),
+}
+
+_ROLLUP_KEYS = [
+    "alert_date",
+    "source_system",
+    "severity",
+    "assigned_analyst",
+    "analyst_shift",
+    "business_unit",
+    "asset_criticality",
+]
+
+
+def _grouping_id(keys: list[str]) -> int:
+    """Spark's grouping_id of a grouping set over ``_ROLLUP_KEYS``."""
+    width = len(_ROLLUP_KEYS)
+    return sum(1 << (width - 1 - i) for i, k in enumerate(_ROLLUP_KEYS) if k not in keys)
+
+
+def curated_rollup(enr: DataFrame) -> DataFrame:
+    """All five curated aggregates in one pass over the enriched table.
+
+    A single grouping-sets aggregate computes every figure for every grouping
+    set, so the (large) enriched table is scanned once instead of five times;
+    ``grouping_id`` tells the sets apart, including null keys.
+    """
+    sets = [keys for keys, _ in CURATED_AGGREGATES.values()]
+    return enr.groupingSets(sets, *_ROLLUP_KEYS).agg(
+        rows().alias("n"),
+        flag_rate("false_positive").alias("fp_rate"),
+        mean1("time_to_triage_minutes").alias("mean_minutes"),
+        flag_rate("sla_breached_calc").alias("breach_rate"),
+        high_severity_share().alias("high_share"),
+        F.grouping_id().alias("grouping_id"),
+    )
+
+
+def split_rollup(rollup: DataFrame) -> dict[str, DataFrame]:
+    """The five curated aggregates out of ``curated_rollup``'s result."""
+    measures = {
+        "alert_count": "n",
+        "total_alerts": "n",
+        "alerts_triaged": "n",
+        "false_positive_rate_pct": "fp_rate",
+        "avg_time_to_triage_minutes": "mean_minutes",
+        "avg_triage_minutes": "mean_minutes",
+        "sla_breach_rate_pct": "breach_rate",
+        "pct_high_or_critical": "high_share",
+    }
+    out = {}
+    for name, (keys, cols) in CURATED_AGGREGATES.items():
+        out[name] = rollup.filter(F.col("grouping_id") == _grouping_id(keys)).select(
+            *keys, *[F.col(measures[c]).alias(c) for c in cols]
+        )
+    return out

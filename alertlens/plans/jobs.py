@@ -93,9 +93,10 @@ def run_etl(
 ) -> list[tuple[str, int]]:
     """Ingest, validate, quarantine, enrich and write the curated tables to ``out``.
 
-    The enriched table is written once and the five aggregates are computed
-    from the stored copy, so the joins run once per run. Returns
-    (table name, rows written) for every output.
+    The enriched table is written once; the five aggregates come from one
+    grouping-sets pass over the stored copy, written as a small rollup table
+    and split from there, so the feed is joined once and the enriched table
+    scanned once per run. Returns (table name, rows written) for every output.
     """
     feed = tables.read_alert_feed(spark, root)
     assets = tables.read_asset_inventory(spark, root)
@@ -112,14 +113,10 @@ def run_etl(
     written.append(("alerts_enriched", _write_counted(enr, f"{out}/alerts_enriched", fmt)))
     stored = curated.read_table(spark, f"{out}/alerts_enriched", schemas.ALERTS_ENRICHED, fmt)
 
-    aggregates = {
-        "daily_volume_by_source": metrics.daily_volume_by_source(stored),
-        "kpi_summary": metrics.kpi_summary(stored),
-        "severity_by_source": metrics.severity_by_source(stored),
-        "analyst_performance": metrics.analyst_performance(stored),
-        "risk_by_business_unit": metrics.risk_by_business_unit(stored),
-    }
-    for name, df in aggregates.items():
+    rollup_path = f"{out}/_curated_rollup"
+    curated.write_table(metrics.curated_rollup(stored), rollup_path)
+    rollup = spark.read.parquet(rollup_path)
+    for name, df in metrics.split_rollup(rollup).items():
         written.append((name, _write_counted(df, f"{out}/{name}", fmt)))
     return written
 
@@ -177,12 +174,10 @@ def anomaly_analysis_run(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/detected_source_anomalies")
 
 
-def write_partitioned_store(
-    enriched: DataFrame, path: str, files_per_date: int = 4
-) -> DataFrame:
+def write_partitioned_store(enriched: DataFrame, path: str) -> DataFrame:
     """Write enriched alerts partitioned by alert_date, replacing only the dates present."""
-    spread = curated.spread_by_date(enriched, "alert_date", files_per_date, "alert_id")
-    curated.write_table(spread, path, "parquet", partition_by=["alert_date"])
+    clustered = curated.clustered_by(enriched, "alert_date")
+    curated.write_table(clustered, path, "parquet", partition_by=["alert_date"])
     return enriched.sparkSession.read.schema(schemas.ALERTS_ENRICHED).parquet(path)
 
 

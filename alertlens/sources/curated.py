@@ -9,7 +9,6 @@ the region text 'NA' stays a value).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CSV_OPTIONS = {
@@ -51,11 +50,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.csv(path)
 
 
-def spread_by_date(df: DataFrame, date_col: str, files_per_date: int, key: str) -> DataFrame:
-    """Hash-spread each date over ``files_per_date`` tasks before a partitioned write.
+def clustered_by(df: DataFrame, column: str) -> DataFrame:
+    """Sort rows by ``column`` inside each partition before a partitioned write.
 
-    One task per date would put a burst day (or a hot date) in a single task;
-    a bounded spread keeps the file count per date at ``files_per_date``.
+    Each task then keeps one output file open at a time and writes one file
+    per value it holds. No shuffle is added, so a hot value (a burst day) is
+    written by every task that read it rather than by one; since the feed is
+    stored in arrival order, a task holds few dates and the file count stays
+    close to the task count.
     """
-    spread = F.pmod(F.xxhash64(key), F.lit(files_per_date))
-    return df.repartition(F.col(date_col), spread)
+    return df.sortWithinPartitions(column)

@@ -72,3 +72,20 @@ def test_scorecard_document_sections_agree(spark, odd):
     assert dates == sorted(dates)
     assert len(doc.top_breach_analysts) <= 5
     assert '"severity_totals"' in doc.document
+
+
+def test_curated_rollup_equals_separate_aggregates(spark, odd):
+    from alertlens.operators import metrics
+
+    enr = enriched(spark, odd)
+    split = metrics.split_rollup(metrics.curated_rollup(enr))
+    direct = {
+        "daily_volume_by_source": metrics.daily_volume_by_source(enr),
+        "kpi_summary": metrics.kpi_summary(enr),
+        "severity_by_source": metrics.severity_by_source(enr),
+        "analyst_performance": metrics.analyst_performance(enr),
+        "risk_by_business_unit": metrics.risk_by_business_unit(enr),
+    }
+    for name, df in direct.items():
+        assert split[name].columns == df.columns, name
+        assert sorted(split[name].collect(), key=repr) == sorted(df.collect(), key=repr), name
