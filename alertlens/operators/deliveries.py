@@ -20,21 +20,24 @@ from alertlens.operators import quality
 FEED_COLUMNS = [f.name for f in ALERT_FEED.fields]
 
 
-def latest_alert_state(feed: DataFrame) -> DataFrame:
+def latest_alert_state(feed: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """One row per non-null alert_id: its latest delivery, values as delivered.
 
     Latest means the largest ingested_at, then batch_id, then the greatest
     payload texts in column order with nulls lowest; that is exactly the
     ordering of a struct of those fields, so one ``max`` per key decides it
     and the result does not depend on row order. The aggregate combines
-    deliveries map-side before the shuffle.
+    deliveries map-side before the shuffle. ``extra_keys`` are columns that
+    are functions of alert_id (such as a hash bucket) kept in the output and
+    in the grouping, so an existing partitioning on them is reused.
     """
+    extra = list(extra_keys or [])
     order = F.struct("ingested_at", "batch_id", *PAYLOAD_COLUMNS)
     return (
         feed.filter(F.col("alert_id").isNotNull())
-        .groupBy("alert_id")
+        .groupBy(*extra, "alert_id")
         .agg(F.max(order).alias("latest"))
-        .select(*[F.col(f"latest.{c}").alias(c) for c in FEED_COLUMNS])
+        .select(*[F.col(f"latest.{c}").alias(c) for c in FEED_COLUMNS], *extra)
     )
 
 

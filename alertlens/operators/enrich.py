@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertlens import policy
+from alertlens.functions.lookup import lookup_map
 
 ENRICHED_COLUMNS = [
     "assigned_analyst",
@@ -67,9 +68,8 @@ def join_roster(alerts: DataFrame, roster: DataFrame) -> DataFrame:
 
 def sla_target(severity="severity", targets=None, default=policy.SLA_DEFAULT_MINUTES):
     """SLA minutes by severity, ``default`` for any other text."""
-    targets = targets or policy.SLA_TARGET_MINUTES
-    target_map = F.create_map(*[x for k, v in targets.items() for x in (F.lit(k), F.lit(v))])
-    return F.coalesce(F.try_element_at(target_map, F.col(severity)), F.lit(default)).cast("int")
+    target = lookup_map(severity, targets or policy.SLA_TARGET_MINUTES)
+    return F.coalesce(target, F.lit(default)).cast("int")
 
 
 def derive_fields(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertlens import policy, schemas
+from alertlens.functions.lookup import lookup_map
 from alertlens.functions.parse import parse_flag, parse_minutes, parse_timestamp
 
 TYPED_COLUMNS = [f.name for f in schemas.TYPED_ALERTS.fields]
@@ -93,9 +94,7 @@ def severity_sla_lookup(typed: DataFrame, targets=None) -> DataFrame:
     Unknown severities get no target, and then no breach flag; NaN minutes
     give no breach flag either.
     """
-    targets = targets or policy.SLA_TARGET_MINUTES
-    target_map = F.create_map(*[x for k, v in targets.items() for x in (F.lit(k), F.lit(v))])
-    target = F.try_element_at(target_map, F.col("severity")).cast("int")
+    target = lookup_map("severity", targets or policy.SLA_TARGET_MINUTES).cast("int")
     minutes = F.col("time_to_triage_minutes")
     breached = F.when(~F.isnan(minutes), minutes > target)
     return typed.select(

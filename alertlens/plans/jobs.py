@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from alertlens import schemas
-from alertlens.operators import anomaly, enrich, metrics, quality, scorecard
+from alertlens.operators import anomaly, enrich, metrics, ordering, quality, scorecard
 from alertlens.plans.common import enriched
 from alertlens.plans.anomalies import DETECTED_SOURCE_ANOMALIES_SQL
 from alertlens.plans.ingest import QUARANTINED_ALERTS_SQL
@@ -76,6 +76,19 @@ FROM ({ALERTS_ENRICHED_SQL}) enr
 
 CURATED_CSV_ROUND_TRIP_SQL = ALERTS_ENRICHED_SQL
 
+# Reading order of the small curated aggregates (they are sorted before writing).
+CURATED_ORDER = {
+    "daily_volume_by_source": lambda df: ordering.sort_by_keys(df, ["alert_date", "source_system"]),
+    "kpi_summary": lambda df: df,
+    "severity_by_source": lambda df: ordering.sort_by_keys(df, ["source_system", "severity"]),
+    "analyst_performance": lambda df: ordering.sort_by_metric(
+        df, "alerts_triaged", ["assigned_analyst", "analyst_shift"]
+    ),
+    "risk_by_business_unit": lambda df: ordering.sort_by_keys(
+        df, ["business_unit", "asset_criticality"]
+    ),
+}
+
 # The raw alert layout: the ten payload columns in feed order, typed.
 RAW_LAYOUT = list(schemas.PAYLOAD_COLUMNS)
 RAW_EXPORT_SCHEMA = StructType([f for f in schemas.TYPED_ALERTS.fields if f.name in RAW_LAYOUT])
@@ -117,7 +130,7 @@ def run_etl(
     curated.write_table(metrics.curated_rollup(stored), rollup_path)
     rollup = spark.read.parquet(rollup_path)
     for name, df in metrics.split_rollup(rollup).items():
-        written.append((name, _write_counted(df, f"{out}/{name}", fmt)))
+        written.append((name, _write_counted(CURATED_ORDER[name](df), f"{out}/{name}", fmt)))
     return written
 
 

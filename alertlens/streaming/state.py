@@ -4,6 +4,8 @@ The table is split into hash buckets of alert_id and stored copy-on-write:
 a micro-batch rewrites only the buckets its alerts fall in, as a new version
 of each, and records the versions it wrote in a manifest under its
 micro-batch id. Readers take the newest recorded version of every bucket.
+The merge shuffles candidates by bucket once; the per-alert reduction then
+runs inside each bucket's partition and each bucket version is one file.
 A replayed micro-batch reads the versions recorded before it, so it
 recomputes and overwrites exactly what its first attempt wrote; an older
 delivery arriving late never replaces a newer one, because the merge keeps
@@ -64,17 +66,27 @@ class AlertStateMerge:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        incoming = latest_alert_state(batch).withColumn("bucket", self.bucket())
-        touched = incoming.select("bucket").distinct()
-        live = self.live_versions(spark, before=epoch).join(touched, "bucket", "left_semi")
-        stored = read_stored(spark, self.table_path, TABLE_DDL).join(
-            live, ["bucket", "version"], "left_semi"
-        )
-        merged = latest_alert_state(
-            stored.select(*FEED_COLUMNS).unionByName(incoming.select(*FEED_COLUMNS))
-        ).select(*FEED_COLUMNS, self.bucket().alias("bucket"), F.lit(epoch).cast("long").alias("version"))
-        curated.write_table(merged, self.table_path, "parquet", ["bucket", "version"])
-        write_epoch(touched.withColumn("version", F.lit(epoch).cast("long")), self.manifest_path, epoch)
+        incoming = latest_alert_state(batch).withColumn("bucket", self.bucket()).persist()
+        try:
+            touched = incoming.select("bucket").distinct()
+            live = self.live_versions(spark, before=epoch).join(touched, "bucket", "left_semi")
+            stored = read_stored(spark, self.table_path, TABLE_DDL).join(
+                live, ["bucket", "version"], "left_semi"
+            )
+            candidates = (
+                stored.select(*FEED_COLUMNS, "bucket")
+                .unionByName(incoming.select(*FEED_COLUMNS, "bucket"))
+                .repartition(self.buckets, "bucket")
+            )
+            merged = latest_alert_state(candidates, extra_keys=["bucket"]).withColumn(
+                "version", F.lit(epoch).cast("long")
+            )
+            curated.write_table(merged, self.table_path, "parquet", ["bucket", "version"])
+            write_epoch(
+                touched.withColumn("version", F.lit(epoch).cast("long")), self.manifest_path, epoch
+            )
+        finally:
+            incoming.unpersist()
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The current state: newest recorded version of every bucket."""

@@ -231,3 +231,16 @@ def test_findings_with_no_winners(spark):
     row = scorecard.findings_summary(kpi, empty_det, fp, shift).first()
     assert row.anomaly_count == 0 and row.worst_fp_source is None and row.worst_breach_shift is None
     assert row.total_alerts == 0
+
+
+def test_lookup_map_and_ordering(spark):
+    from alertlens.functions.lookup import with_lookup
+    from alertlens.operators import ordering
+
+    df = spark.createDataFrame([("a", 2), ("b", 5), ("c", None), (None, 5)], "k string, v int")
+    got = {r.k: r.out for r in with_lookup(df, "k", {"a": 1, "b": 2}, "out").collect()}
+    assert got == {"a": 1, "b": 2, "c": None, None: None}
+    ranked = [r.k for r in ordering.sort_by_metric(df, "v", ["k"]).collect()]
+    assert ranked == ["b", None, "a", "c"]
+    stacked = ordering.union_frames([df, df, df])
+    assert stacked.count() == 12
