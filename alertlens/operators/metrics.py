@@ -107,11 +107,15 @@ def daily_trend(enr: DataFrame) -> DataFrame:
     return enr.groupBy("alert_date").agg(rows().alias("alert_count"))
 
 
+def _tier_rank(tiers=SEVERITY_TIERS):
+    """1 for the most severe tier, counting down the tier order."""
+    return F.array_position(F.array(*[F.lit(t) for t in tiers]), F.col("severity")).cast("int")
+
+
 def severity_totals(enr: DataFrame, tiers=SEVERITY_TIERS) -> DataFrame:
     """Count per severity with its rank in tier order (1 = most severe)."""
-    rank = F.array_position(F.array(*[F.lit(t) for t in tiers]), F.col("severity")).cast("int")
     return enr.groupBy("severity").agg(rows().alias("alert_count")).select(
-        "severity", rank.alias("tier_rank"), "alert_count"
+        "severity", _tier_rank(tiers).alias("tier_rank"), "alert_count"
     )
 
 
@@ -251,29 +255,31 @@ def triage_time_quantiles(enr: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-# The five curated aggregates by name: their grouping keys and measures.
-CURATED_AGGREGATES = {
-    "daily_volume_by_source": (["alert_date", "source_system"], ["alert_count"]),
-    "kpi_summary": (
-        [],
-        [
-            "total_alerts",
-            "false_positive_rate_pct",
-            "avg_time_to_triage_minutes",
-            "sla_breach_rate_pct",
-        ],
-    ),
-    "severity_by_source": (["source_system", "severity"], ["alert_count"]),
-    "analyst_performance": (
-        ["assigned_analyst", "analyst_shift"],
-        ["alerts_triaged", "avg_triage_minutes", "sla_breach_rate_pct"],
-    ),
-    "risk_by_business_unit": (
-        ["business_unit", "asset_criticality"],
-        ["alert_count", "pct_high_or_critical"],
-    ),
+
+# Grouping keys of the tables that can be cut from one rollup of the enriched alerts.
+ROLLUP_SETS = {
+    "daily_volume_by_source": ["alert_date", "source_system"],
+    "daily_trend": ["alert_date"],
+    "kpi_summary": [],
+    "severity_by_source": ["source_system", "severity"],
+    "analyst_performance": ["assigned_analyst", "analyst_shift"],
+    "risk_by_business_unit": ["business_unit", "asset_criticality"],
+    "source_summary": ["source_system"],
+    "false_positives_by_source": ["source_system"],
+    "shift_performance": ["analyst_shift"],
+    "severity_totals": ["severity"],
+    "business_unit_volume": ["business_unit"],
 }
 
+# The five tables the ETL run writes.
+CURATED_TABLES = (
+    "daily_volume_by_source",
+    "kpi_summary",
+    "severity_by_source",
+    "analyst_performance",
+    "risk_by_business_unit",
+)
+
 _ROLLUP_KEYS = [
     "alert_date",
     "source_system",
@@ -291,14 +297,19 @@ def _grouping_id(keys: list[str]) -> int:
     return sum(1 << (width - 1 - i) for i, k in enumerate(_ROLLUP_KEYS) if k not in keys)
 
 
-def curated_rollup(enr: DataFrame) -> DataFrame:
-    """All five curated aggregates in one pass over the enriched table.
+def scorecard_rollup(enr: DataFrame, tables=CURATED_TABLES) -> DataFrame:
+    """Every figure of the named tables in one grouping-sets aggregate.
 
-    A single grouping-sets aggregate computes every figure for every grouping
-    set, so the (large) enriched table is scanned once instead of five times;
-    ``grouping_id`` tells the sets apart, including null keys.
+    One pass over the enriched alerts computes all grouping sets (the scan
+    and the map-side combine happen once); ``grouping_id`` tells the sets
+    apart, including null keys. Tables cut from the same rollup inside one
+    plan share its shuffle.
     """
-    sets = [keys for keys, _ in CURATED_AGGREGATES.values()]
+    sets = []
+    for name in tables:
+        keys = ROLLUP_SETS[name]
+        if keys not in sets:
+            sets.append(keys)
     return enr.groupingSets(sets, *_ROLLUP_KEYS).agg(
         rows().alias("n"),
         flag_rate("false_positive").alias("fp_rate"),
@@ -309,21 +320,51 @@ def curated_rollup(enr: DataFrame) -> DataFrame:
     )
 
 
-def split_rollup(rollup: DataFrame) -> dict[str, DataFrame]:
-    """The five curated aggregates out of ``curated_rollup``'s result."""
-    measures = {
-        "alert_count": "n",
-        "total_alerts": "n",
-        "alerts_triaged": "n",
-        "false_positive_rate_pct": "fp_rate",
-        "avg_time_to_triage_minutes": "mean_minutes",
-        "avg_triage_minutes": "mean_minutes",
-        "sla_breach_rate_pct": "breach_rate",
-        "pct_high_or_critical": "high_share",
-    }
-    out = {}
-    for name, (keys, cols) in CURATED_AGGREGATES.items():
-        out[name] = rollup.filter(F.col("grouping_id") == _grouping_id(keys)).select(
-            *keys, *[F.col(measures[c]).alias(c) for c in cols]
-        )
-    return out
+def rollup_table(rollup: DataFrame, name: str) -> DataFrame:
+    """Cut one named table out of ``scorecard_rollup``'s result."""
+    keys = ROLLUP_SETS[name]
+    part = rollup.filter(F.col("grouping_id") == _grouping_id(keys))
+    n, fp, mean, breach = F.col("n"), F.col("fp_rate"), F.col("mean_minutes"), F.col("breach_rate")
+    columns = {
+        "daily_volume_by_source": [n.alias("alert_count")],
+        "daily_trend": [n.alias("alert_count")],
+        "kpi_summary": [
+            n.alias("total_alerts"),
+            fp.alias("false_positive_rate_pct"),
+            mean.alias("avg_time_to_triage_minutes"),
+            breach.alias("sla_breach_rate_pct"),
+        ],
+        "severity_by_source": [n.alias("alert_count")],
+        "analyst_performance": [
+            n.alias("alerts_triaged"),
+            mean.alias("avg_triage_minutes"),
+            breach.alias("sla_breach_rate_pct"),
+        ],
+        "risk_by_business_unit": [n.alias("alert_count"), F.col("high_share").alias("pct_high_or_critical")],
+        "source_summary": [
+            n.alias("total"),
+            fp.alias("fp_rate"),
+            mean.alias("avg_triage"),
+            breach.alias("sla_breach"),
+        ],
+        "false_positives_by_source": [
+            n.alias("total_alerts"),
+            fp.alias("false_positive_rate_pct"),
+            mean.alias("avg_triage_minutes"),
+        ],
+        "shift_performance": [
+            n.alias("alerts_triaged"),
+            mean.alias("avg_triage_minutes"),
+            breach.alias("sla_breach_rate_pct"),
+        ],
+        "severity_totals": [_tier_rank().alias("tier_rank"), n.alias("alert_count")],
+        "business_unit_volume": [n.alias("alert_count")],
+    }[name]
+    if name in ("false_positives_by_source", "shift_performance"):
+        part = part.filter(F.col(keys[0]).isNotNull())
+    return part.select(*keys, *columns)
+
+
+def split_rollup(rollup: DataFrame, tables=CURATED_TABLES) -> dict[str, DataFrame]:
+    """The named tables out of ``scorecard_rollup``'s result."""
+    return {name: rollup_table(rollup, name) for name in tables}

@@ -18,6 +18,7 @@ from alertlens.plans.scorecard import (
     KPI_SUMMARY_SQL,
     SHIFT_PERFORMANCE_SQL,
 )
+from alertlens.session import materialize
 from alertlens.sources import tables
 
 GAP_AS_OF = dt.date(2025, 11, 29)
@@ -226,16 +227,17 @@ def daily_breach_rate_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def findings_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Headline figures, spike count, worst source and worst shift in one row."""
-    enr = enriched(spark, root)
-    detected = anomaly.detected_anomalies(
-        anomaly.source_volume_anomalies(metrics.daily_volume_by_source(enr))
-    )
+    """Headline figures, spike count, worst source and worst shift in one row.
+
+    All four inputs are cut from one small rollup of the enriched alerts,
+    computed once and checkpointed, so the feed is scanned once.
+    """
+    parts = ["kpi_summary", "daily_volume_by_source", "false_positives_by_source", "shift_performance"]
+    rollup = materialize(metrics.scorecard_rollup(enriched(spark, root), parts))
+    t = metrics.split_rollup(rollup, parts)
+    detected = anomaly.detected_anomalies(anomaly.source_volume_anomalies(t["daily_volume_by_source"]))
     return scorecard.findings_summary(
-        metrics.kpi_summary(enr),
-        detected,
-        metrics.false_positives_by_source(enr),
-        metrics.shift_performance(enr),
+        t["kpi_summary"], detected, t["false_positives_by_source"], t["shift_performance"]
     )
 
 

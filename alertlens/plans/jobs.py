@@ -127,7 +127,7 @@ def run_etl(
     stored = curated.read_table(spark, f"{out}/alerts_enriched", schemas.ALERTS_ENRICHED, fmt)
 
     rollup_path = f"{out}/_curated_rollup"
-    curated.write_table(metrics.curated_rollup(stored), rollup_path)
+    curated.write_table(metrics.scorecard_rollup(stored), rollup_path)
     rollup = spark.read.parquet(rollup_path)
     for name, df in metrics.split_rollup(rollup).items():
         written.append((name, _write_counted(CURATED_ORDER[name](df), f"{out}/{name}", fmt)))

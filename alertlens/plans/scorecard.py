@@ -10,6 +10,7 @@ from alertlens.operators import anomaly, metrics, scorecard
 from alertlens.plans.common import enriched, publish
 from alertlens.plans.ingest import VALID_ALERTS_SQL
 from alertlens.plans.sqlparts import HEADLINE, HIGH_SHARE, mean, pct, rate
+from alertlens.session import materialize
 
 PERIOD_AS_OF = dt.date(2025, 11, 29)
 PERIOD_DAYS = 90
@@ -331,18 +332,32 @@ def triage_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scorecard_document(spark: SparkSession, root: str) -> DataFrame:
-    """The whole scorecard as one nested row and its JSON text, for the dashboard."""
-    enr = enriched(spark, root)
-    trend = metrics.daily_trend(enr)
-    risk = metrics.risk_by_business_unit(enr)
+    """The whole scorecard as one nested row and its JSON text, for the dashboard.
+
+    Every section is cut from one small rollup of the enriched alerts,
+    computed once and checkpointed, so the feed is scanned once for the
+    whole document.
+    """
+    parts = [
+        "kpi_summary",
+        "daily_trend",
+        "severity_totals",
+        "source_summary",
+        "shift_performance",
+        "business_unit_volume",
+        "risk_by_business_unit",
+        "analyst_performance",
+    ]
+    rollup = materialize(metrics.scorecard_rollup(enriched(spark, root), parts))
+    t = metrics.split_rollup(rollup, parts)
     return scorecard.scorecard_document(
-        cards=scorecard.kpi_cards(metrics.kpi_summary(enr)),
-        trend=trend,
-        anomalies=anomaly.total_volume_anomalies(trend),
-        totals=metrics.severity_totals(enr),
-        sources=metrics.source_summary(enr),
-        shifts=scorecard.shift_sla_status(metrics.shift_performance(enr)),
-        units=metrics.business_unit_volume(enr),
-        critical=scorecard.critical_asset_risk(risk),
-        top_analysts=scorecard.top_breach_analysts(metrics.analyst_performance(enr)),
+        cards=scorecard.kpi_cards(t["kpi_summary"]),
+        trend=t["daily_trend"],
+        anomalies=anomaly.total_volume_anomalies(t["daily_trend"]),
+        totals=t["severity_totals"],
+        sources=t["source_summary"],
+        shifts=scorecard.shift_sla_status(t["shift_performance"]),
+        units=t["business_unit_volume"],
+        critical=scorecard.critical_asset_risk(t["risk_by_business_unit"]),
+        top_analysts=scorecard.top_breach_analysts(t["analyst_performance"]),
     )

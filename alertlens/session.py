@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -37,3 +37,18 @@ def job_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
     that only needs scratch space gets a fresh name per call.
     """
     return f"{shared_root(spark)}/alertlens/{job}/{run or uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and return it read back from the checkpoint folder.
+
+    The frame is persisted while the reliable checkpoint is written, so its
+    plan runs once; later plans that use the result several times read the
+    checkpoint files instead of recomputing (or rescanning) its inputs. Meant
+    for small intermediate results such as rollups.
+    """
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

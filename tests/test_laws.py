@@ -78,14 +78,20 @@ def test_curated_rollup_equals_separate_aggregates(spark, odd):
     from alertlens.operators import metrics
 
     enr = enriched(spark, odd)
-    split = metrics.split_rollup(metrics.curated_rollup(enr))
     direct = {
         "daily_volume_by_source": metrics.daily_volume_by_source(enr),
+        "daily_trend": metrics.daily_trend(enr),
         "kpi_summary": metrics.kpi_summary(enr),
         "severity_by_source": metrics.severity_by_source(enr),
         "analyst_performance": metrics.analyst_performance(enr),
         "risk_by_business_unit": metrics.risk_by_business_unit(enr),
+        "source_summary": metrics.source_summary(enr),
+        "false_positives_by_source": metrics.false_positives_by_source(enr),
+        "shift_performance": metrics.shift_performance(enr),
+        "severity_totals": metrics.severity_totals(enr),
+        "business_unit_volume": metrics.business_unit_volume(enr),
     }
+    split = metrics.split_rollup(metrics.scorecard_rollup(enr, list(direct)), list(direct))
     for name, df in direct.items():
         assert split[name].columns == df.columns, name
         assert sorted(split[name].collect(), key=repr) == sorted(df.collect(), key=repr), name
