@@ -176,14 +176,20 @@ def severity_sla_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
-    """One row: rows ingested, valid, quarantined and enriched, from one pass over the feed.
-
-    The enriched count is the sum over valid rows of the number of matching
-    asset and roster rows (at least one each), taken from per-key counts of
-    the dimensions, so the feed is scanned once and never joined row by row
-    to a wide dimension.
+    """One row: rows ingested, valid, quarantined and enriched.
+
+    The feed is first reduced to counts per (asset, analyst, valid) with a
+    map-side combine; the enriched count is then the sum over valid counts
+    of the number of matching asset and roster rows (at least one each),
+    taken from per-key counts of the dimensions. The joins therefore see one
+    row per distinct reference pair, never the feed's rows, however skewed
+    the feed is towards one asset.
     """
     checked = checked_feed(spark, root)
+    ok = F.size("dq_failures") == 0
+    pairs = checked.groupBy("asset_id", "assigned_analyst").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(ok).alias("n_valid")
+    )
     asset_k = tables.read_asset_inventory(spark, root).groupBy("asset_id").agg(
         F.count(F.lit(1)).alias("asset_k")
     )
@@ -192,17 +198,15 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
         .groupBy(F.col("analyst_id").alias("assigned_analyst"))
         .agg(F.count(F.lit(1)).alias("roster_k"))
     )
-    ok = F.size("dq_failures") == 0
     fanout = F.coalesce("asset_k", F.lit(1)) * F.coalesce("roster_k", F.lit(1))
     return (
-        checked.select("asset_id", "assigned_analyst", "dq_failures")
-        .join(asset_k, "asset_id", "left")
+        pairs.join(asset_k, "asset_id", "left")
         .join(roster_k, "assigned_analyst", "left")
         .agg(
-            F.count(F.lit(1)).alias("rows_ingested"),
-            F.count_if(ok).alias("rows_valid"),
-            F.count_if(~ok).alias("rows_quarantined"),
-            F.coalesce(F.sum(F.when(ok, fanout)), F.lit(0)).cast("long").alias("rows_enriched"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows_ingested"),
+            F.coalesce(F.sum("n_valid"), F.lit(0)).cast("long").alias("rows_valid"),
+            F.coalesce(F.sum(F.col("n") - F.col("n_valid")), F.lit(0)).cast("long").alias("rows_quarantined"),
+            F.coalesce(F.sum(F.col("n_valid") * fanout), F.lit(0)).cast("long").alias("rows_enriched"),
         )
     )
 
