@@ -63,18 +63,24 @@ def rolling_scores(
     The mean and deviation are null until the frame holds ``min_rows`` values;
     z is null when either is null or the deviation is 0, and a null z is never
     a spike. For integer-valued series (counts) the statistics come from exact
-    integer sums, so the result does not depend on summation order.
+    integer sums, so the result does not depend on summation order or
+    overflow however large the counts are.
     """
     v = _col(value)
     n = F.count(v).over(frame)
     enough = n >= min_rows
     if integral:
-        s = F.sum(v).over(frame)
-        q = F.sum(v * v).over(frame)
-        mean = F.when(enough, s / n)
-        spread = n * q - s * s
-        std = F.when(enough, F.sqrt(spread / (n * (n - 1))))
-        z = F.when(enough & (spread != 0), (v - s / n) / F.sqrt(spread / (n * (n - 1))))
+        # Exact sums in decimal(38,0): squares of daily counts in the billions
+        # would overflow a long.
+        exact = v.cast("decimal(38,0)")
+        s = F.sum(exact).over(frame)
+        q = F.sum(exact * exact).over(frame)
+        spread = n.cast("decimal(38,0)") * q - s * s
+        mean_value = s.cast("double") / n
+        std_value = F.sqrt(spread.cast("double") / (n * (n - 1)))
+        mean = F.when(enough, mean_value)
+        std = F.when(enough, std_value)
+        z = F.when(enough & (spread != 0), (v - mean_value) / std_value)
     else:
         mean = F.when(enough, F.avg(v).over(frame))
         std = F.when(enough, F.stddev_samp(v).over(frame))

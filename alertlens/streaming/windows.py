@@ -44,6 +44,14 @@ GROUP BY ALL
 """
 
 
+def hour_start(ts: str):
+    """The wall-clock hour of a timestamp_ntz, built from its fields (no time zone)."""
+    t = F.col(ts)
+    return F.make_timestamp_ntz(
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0)
+    )
+
+
 class HourlyVolume:
     """``foreachBatch`` handler for hourly counts with a per-batch watermark."""
 
@@ -85,7 +93,7 @@ class HourlyVolume:
             f"{self.folder}/late_rows",
             epoch,
         )
-        start = F.date_trunc("hour", "alert_timestamp").cast("timestamp_ntz")
+        start = hour_start("alert_timestamp")
         delta = kept.groupBy(start.alias("window_start"), "source_system").agg(
             F.count(F.lit(1)).alias("alert_count")
         )

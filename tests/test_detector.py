@@ -103,3 +103,15 @@ def test_gap_filled_counts_cover_every_day(spark):
     filled = anomaly.gap_filled_counts(enr, ["source_system"], START + dt.timedelta(days=4), 5)
     got = sorted((r.alert_date, r.alert_count) for r in filled.collect())
     assert [c for _, c in got] == [2, 0, 0, 1, 0]
+
+
+def test_huge_counts_do_not_overflow(spark):
+    base = 3_000_000_000
+    values = [base + i for i in range(13)] + [base * 2]
+    scored = anomaly.source_volume_anomalies(series(spark, values)).orderBy("alert_date").toPandas()
+    s = pd.Series([float(v) for v in values])
+    mean = s.rolling(14, min_periods=5).mean().iloc[-1]
+    std = s.rolling(14, min_periods=5).std().iloc[-1]
+    assert scored["rolling_mean"].iloc[-1] == pytest.approx(mean, rel=1e-12)
+    assert scored["rolling_std"].iloc[-1] == pytest.approx(std, rel=1e-9)
+    assert bool(scored["is_anomaly"].iloc[-1])
