@@ -2,8 +2,9 @@
 
 Commands:
 
-- ``etl ROOT OUT``: daily batch job; writes the quarantine, enriched and
-  curated aggregate tables to OUT and prints rows written per table.
+- ``etl ROOT OUT [--hot-asset-rows N]``: daily batch job; writes the
+  quarantine, enriched and curated aggregate tables to OUT and prints rows
+  written per table; N salts the asset join for assets with N or more alerts.
 - ``analysis CURATED OUT``: spike scoring and analysis tables from the
   curated tables written by ``etl``.
 - ``refresh SOURCE ROOT FOLDER [--scores]``: streaming daily refresh over the
@@ -45,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("root")
     p.add_argument("out")
     p.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    p.add_argument("--hot-asset-rows", type=int, help="salt the asset join for assets with this many alerts")
     p = sub.add_parser("analysis")
     p.add_argument("curated")
     p.add_argument("out")
@@ -72,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "etl":
         from alertlens.plans.jobs import run_etl
 
-        for name, count in run_etl(spark, args.root, args.out, args.format):
+        for name, count in run_etl(spark, args.root, args.out, args.format, args.hot_asset_rows):
             print(f"{name}\t{count}")
     elif args.command == "analysis":
         from alertlens.plans.jobs import run_analysis

@@ -102,14 +102,20 @@ def _write_counted(df: DataFrame, path: str, fmt: str = "parquet", partition_by=
 
 
 def run_etl(
-    spark: SparkSession, root: str, out: str, fmt: str = "parquet"
+    spark: SparkSession,
+    root: str,
+    out: str,
+    fmt: str = "parquet",
+    hot_asset_rows: int | None = None,
 ) -> list[tuple[str, int]]:
     """Ingest, validate, quarantine, enrich and write the curated tables to ``out``.
 
     The enriched table is written once; the five aggregates come from one
     grouping-sets pass over the stored copy, written as a small rollup table
     and split from there, so the feed is joined once and the enriched table
-    scanned once per run. Returns (table name, rows written) for every output.
+    scanned once per run. With ``hot_asset_rows``, assets carrying at least
+    that many alerts are joined through a salted join (for inventories too
+    large to broadcast). Returns (table name, rows written) for every output.
     """
     feed = tables.read_alert_feed(spark, root)
     assets = tables.read_asset_inventory(spark, root)
@@ -122,7 +128,11 @@ def run_etl(
         quarantine = quarantine.withColumn("dq_failures", F.array_join("dq_failures", ";"))
     written.append(("quarantined_alerts", _write_counted(quarantine, f"{out}/quarantined_alerts", fmt)))
 
-    enr = enrich.alerts_enriched(quality.valid_alerts(feed), assets, roster)
+    valid = quality.valid_alerts(feed)
+    if hot_asset_rows:
+        enr = enrich.alerts_enriched_salted(valid, assets, roster, hot_asset_rows)
+    else:
+        enr = enrich.alerts_enriched(valid, assets, roster)
     written.append(("alerts_enriched", _write_counted(enr, f"{out}/alerts_enriched", fmt)))
     stored = curated.read_table(spark, f"{out}/alerts_enriched", schemas.ALERTS_ENRICHED, fmt)
 

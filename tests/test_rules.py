@@ -244,3 +244,20 @@ def test_lookup_map_and_ordering(spark):
     assert ranked == ["b", None, "a", "c"]
     stacked = ordering.union_frames([df, df, df])
     assert stacked.count() == 12
+
+
+@pytest.mark.parametrize("min_rows", [1, 50, 10**9])
+def test_salted_enrichment_equals_plain(spark, min_rows):
+    from tests.conftest import data_root
+
+    from alertlens.sources import tables
+
+    root = f"{data_root()}/odd"
+    valid = quality.valid_alerts(tables.read_alert_feed(spark, root))
+    assets = tables.read_asset_inventory(spark, root)
+    roster = tables.read_analyst_roster(spark, root)
+    plain = enrich.alerts_enriched(valid, assets, roster)
+    salted = enrich.alerts_enriched_salted(valid, assets, roster, hot_asset_rows=min_rows, salts=7)
+    assert salted.columns == plain.columns
+    assert salted.exceptAll(plain).count() == 0
+    assert plain.exceptAll(salted).count() == 0
