@@ -190,7 +190,7 @@ def anomaly_analysis_run(spark: SparkSession, root: str) -> DataFrame:
 
     Returns the detected spikes as written.
     """
-    curated_dir = job_folder(spark, "alert_etl", "curated")
+    curated_dir = job_folder(spark, "anomaly_analysis", "curated")
     run_etl(spark, root, curated_dir)
     out = job_folder(spark, "anomaly_analysis", "current")
     run_analysis(spark, curated_dir, out)
@@ -198,10 +198,17 @@ def anomaly_analysis_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_partitioned_store(enriched: DataFrame, path: str) -> DataFrame:
-    """Write enriched alerts partitioned by alert_date, replacing only the dates present."""
+    """Write enriched alerts partitioned by alert_date, replacing only the dates present.
+
+    Returns the stored rows of the dates just written (other dates already in
+    the store are left untouched and not returned); the semi join on the
+    partition column prunes the read to those partitions.
+    """
     clustered = curated.clustered_by(enriched, "alert_date")
     curated.write_table(clustered, path, "parquet", partition_by=["alert_date"])
-    return enriched.sparkSession.read.schema(schemas.ALERTS_ENRICHED).parquet(path)
+    stored = enriched.sparkSession.read.schema(schemas.ALERTS_ENRICHED).parquet(path)
+    dates = enriched.select("alert_date").distinct()
+    return stored.join(dates, "alert_date", "left_semi").select(*schemas.ALERTS_ENRICHED.fieldNames())
 
 
 def partitioned_alert_store(spark: SparkSession, root: str) -> DataFrame:

@@ -261,3 +261,30 @@ def test_salted_enrichment_equals_plain(spark, min_rows):
     assert salted.columns == plain.columns
     assert salted.exceptAll(plain).count() == 0
     assert plain.exceptAll(salted).count() == 0
+
+
+def test_latest_state_ties_prefer_greater_text_and_nulls_lowest(spark):
+    from alertlens.operators import deliveries
+
+    rows = [
+        feed_row(alert_id="x", alert_type=None),
+        feed_row(alert_id="x", alert_type="A"),
+        feed_row(alert_id="y", status="B", alert_type="Z"),
+        feed_row(alert_id="y", status="C", alert_type="A"),
+    ]
+    got = {r.alert_id: r for r in deliveries.latest_alert_state(spark.createDataFrame(rows, FEED)).collect()}
+    assert got["x"].alert_type == "A"
+    assert got["y"].alert_type == "Z"
+
+
+def test_partitioned_store_reports_only_dates_written(spark, tmp_path):
+    from alertlens.plans.jobs import write_partitioned_store
+
+    path = str(tmp_path / "store")
+    first = [feed_row(alert_id="a", alert_timestamp="2025-09-01 10:00:00"), feed_row(alert_id="b", alert_timestamp="2025-09-02 10:00:00")]
+    second = [feed_row(alert_id="c", alert_timestamp="2025-09-02 11:00:00")]
+    write_partitioned_store(enriched_rows(spark, first), path)
+    back = write_partitioned_store(enriched_rows(spark, second), path)
+    assert [r.alert_id for r in back.collect()] == ["c"]
+    everything = spark.read.parquet(path)
+    assert sorted(r.alert_id for r in everything.collect()) == ["a", "c"]
