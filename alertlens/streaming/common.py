@@ -75,3 +75,51 @@ def read_epochs(spark: SparkSession, path: str, schema_ddl: str, before: int | N
             raise
         df = spark.createDataFrame([], full)
     return df if before is None else df.filter(F.col(EPOCH) < before)
+
+
+class DeltaLog:
+    """Per-micro-batch partial results with periodic compaction.
+
+    Each micro-batch writes its deltas under ``deltas/epoch=<id>``. Every
+    ``compact_every`` micro-batches the deltas up to that id are folded into
+    ``base/upto=<id>``. A reader at micro-batch ``n`` takes the newest base
+    strictly before ``n`` plus the deltas after that base, so the work per
+    micro-batch stays bounded, and a replay of ``n`` never reads a base that
+    already contains its own deltas.
+    """
+
+    def __init__(self, folder: str, schema_ddl: str, fold, compact_every: int = 50):
+        self.folder = folder
+        self.schema_ddl = schema_ddl
+        self.fold = fold
+        self.compact_every = compact_every
+
+    @property
+    def deltas_path(self) -> str:
+        return f"{self.folder}/deltas"
+
+    @property
+    def base_path(self) -> str:
+        return f"{self.folder}/base"
+
+    def write(self, df: DataFrame, epoch: int) -> None:
+        write_epoch(df, self.deltas_path, epoch)
+
+    def upto(self, spark: SparkSession, epoch: int) -> DataFrame:
+        """All deltas of micro-batches up to ``epoch``, folded where compacted."""
+        bases = read_stored(spark, self.base_path, f"{self.schema_ddl}, upto bigint").filter(
+            F.col("upto") < epoch
+        )
+        newest = bases.agg(F.max("upto")).first()[0]
+        deltas = read_epochs(spark, self.deltas_path, self.schema_ddl).filter(F.col(EPOCH) <= epoch)
+        columns = [c.split()[0] for c in self.schema_ddl.split(", ")]
+        if newest is None:
+            return deltas.select(*columns)
+        base = bases.filter(F.col("upto") == newest).select(*columns)
+        return base.unionByName(deltas.filter(F.col(EPOCH) > newest).select(*columns))
+
+    def maybe_compact(self, spark: SparkSession, epoch: int) -> None:
+        """Fold everything up to ``epoch`` into a new base every ``compact_every`` batches."""
+        if self.compact_every and epoch % self.compact_every == self.compact_every - 1:
+            folded = self.fold(self.upto(spark, epoch)).withColumn("upto", F.lit(epoch).cast("long"))
+            curated.write_table(folded, self.base_path, "parquet", ["upto"])

@@ -22,6 +22,7 @@ from alertlens.session import job_folder
 from alertlens.sources import curated, tables
 from alertlens.streaming.common import (
     EPOCH,
+    DeltaLog,
     feed_source,
     read_epochs,
     read_feed_stream,
@@ -40,14 +41,28 @@ DAILY_REFRESH_STREAM_SQL = DAILY_VOLUME_BY_SOURCE_SQL
 SOURCE_ANOMALIES_STREAM_SQL = SOURCE_VOLUME_ANOMALIES_SQL
 
 
+def _sum_counts(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("alert_date", "source_system").agg(
+        F.sum("alert_count").cast("long").alias("alert_count")
+    )
+
+
 class DailyRefresh:
     """``foreachBatch`` handler keeping daily volume (and optionally scores) current."""
 
-    def __init__(self, assets: DataFrame, roster: DataFrame, folder: str, score: bool = False):
+    def __init__(
+        self,
+        assets: DataFrame,
+        roster: DataFrame,
+        folder: str,
+        score: bool = False,
+        compact_every: int = 50,
+    ):
         self.assets = assets
         self.roster = roster
         self.folder = folder
         self.score = score
+        self.log = DeltaLog(f"{folder}/counts", DAILY_SCHEMA, _sum_counts, compact_every)
 
     @property
     def daily_path(self) -> str:
@@ -63,19 +78,16 @@ class DailyRefresh:
         try:
             write_epoch(quality.quarantined_rows(checked), f"{self.folder}/quarantine", epoch)
             enriched = enrich.alerts_enriched(quality.valid_rows(checked), self.assets, self.roster)
-            write_epoch(metrics.daily_volume_by_source(enriched), f"{self.folder}/deltas", epoch)
+            self.log.write(metrics.daily_volume_by_source(enriched), epoch)
         finally:
             checked.unpersist()
 
-        deltas = read_epochs(spark, f"{self.folder}/deltas", DAILY_SCHEMA)
-        mine = deltas.filter(F.col(EPOCH) == epoch)
-        current = (
-            deltas.filter(F.col(EPOCH) <= epoch)
-            .join(mine.select("alert_date").distinct(), "alert_date", "left_semi")
-            .groupBy("alert_date", "source_system")
-            .agg(F.sum("alert_count").cast("long").alias("alert_count"))
+        mine = read_epochs(spark, self.log.deltas_path, DAILY_SCHEMA).filter(F.col(EPOCH) == epoch)
+        current = _sum_counts(
+            self.log.upto(spark, epoch).join(mine.select("alert_date").distinct(), "alert_date", "left_semi")
         )
         curated.write_table(current, self.daily_path, "parquet", ["alert_date"])
+        self.log.maybe_compact(spark, epoch)
 
         if self.score:
             touched = mine.filter(F.col("source_system").isNotNull()).select("source_system").distinct()
@@ -104,6 +116,7 @@ def run_daily_refresh(
     folder: str,
     score: bool = False,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 50,
 ) -> DailyRefresh:
     """Consume the delivery files at ``source`` into the tables under ``folder``.
 
@@ -111,7 +124,11 @@ def run_daily_refresh(
     in ``folder/checkpoint``; calling again with the same folder resumes.
     """
     handler = DailyRefresh(
-        tables.read_asset_inventory(spark, root), tables.read_analyst_roster(spark, root), folder, score
+        tables.read_asset_inventory(spark, root),
+        tables.read_analyst_roster(spark, root),
+        folder,
+        score,
+        compact_every,
     )
     run_stream(
         read_feed_stream(spark, source, max_files_per_trigger), handler, f"{folder}/checkpoint"

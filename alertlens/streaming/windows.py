@@ -19,6 +19,7 @@ from alertlens.session import job_folder
 from alertlens.sources import curated
 from alertlens.streaming.common import (
     EPOCH,
+    DeltaLog,
     feed_source,
     read_epochs,
     read_feed_stream,
@@ -30,6 +31,7 @@ from alertlens.streaming.common import (
 HOURLY_SCHEMA = "window_date date, window_start timestamp_ntz, source_system string, alert_count bigint"
 BATCH_MAX_SCHEMA = "batch_id bigint, max_ts timestamp_ntz"
 LATE_SCHEMA = "batch_id bigint, source_system string, dropped_rows bigint"
+DELTA_SCHEMA = "window_start timestamp_ntz, source_system string, alert_count bigint"
 
 HOURLY_VOLUME_STREAM_SQL = f"""
 WITH v AS ({VALID_ALERTS_SQL}),
@@ -44,6 +46,12 @@ GROUP BY ALL
 """
 
 
+def _sum_hours(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("window_start", "source_system").agg(
+        F.sum("alert_count").cast("long").alias("alert_count")
+    )
+
+
 def hour_start(ts: str):
     """The wall-clock hour of a timestamp_ntz, built from its fields (no time zone)."""
     t = F.col(ts)
@@ -55,9 +63,10 @@ def hour_start(ts: str):
 class HourlyVolume:
     """``foreachBatch`` handler for hourly counts with a per-batch watermark."""
 
-    def __init__(self, folder: str, lateness: str = "24 hours"):
+    def __init__(self, folder: str, lateness: str = "24 hours", compact_every: int = 50):
         self.folder = folder
         self.lateness = lateness
+        self.log = DeltaLog(f"{folder}/counts", DELTA_SCHEMA, _sum_hours, compact_every)
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -97,19 +106,21 @@ class HourlyVolume:
         delta = kept.groupBy(start.alias("window_start"), "source_system").agg(
             F.count(F.lit(1)).alias("alert_count")
         )
-        write_epoch(delta, f"{self.folder}/deltas", epoch)
+        self.log.write(delta, epoch)
 
-        deltas = read_epochs(
-            spark, f"{self.folder}/deltas", "window_start timestamp_ntz, source_system string, alert_count bigint"
-        ).withColumn("window_date", F.to_date("window_start"))
-        touched = deltas.filter(F.col(EPOCH) == epoch).select("window_date").distinct()
+        touched = (
+            read_epochs(spark, self.log.deltas_path, DELTA_SCHEMA)
+            .filter(F.col(EPOCH) == epoch)
+            .select(F.to_date("window_start").alias("window_date"))
+            .distinct()
+        )
         current = (
-            deltas.filter(F.col(EPOCH) <= epoch)
+            _sum_hours(self.log.upto(spark, epoch))
+            .withColumn("window_date", F.to_date("window_start"))
             .join(touched, "window_date", "left_semi")
-            .groupBy("window_date", "window_start", "source_system")
-            .agg(F.sum("alert_count").cast("long").alias("alert_count"))
         )
         curated.write_table(current, f"{self.folder}/hourly", "parquet", ["window_date"])
+        self.log.maybe_compact(spark, epoch)
 
     def hourly(self, spark: SparkSession) -> DataFrame:
         return read_stored(spark, f"{self.folder}/hourly", HOURLY_SCHEMA).select(

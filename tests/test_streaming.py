@@ -60,7 +60,7 @@ def test_daily_refresh_survives_restart(spark, landing):
     job = refresh.run_daily_refresh(spark, str(inbox), root, folder, score=True, max_files_per_trigger=1)
     assert_same_rows(job.daily(), root, refresh.DAILY_REFRESH_STREAM_SQL)
     assert_same_rows(job.scores(), root, refresh.SOURCE_ANOMALIES_STREAM_SQL)
-    epochs = spark.read.parquet(f"{folder}/deltas").select(EPOCH).distinct().count()
+    epochs = spark.read.parquet(f"{folder}/counts/deltas").select(EPOCH).distinct().count()
     assert epochs == 4
 
 
@@ -70,7 +70,7 @@ def test_daily_refresh_replay_does_not_double_count(spark, landing):
     deliver(files, inbox)
     job = refresh.run_daily_refresh(spark, str(inbox), root, folder, max_files_per_trigger=2)
     # The last micro-batch held the last two files; replay it as a restart would.
-    last_epoch = spark.read.parquet(f"{folder}/deltas").agg({EPOCH: "max"}).first()[0]
+    last_epoch = spark.read.parquet(f"{folder}/counts/deltas").agg({EPOCH: "max"}).first()[0]
     job(spark.read.parquet(*files[2:]), last_epoch)
     assert_same_rows(job.daily(), root, refresh.DAILY_REFRESH_STREAM_SQL)
 
@@ -98,3 +98,21 @@ def test_alert_state_merge_restart_and_replay(spark, landing):
     # Replaying the first delivery as a new micro-batch: older deliveries never win.
     job(spark.read.parquet(files[0]), 99)
     assert_same_rows(job.current(spark), root, state.ALERT_STATE_UPSERT_SQL)
+
+
+def test_compaction_keeps_results_exact(spark, landing):
+    root, files, inbox, tmp = landing
+    deliver(files, inbox)
+    folder = str(tmp / "compacted")
+    job = refresh.run_daily_refresh(spark, str(inbox), root, folder, score=True, max_files_per_trigger=1, compact_every=2)
+    assert_same_rows(job.daily(), root, refresh.DAILY_REFRESH_STREAM_SQL)
+    assert_same_rows(job.scores(), root, refresh.SOURCE_ANOMALIES_STREAM_SQL)
+    bases = spark.read.parquet(f"{folder}/counts/base").select("upto").distinct().count()
+    assert bases == 2
+    # Replaying the last micro-batch after its compaction changes nothing.
+    job(spark.read.parquet(files[-1]), 3)
+    assert_same_rows(job.daily(), root, refresh.DAILY_REFRESH_STREAM_SQL)
+    hourly = windows.HourlyVolume(str(tmp / "hourly"), compact_every=2)
+    for epoch, f in enumerate(files):
+        hourly(spark.read.parquet(f), epoch)
+    assert_same_rows(hourly.hourly(spark), root, windows.HOURLY_VOLUME_STREAM_SQL)
