@@ -104,3 +104,27 @@ def severity_sla_lookup(typed: DataFrame, targets=None) -> DataFrame:
         target.alias("sla_target_minutes"),
         breached.alias("sla_breached"),
     )
+
+
+def quarantine_trend(checked: DataFrame) -> DataFrame:
+    """Per arrival day and non-null source: delivered rows and the quarantined share.
+
+    The day is the date of ``ingested_at`` (bad rows often lack a usable event
+    time). ``quarantined_ratio`` is the unrounded fraction of delivered rows
+    failing a rule; ``quarantined_pct`` is it in percent, rounded half up to
+    one decimal.
+    """
+    bad = F.size("dq_failures") > 0
+    return (
+        checked.filter(F.col("source_system").isNotNull())
+        .groupBy(F.to_date("ingested_at").alias("ingest_date"), "source_system")
+        .agg(F.count(F.lit(1)).alias("delivered_rows"), F.count_if(bad).alias("quarantined_rows"))
+        .withColumns(
+            {
+                "quarantined_ratio": F.col("quarantined_rows") / F.col("delivered_rows"),
+                "quarantined_pct": F.round(
+                    F.lit(100.0) * F.col("quarantined_rows") / F.col("delivered_rows"), 1
+                ),
+            }
+        )
+    )

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlens.operators import deliveries, enrich, quality
+from alertlens.operators import anomaly, deliveries, enrich, quality
 from alertlens.plans.common import checked_feed, publish, typed_feed, valid_feed
 from alertlens.plans.sqlparts import TIMESTAMP_RE, WS, pct
 from alertlens.sources import tables
@@ -132,6 +132,28 @@ FROM (
 ORDER BY alert_count DESC, asset_id LIMIT 20
 """
 
+QUARANTINE_TREND_SQL = f"""
+SELECT ingest_date, source_system, delivered_rows, quarantined_rows, quarantined_pct,
+  CASE WHEN n >= 5 THEN mean_ratio END AS rolling_mean,
+  CASE WHEN n >= 5 THEN sd END AS rolling_std,
+  CASE WHEN n >= 5 AND sd <> 0 THEN (quarantined_ratio - mean_ratio) / sd END AS z_score,
+  coalesce(CASE WHEN n >= 5 AND sd <> 0 THEN (quarantined_ratio - mean_ratio) / sd END > 3, false)
+    AS is_anomaly
+FROM (
+  SELECT *, count(quarantined_ratio) OVER w AS n, avg(quarantined_ratio) OVER w AS mean_ratio,
+    stddev_samp(quarantined_ratio) OVER w AS sd
+  FROM (
+    SELECT CAST(ingested_at AS DATE) AS ingest_date, source_system, count(*) AS delivered_rows,
+      CAST(count_if(len(dq_failures) > 0) AS BIGINT) AS quarantined_rows,
+      count_if(len(dq_failures) > 0) / count(*) AS quarantined_ratio,
+      {pct('count_if(len(dq_failures) > 0)', 'count(*)')} AS quarantined_pct
+    FROM ({ALERT_QUALITY_CHECK_SQL}) c WHERE source_system IS NOT NULL GROUP BY ALL
+  ) d
+  WINDOW w AS (PARTITION BY source_system ORDER BY ingest_date
+               ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+) t
+"""
+
 INGEST_AUDIT_SQL = f"""
 SELECT
   (SELECT count(*) FROM alert_feed) AS rows_ingested,
@@ -170,6 +192,26 @@ def quarantine_reason_summary(spark: SparkSession, root: str) -> DataFrame:
     return quality.quarantine_reason_summary(quality.quarantined_rows(checked_feed(spark, root)))
 
 
+def quarantine_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily quarantined share per source, scored for spikes against its trailing 14 days.
+
+    A spike means a feed suddenly sends far more rows that fail the quality
+    rules than it usually does.
+    """
+    daily = quality.quarantine_trend(checked_feed(spark, root))
+    scored = anomaly.flag_anomalies(
+        daily, ["source_system"], value="quarantined_ratio", order="ingest_date", integral=False
+    )
+    return scored.select(
+        "ingest_date",
+        "source_system",
+        "delivered_rows",
+        "quarantined_rows",
+        "quarantined_pct",
+        *anomaly.SCORE_COLUMNS,
+    )
+
+
 def severity_sla_lookup(spark: SparkSession, root: str) -> DataFrame:
     """SLA target and breach flag by exact severity, for every delivered row."""
     return quality.severity_sla_lookup(typed_feed(spark, root))

@@ -15,6 +15,7 @@ CASES = [
     (ingest.quarantined_alerts, ingest.QUARANTINED_ALERTS_SQL),
     (ingest.quarantine_reason_summary, ingest.QUARANTINE_REASON_SUMMARY_SQL),
     (ingest.severity_sla_lookup, ingest.SEVERITY_SLA_LOOKUP_SQL),
+    (ingest.quarantine_trend, ingest.QUARANTINE_TREND_SQL),
     (ingest.ingest_audit, ingest.INGEST_AUDIT_SQL),
     (ingest.latest_alert_state, ingest.LATEST_ALERT_STATE_SQL),
     (ingest.duplicate_alert_report, ingest.DUPLICATE_ALERT_REPORT_SQL),
