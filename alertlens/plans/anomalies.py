@@ -244,7 +244,7 @@ def findings_summary(spark: SparkSession, root: str) -> DataFrame:
 def augmented_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Enriched alerts plus planned burst copies, written and read back."""
     augmented = bursts.inject_bursts(enriched(spark, root), tables.read_burst_plan(spark, root))
-    return publish(augmented, spark, "burst_backtest", "augmented_alerts")
+    return publish(augmented, spark, "burst_backtest", "augmented_alerts", run=None)
 
 
 def burst_injection(spark: SparkSession, root: str) -> DataFrame:

@@ -30,12 +30,16 @@ def enriched(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def publish(df: DataFrame, spark: SparkSession, job: str, name: str) -> DataFrame:
+def publish(
+    df: DataFrame, spark: SparkSession, job: str, name: str, run: str | None = "current"
+) -> DataFrame:
     """Write ``df`` as a Parquet table of the job and return the table read back.
 
-    The write replaces the previous output of the same job and name, and the
-    read-back frame starts a fresh lineage from the stored files.
+    With the default ``run`` the write replaces the previous output of the
+    same job and name; ``run=None`` writes to a fresh folder, for tables that
+    several queries may build at the same time. The read-back frame starts a
+    fresh lineage from the stored files.
     """
-    path = f"{job_folder(spark, job, 'current')}/{name}"
+    path = f"{job_folder(spark, job, run)}/{name}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
