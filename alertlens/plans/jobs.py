@@ -107,6 +107,7 @@ def run_etl(
     out: str,
     fmt: str = "parquet",
     hot_asset_rows: int | None = None,
+    input_fmt: str = "parquet",
 ) -> list[tuple[str, int]]:
     """Ingest, validate, quarantine, enrich and write the curated tables to ``out``.
 
@@ -115,11 +116,13 @@ def run_etl(
     and split from there, so the feed is joined once and the enriched table
     scanned once per run. With ``hot_asset_rows``, assets carrying at least
     that many alerts are joined through a salted join (for inventories too
-    large to broadcast). Returns (table name, rows written) for every output.
+    large to broadcast). ``input_fmt`` 'csv' reads header-bearing CSV inputs
+    with the declared schemas. Returns (table name, rows written) for every
+    output.
     """
-    feed = tables.read_alert_feed(spark, root)
-    assets = tables.read_asset_inventory(spark, root)
-    roster = tables.read_analyst_roster(spark, root)
+    feed = tables.read_alert_feed(spark, root, input_fmt)
+    assets = tables.read_asset_inventory(spark, root, input_fmt)
+    roster = tables.read_analyst_roster(spark, root, input_fmt)
 
     written: list[tuple[str, int]] = []
     checked = quality.with_dq_failures(quality.typed_alerts(feed))

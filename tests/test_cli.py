@@ -33,3 +33,18 @@ def test_etl_then_analysis(spark, sf0001, tmp_path, capsys):
     analysis = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert analysis["findings_summary"] == "1"
     assert int(analysis["source_volume_anomalies"]) > 0
+
+
+def test_etl_from_csv_inputs_matches_parquet(spark, sf0001, tmp_path):
+    from alertlens.plans.jobs import run_etl
+    from alertlens.sources import curated, tables
+
+    csv_root = tmp_path / "csv"
+    for name in ("alert_feed", "asset_inventory", "analyst_roster"):
+        curated.write_table(tables.read_table(spark, sf0001, name), str(csv_root / f"{name}.csv"), "csv")
+    from_csv = dict(run_etl(spark, str(csv_root), str(tmp_path / "a"), input_fmt="csv"))
+    from_parquet = dict(run_etl(spark, sf0001, str(tmp_path / "b")))
+    assert from_csv == from_parquet
+    a = spark.read.parquet(str(tmp_path / "a" / "alerts_enriched"))
+    b = spark.read.parquet(str(tmp_path / "b" / "alerts_enriched"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
