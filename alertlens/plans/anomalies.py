@@ -177,6 +177,7 @@ def source_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detected_source_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """The source-days flagged by the per-source spike detector."""
     return anomaly.detected_anomalies(anomaly.source_volume_anomalies(_daily_by_source(spark, root)))
 
 
@@ -186,15 +187,18 @@ def prior_baseline_source_anomalies(spark: SparkSession, root: str) -> DataFrame
 
 
 def total_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose all-source volume spikes above its trailing 14-row baseline."""
     return anomaly.total_volume_anomalies(metrics.daily_trend(enriched(spark, root)))
 
 
 def anomaly_overlay(spark: SparkSession, root: str) -> DataFrame:
+    """Every day of the all-source trend with its baseline and whether it is a flagged spike."""
     trend = metrics.daily_trend(enriched(spark, root))
     return anomaly.anomaly_overlay(trend, anomaly.total_volume_anomalies(trend))
 
 
 def alert_type_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Daily volume per (source, detection rule) scored for spikes, to find one noisy rule inside a source."""
     keys = ["source_system", "alert_type"]
     series = anomaly.daily_counts(enriched(spark, root), keys)
     return anomaly.flag_anomalies(series, keys).select(
@@ -214,6 +218,7 @@ def asset_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def gap_filled_source_anomalies(
     spark: SparkSession, root: str, as_of: dt.date = GAP_AS_OF, days: int = GAP_DAYS
 ) -> DataFrame:
+    """Per-source daily volume over every calendar day of the trailing 90 days (0 when none), scored."""
     series = anomaly.gap_filled_counts(enriched(spark, root), ["source_system"], as_of, days)
     return anomaly.flag_anomalies(series, ["source_system"]).select(
         "alert_date", "source_system", "alert_count", *anomaly.SCORE_COLUMNS
@@ -221,6 +226,7 @@ def gap_filled_source_anomalies(
 
 
 def daily_breach_rate_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Daily SLA breach ratio per source scored for upward jumps against its trailing 14 rows."""
     return anomaly.breach_rate_anomalies(enriched(spark, root)).select(
         "alert_date", "source_system", "alert_count", "breach_ratio", *anomaly.SCORE_COLUMNS
     )

@@ -193,7 +193,7 @@ def quarantine_reason_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_trend(spark: SparkSession, root: str) -> DataFrame:
-    """Daily quarantined share per source, scored for spikes against its trailing 14 days.
+    """Daily quarantined share per source, scored for spikes against its trailing 14 rows.
 
     A spike means a feed suddenly sends far more rows that fail the quality
     rules than it usually does.
