@@ -1,15 +1,17 @@
 """Writers and readers of curated tables: Parquet, or header-bearing CSV.
 
 CSV options are fixed so that a written table reads back unchanged with its
-declared schema: RFC-4180 quote doubling, surrounding white space kept, an explicit timestamp layout with
-microseconds, and no text treated as null except an empty unquoted field (so
-the region text 'NA' stays a value).
+declared schema: RFC-4180 quote doubling, surrounding white space kept, an
+explicit timestamp layout with microseconds, empty texts kept apart from
+nulls, and no text treated as null except an empty unquoted field (so the
+region text 'NA' stays a value).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 CSV_OPTIONS = {
     "header": "true",
@@ -19,17 +21,35 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Writing marks an empty text as a quoted empty field, so it stays apart
+# from a null (an empty unquoted field). Spark's reader would turn both into
+# null, so it reads a quoted empty field as a NUL marker that ``read_table``
+# then maps back to "".
+EMPTY_MARK = "\u0000"
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_MARK}
+
+
+def _restore_empty_texts(df: DataFrame) -> DataFrame:
+    """Map the empty-text marker of string columns back to ""."""
+    return df.withColumns(
+        {
+            f.name: F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name))
+            for f in df.schema.fields
+            if isinstance(f.dataType, StringType)
+        }
+    )
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> None:
     """Replace the table at ``path``; with ``partition_by``, only the partitions written."""
     writer = df.write.format(fmt).mode("overwrite")
     if fmt == "csv":
-        writer = writer.options(**CSV_OPTIONS)
+        writer = writer.options(**CSV_WRITE_OPTIONS)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.save(path)
@@ -39,15 +59,16 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
     """Read a curated table with its declared schema (no inference pass)."""
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
+        reader = reader.options(**CSV_READ_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
+        return _restore_empty_texts(reader.load(path))
     return reader.load(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read delimited text with a header; types are inferred only when no schema is given."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", "true")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
+    return _restore_empty_texts(reader.csv(path))
 
 
 def clustered_by(df: DataFrame, column: str) -> DataFrame:

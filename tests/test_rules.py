@@ -288,3 +288,25 @@ def test_partitioned_store_reports_only_dates_written(spark, tmp_path):
     assert [r.alert_id for r in back.collect()] == ["c"]
     everything = spark.read.parquet(path)
     assert sorted(r.alert_id for r in everything.collect()) == ["a", "c"]
+
+
+def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
+    from alertlens.sources import curated
+
+    # Awkward texts made up for the test.
+    texts = [
+        "",
+        "NA",
+        'say "hi", then leave',
+        "line one\nline two",
+        "back\\slash \\\" quote",
+        "  padded  ",
+        "x" * 600,
+        None,
+    ]
+    rows = [feed_row(alert_id=f"t{i}", alert_type=t) for i, t in enumerate(texts)]
+    enr = enriched_rows(spark, rows)
+    path = str(tmp_path / "csv")
+    curated.write_table(enr, path, "csv")
+    back = curated.read_table(spark, path, schemas.ALERTS_ENRICHED, "csv")
+    assert sorted(back.collect(), key=repr) == sorted(enr.collect(), key=repr)
