@@ -28,25 +28,6 @@ from alertlens.plans.scorecard import (
 from alertlens.session import job_folder
 from alertlens.sources import curated, tables
 
-ETL_OUTPUTS = (
-    "quarantined_alerts",
-    "alerts_enriched",
-    "daily_volume_by_source",
-    "kpi_summary",
-    "severity_by_source",
-    "analyst_performance",
-    "risk_by_business_unit",
-)
-
-ANALYSIS_OUTPUTS = (
-    "source_volume_anomalies",
-    "detected_source_anomalies",
-    "shift_performance",
-    "top_breach_analysts",
-    "false_positives_by_source",
-    "findings_summary",
-)
-
 REPORT_SCHEMA = "table_name string, row_count bigint"
 
 ALERT_ETL_RUN_SQL = "\nUNION ALL\n".join(
