@@ -362,6 +362,16 @@ def rollup_table(rollup: DataFrame, name: str) -> DataFrame:
     }[name]
     if name in ("false_positives_by_source", "shift_performance"):
         part = part.filter(F.col(keys[0]).isNotNull())
+    if not keys:
+        # Over empty input the grouping sets yield no grand-total row; a global
+        # aggregate of the (at most one) row restores exactly one row.
+        totals = part.select(*columns)
+        return totals.agg(
+            *[
+                (F.coalesce(F.max(c), F.lit(0)) if c == "total_alerts" else F.max(c)).alias(c)
+                for c in totals.columns
+            ]
+        )
     return part.select(*keys, *columns)
 
 

@@ -48,3 +48,39 @@ def test_etl_from_csv_inputs_matches_parquet(spark, sf0001, tmp_path):
     a = spark.read.parquet(str(tmp_path / "a" / "alerts_enriched"))
     b = spark.read.parquet(str(tmp_path / "b" / "alerts_enriched"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_empty_inputs(spark, tmp_path):
+    from alertlens import schemas
+    from alertlens.plans.jobs import run_etl
+    from alertlens.streaming import refresh
+
+    root = tmp_path / "empty"
+    for name, schema in schemas.INPUTS.items():
+        spark.createDataFrame([], schema).write.parquet(str(root / f"{name}.parquet"))
+    counts = dict(run_etl(spark, str(root), str(tmp_path / "out")))
+    assert counts["kpi_summary"] == 1
+    assert all(v == 0 for k, v in counts.items() if k != "kpi_summary")
+    kpi = spark.read.parquet(str(tmp_path / "out" / "kpi_summary")).first()
+    assert kpi.total_alerts == 0 and kpi.sla_breach_rate_pct is None
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = refresh.run_daily_refresh(spark, str(inbox), str(root), str(tmp_path / "stream"), score=True)
+    assert job.daily().count() == 0 and job.scores().count() == 0
+
+
+def test_one_row_reports_on_empty_input(spark, tmp_path):
+    from alertlens import schemas
+    from alertlens.plans import anomalies, ingest, scorecard
+
+    root = tmp_path / "empty"
+    for name, schema in schemas.INPUTS.items():
+        spark.createDataFrame([], schema).write.parquet(str(root / f"{name}.parquet"))
+    findings = anomalies.findings_summary(spark, str(root)).collect()
+    assert len(findings) == 1 and findings[0].total_alerts == 0 and findings[0].anomaly_count == 0
+    doc = scorecard.scorecard_document(spark, str(root)).collect()
+    assert len(doc) == 1 and doc[0].kpi.total_alerts == 0
+    audit = ingest.ingest_audit(spark, str(root)).collect()
+    assert len(audit) == 1 and audit[0].rows_ingested == 0
+    assert scorecard.kpi_summary(spark, str(root)).count() == 1
+    assert scorecard.trailing_period_kpis(spark, str(root)).count() == 1
