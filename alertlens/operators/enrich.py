@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from alertlens import policy
 from alertlens.functions.lookup import lookup_map
+from alertlens.session import materialize
 
 ENRICHED_COLUMNS = [
     "assigned_analyst",
@@ -169,12 +170,12 @@ def alerts_enriched_salted(
 
     Assets with at least ``hot_asset_rows`` valid alerts (such as a core
     directory server holding a large share of the feed) are joined through
-    ``salted_left_join``; the rest through the plain shuffle join.
+    ``salted_left_join``; the rest through the plain shuffle join. The small
+    hot-asset list is computed once and checkpointed, since three joins read it.
     """
     alerts = valid.select(*ALERT_COLUMNS)
-    joined = salted_left_join(
-        alerts, asset_attributes(assets), "asset_id", hot_keys(alerts, "asset_id", hot_asset_rows), salts
-    )
+    hot = materialize(hot_keys(alerts, "asset_id", hot_asset_rows))
+    joined = salted_left_join(alerts, asset_attributes(assets), "asset_id", hot, salts)
     return (
         joined.transform(lambda d: join_roster(d, roster))
         .transform(derive_fields)
