@@ -7,8 +7,9 @@ Commands:
   written per table; N salts the asset join for assets with N or more alerts.
 - ``analysis CURATED OUT``: spike scoring and analysis tables from the
   curated tables written by ``etl``.
-- ``refresh SOURCE ROOT FOLDER [--scores]``: streaming daily refresh over the
-  delivery files at SOURCE (dimensions from ROOT), resumable in FOLDER.
+- ``refresh SOURCE ROOT FOLDER [--scores] [--every INTERVAL]``: streaming
+  daily refresh over the delivery files at SOURCE (dimensions from ROOT),
+  resumable in FOLDER; with --every it keeps running (also for state, hourly).
 - ``state SOURCE FOLDER``: streaming current-state merge, resumable in FOLDER.
 - ``hourly SOURCE FOLDER``: streaming hourly counts with a one-day lateness.
 - ``query NAME ROOT [--rows N]``: run one named query over ROOT and show rows.
@@ -58,13 +59,16 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("folder")
     p.add_argument("--scores", action="store_true")
     p.add_argument("--max-files-per-trigger", type=int)
+    p.add_argument("--every", help="keep running with this trigger interval, e.g. '15 minutes'")
     p = sub.add_parser("state")
     p.add_argument("source")
     p.add_argument("folder")
     p.add_argument("--buckets", type=int, default=64)
+    p.add_argument("--every", help="keep running with this trigger interval")
     p = sub.add_parser("hourly")
     p.add_argument("source")
     p.add_argument("folder")
+    p.add_argument("--every", help="keep running with this trigger interval")
     p = sub.add_parser("query")
     p.add_argument("name")
     p.add_argument("root")
@@ -89,16 +93,22 @@ def main(argv: list[str] | None = None) -> int:
         from alertlens.streaming.refresh import run_daily_refresh
 
         run_daily_refresh(
-            spark, args.source, args.root, args.folder, args.scores, args.max_files_per_trigger
+            spark,
+            args.source,
+            args.root,
+            args.folder,
+            args.scores,
+            args.max_files_per_trigger,
+            every=args.every,
         )
     elif args.command == "state":
         from alertlens.streaming.state import run_alert_state_merge
 
-        run_alert_state_merge(spark, args.source, args.folder, args.buckets)
+        run_alert_state_merge(spark, args.source, args.folder, args.buckets, every=args.every)
     elif args.command == "hourly":
         from alertlens.streaming.windows import run_hourly_volume
 
-        run_hourly_volume(spark, args.source, args.folder)
+        run_hourly_volume(spark, args.source, args.folder, every=args.every)
     else:
         queries = _query_functions()
         if args.name not in queries:

@@ -32,20 +32,19 @@ def run_stream(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
-    available_now: bool = True,
+    every: str | None = None,
 ) -> None:
-    """Run ``handle_batch`` on every micro-batch until the available input is consumed.
+    """Run ``handle_batch`` on every micro-batch of the stream.
 
-    Progress (offsets and commits) is kept in ``checkpoint``; rerunning with
-    the same checkpoint resumes after the last committed micro-batch.
+    Without ``every`` the job consumes what is available and stops (a
+    scheduled refresh); with an interval such as ``"15 minutes"`` it keeps
+    running and picks up new delivery files at that pace. Progress (offsets
+    and commits) is kept in ``checkpoint``; rerunning with the same
+    checkpoint resumes after the last committed micro-batch.
     """
-    query = (
-        stream.writeStream.foreachBatch(handle_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=available_now)
-        .start()
-    )
-    query.awaitTermination()
+    writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    writer.start().awaitTermination()
 
 
 def write_epoch(df: DataFrame, path: str, epoch: int, partition_by=()) -> None:

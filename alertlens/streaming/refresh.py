@@ -96,14 +96,16 @@ class DailyRefresh:
                 anomaly.source_volume_anomalies(series), self.scores_path, "parquet", ["source_system"]
             )
 
-    def daily(self) -> DataFrame:
-        spark = self.assets.sparkSession
+    def daily(self, spark: SparkSession | None = None) -> DataFrame:
+        """The current daily volume per source."""
+        spark = spark or self.assets.sparkSession
         return read_stored(spark, self.daily_path, DAILY_SCHEMA).select(
             "alert_date", "source_system", "alert_count"
         )
 
-    def scores(self) -> DataFrame:
-        spark = self.assets.sparkSession
+    def scores(self, spark: SparkSession | None = None) -> DataFrame:
+        """The current spike scores per source."""
+        spark = spark or self.assets.sparkSession
         return read_stored(spark, self.scores_path, SCORE_SCHEMA).select(
             *[c.split()[0] for c in SCORE_SCHEMA.split(", ")]
         )
@@ -117,11 +119,13 @@ def run_daily_refresh(
     score: bool = False,
     max_files_per_trigger: int | None = None,
     compact_every: int = 50,
+    every: str | None = None,
 ) -> DailyRefresh:
     """Consume the delivery files at ``source`` into the tables under ``folder``.
 
     ``root`` holds the asset inventory and analyst roster. Progress is kept
     in ``folder/checkpoint``; calling again with the same folder resumes.
+    ``every`` keeps the job running at that trigger interval.
     """
     handler = DailyRefresh(
         tables.read_asset_inventory(spark, root),
@@ -131,7 +135,7 @@ def run_daily_refresh(
         compact_every,
     )
     run_stream(
-        read_feed_stream(spark, source, max_files_per_trigger), handler, f"{folder}/checkpoint"
+        read_feed_stream(spark, source, max_files_per_trigger), handler, f"{folder}/checkpoint", every
     )
     return handler
 

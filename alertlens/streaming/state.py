@@ -103,9 +103,12 @@ def run_alert_state_merge(
     folder: str,
     buckets: int = 64,
     max_files_per_trigger: int | None = None,
+    every: str | None = None,
 ) -> AlertStateMerge:
+    """Merge the delivery files at ``source`` into the state table; ``every`` keeps it running."""
     handler = AlertStateMerge(folder, buckets)
-    run_stream(read_feed_stream(spark, source, max_files_per_trigger), handler, f"{folder}/checkpoint")
+    stream = read_feed_stream(spark, source, max_files_per_trigger)
+    run_stream(stream, handler, f"{folder}/checkpoint", every)
     return handler
 
 

@@ -133,10 +133,16 @@ class HourlyVolume:
 
 
 def run_hourly_volume(
-    spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    max_files_per_trigger: int | None = None,
+    every: str | None = None,
 ) -> HourlyVolume:
+    """Consume the delivery files at ``source``; ``every`` keeps the job running."""
     handler = HourlyVolume(folder)
-    run_stream(read_feed_stream(spark, source, max_files_per_trigger), handler, f"{folder}/checkpoint")
+    stream = read_feed_stream(spark, source, max_files_per_trigger)
+    run_stream(stream, handler, f"{folder}/checkpoint", every)
     return handler
 
 

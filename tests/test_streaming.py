@@ -116,3 +116,29 @@ def test_compaction_keeps_results_exact(spark, landing):
     for epoch, f in enumerate(files):
         hourly(spark.read.parquet(f), epoch)
     assert_same_rows(hourly.hourly(spark), root, windows.HOURLY_VOLUME_STREAM_SQL)
+
+
+def test_continuous_refresh_picks_up_deliveries_and_stops(spark, landing):
+    import threading
+    import time
+
+    root, files, inbox, tmp = landing
+    folder = str(tmp / "continuous")
+    deliver(files, inbox)
+    worker = threading.Thread(
+        target=refresh.run_daily_refresh,
+        args=(spark, str(inbox), root, folder),
+        kwargs={"every": "1 second"},
+        daemon=True,
+    )
+    worker.start()
+    deadline = time.time() + 120
+    while time.time() < deadline and not spark.streams.active:
+        time.sleep(0.5)
+    query = spark.streams.active[0]
+    query.processAllAvailable()
+    query.stop()
+    worker.join(timeout=60)
+    assert not worker.is_alive()
+    stored = refresh.DailyRefresh(None, None, folder).daily(spark)
+    assert_same_rows(stored, root, refresh.DAILY_REFRESH_STREAM_SQL)
