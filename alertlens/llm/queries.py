@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlens.llm import packing, simhash, token_counts, topk
+from alertlens.llm import decontaminate, language, mixing, packing, pages, sharding, simhash, surrogates, token_counts, topk
 from alertlens.session import job_folder
 
 
@@ -16,6 +16,64 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+#: Key of the surrogates where SURROGATE_KEY names none. It gives no protection: set your own.
+OPEN_KEY = "surrogates of the example tables"
+SHARD_BYTES = 64 << 20
+
+
+def fold(id_col: str, folds: int = 5) -> Column:
+    """A fixed number from 0 to ``folds - 1`` for every id, for setting rows aside."""
+    return F.crc32(F.col(id_col).cast("string")) % folds
+
+
+def surrogate_key() -> bytes:
+    return os.environ.get("SURROGATE_KEY", OPEN_KEY).encode()
+
+
+def surrogate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text with personal data replaced, and the number of replacements."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return surrogates.replace_entities(docs, surrogate_key(), count_col="n_replaced")
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of every document when shards hold at most 64 MiB of text."""
+    sharded = sharding.assign_shards(table(spark, root, "documents"), SHARD_BYTES)
+    return sharded.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.col("shard.name").alias("shard"),
+        F.col("shard.bytes").alias("shard_bytes"),
+        F.col("shard.over_limit").alias("over_limit"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain a benchmark item, whole or in reordered parts."""
+    found = decontaminate.find_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability under a model of four fifths of the documents."""
+    scores = mixing.score_texts(table(spark, root, "documents"), fold("doc_id") == 1)
+    return scores.withColumnRenamed("id", "doc_id")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    found = pages.main_text(table(spark, root, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long")).withColumnRenamed("id", "page_id")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the documents."""
+    docs = table(spark, root, "documents")
+    model = language.train(docs.where(fold("doc_id") != 0))
+    named = language.identify(docs.select("doc_id", "text"), model)
+    return named.select("doc_id", (fold("doc_id") == 0).alias("held_out"), "lang_pred", "score")
+
+
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     """A tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -347,3 +347,14 @@ def near_duplicates(
     return own.join(classes, "fp").select(
         "id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def keep_one(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """``docs`` with one document of each near-duplicate component, that with the smallest id.
+
+    Rows that repeat an id stay or go together. Rows without an id can't be
+    told apart, so they stay. All columns are kept.
+    """
+    found = near_duplicates(docs, id_col, **options)
+    extra = found.where("id <> component_id").select(F.col("id").alias(id_col)).distinct()
+    return docs.join(extra, id_col, "left_anti").select(docs.columns)
