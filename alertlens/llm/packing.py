@@ -149,7 +149,7 @@ def pack(
         for batch in batches:
             texts = [text or "" for text in batch.column(1).to_pylist()]
             for doc, ids in zip(batch.column(0).to_pylist(), encode(tokenizer_path, texts)):
-                packer.add(doc, np.array([*ids, end_id], dtype=np.uint32))
+                packer.add(doc, np.append(ids, np.uint32(end_id)))
                 if len(packer.rows) >= 4096:
                     yield packer.taken()
         for pieces in packer.open.values():
