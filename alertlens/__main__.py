@@ -2,7 +2,7 @@
 
 Commands:
 
-- ``etl ROOT OUT [--hot-asset-rows N] [--input-format csv]``: daily batch job; writes the
+- ``etl ROOT OUT [--input-format csv]``: daily batch job; writes the
   quarantine, enriched and curated aggregate tables to OUT and prints rows
   written per table; N salts the asset join for assets with N or more alerts.
 - ``analysis CURATED OUT``: spike scoring and analysis tables from the
@@ -47,7 +47,6 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("root")
     p.add_argument("out")
     p.add_argument("--format", default="parquet", choices=["parquet", "csv"])
-    p.add_argument("--hot-asset-rows", type=int, help="salt the asset join for assets with this many alerts")
     p.add_argument("--input-format", default="parquet", choices=["parquet", "csv"])
     p = sub.add_parser("analysis")
     p.add_argument("curated")
@@ -80,7 +79,7 @@ def main(argv: list[str] | None = None) -> int:
         from alertlens.plans.jobs import run_etl
 
         rows = run_etl(
-            spark, args.root, args.out, args.format, args.hot_asset_rows, args.input_format
+            spark, args.root, args.out, args.format, args.input_format
         )
         for name, count in rows:
             print(f"{name}\t{count}")

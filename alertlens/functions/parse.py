@@ -18,6 +18,10 @@ WHITESPACE = " \t\n\r\f\u000b"
 # Accepted event-time layout: date, one space, time, optional fractional seconds.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 
+# A decimal number, or NaN in any case. Spark's cast also takes words such as
+# Infinity and suffixes such as 12d, which aren't numbers in a feed.
+NUMBER_PATTERN = r"^(?i:nan)$|^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def trimmed(col: Column | str) -> Column:
     """The text without surrounding white space."""
@@ -35,7 +39,9 @@ def parse_timestamp(col: Column | str) -> Column:
 
 def parse_minutes(col: Column | str) -> Column:
     """Decimal minutes; 'NaN' stays NaN and any other non-number gives null."""
-    return trimmed(col).try_cast("double")
+    text = trimmed(col)
+    number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return F.when(F.abs(number) != float("inf"), number)  # too large for a double
 
 
 def parse_flag(col: Column | str) -> Column:

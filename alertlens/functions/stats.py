@@ -34,8 +34,15 @@ def flag_rate(flag: Column | str) -> Column:
 
 
 def mean1(value: Column | str) -> Column:
-    """Mean of the non-null values rounded half up to one decimal (an aggregate)."""
-    return F.round(F.avg(_col(value)), 1)
+    """Mean of the non-null values rounded half up to one decimal (an aggregate).
+
+    For values of zero or more. They are summed as exact millionths, so the
+    order of the rows can't tip a mean that lies halfway.
+    """
+    millionths = F.sum(F.round(_col(value) * 1_000_000).cast("decimal(38,0)"))
+    count = F.count(_col(value)).cast("decimal(18,0)")
+    part, whole = 20 * millionths + 1_000_000 * count, 2_000_000 * count
+    return F.when(count > 0, ((part - part % whole) / whole).cast("double") / 10)
 
 
 def trailing_frame(

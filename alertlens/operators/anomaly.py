@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from alertlens import policy
 from alertlens.functions.stats import rolling_scores, trailing_frame
+from alertlens.session import materialize
 
 SCORE_COLUMNS = ["rolling_mean", "rolling_std", "z_score", "is_anomaly"]
 
@@ -116,7 +117,7 @@ def gap_filled_counts(
     in_period = enr.filter(F.col("alert_date").between(F.lit(first), F.lit(as_of)))
     for k in keys:
         in_period = in_period.filter(F.col(k).isNotNull())
-    counts = daily_counts(in_period, keys)
+    counts = materialize(daily_counts(in_period, keys))  # small, and read twice
     grid = (
         counts.select(*keys)
         .distinct()

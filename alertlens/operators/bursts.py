@@ -17,43 +17,53 @@ from alertlens.operators.enrich import ENRICHED_COLUMNS
 INJECTED = "injected_burst_id"
 
 
-def burst_copies(enr: DataFrame, plan: DataFrame) -> DataFrame:
-    """The extra copies a plan adds, each with a new unique alert_id.
+def inject_bursts(enr: DataFrame, plan: DataFrame) -> DataFrame:
+    """Enriched alerts plus the planned copies; ``injected_burst_id`` marks copies.
+
+    Each alert meets the list of bursts planned for its date and source, and
+    is exploded into itself and its copies, so the alerts are read once. An
+    alert on a pair that two bursts name is copied for both.
 
-    A row matched by two plan rows is copied for both. Every matched row gets
-    a row id that is unique within the run (``monotonically_increasing_id``,
-    assigned in place without a shuffle, so even a huge group of identical
-    repeated rows is never gathered in one task), and the new id is
-    ``<original id>#<burst id>.<row id>.<copy>``; original ids never contain
-    '#'. The copies are meant to be written once, as ``inject_bursts``'
-    callers do, since row ids are only stable within one evaluation.
+    Every alert gets a row id that is unique within the run
+    (``monotonically_increasing_id``, assigned in place without a shuffle), and
+    a copy's id is ``<original id>#<burst id>.<row id>.<copy>``; original ids
+    never contain '#'. The result is meant to be written once, as row ids are
+    only stable within one evaluation.
     """
-    wanted = plan.filter(F.col("extra_copies") > 0).select(
-        "burst_id",
-        F.col("burst_date").alias("alert_date"),
-        "source_system",
-        "extra_copies",
+    planned = (
+        plan.filter(F.col("extra_copies") > 0)
+        .groupBy(F.col("burst_date").alias("alert_date"), "source_system")
+        .agg(F.collect_list(F.struct("burst_id", "extra_copies")).alias("bursts"))
+    )
+    copies = F.flatten(
+        F.transform(
+            "bursts",
+            lambda burst: F.transform(
+                F.sequence(F.lit(1), burst["extra_copies"]),
+                lambda n: F.struct(burst["burst_id"].alias("burst_id"), n.cast("int").alias("copy_no")),
+            ),
+        )
+    )
+    original = F.array(
+        F.struct(F.lit(None).cast("long").alias("burst_id"), F.lit(0).alias("copy_no"))
     )
-    matched = enr.join(wanted, ["alert_date", "source_system"], "inner")
-    numbered = matched.withColumn("occurrence", F.monotonically_increasing_id())
-    copies = numbered.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.col("extra_copies"))))
     new_id = F.concat_ws(
         ".",
-        F.concat(F.col("alert_id"), F.lit("#"), F.col("burst_id").cast("string")),
+        F.concat(F.col("alert_id"), F.lit("#"), F.col("copy.burst_id").cast("string")),
         F.col("occurrence").cast("string"),
-        F.col("copy_no").cast("string"),
+        F.col("copy.copy_no").cast("string"),
     )
-    return copies.withColumn("alert_id", new_id).select(
-        *ENRICHED_COLUMNS, F.col("burst_id").alias(INJECTED)
+    return (
+        enr.select(*ENRICHED_COLUMNS)
+        .withColumn("occurrence", F.monotonically_increasing_id())
+        .join(planned, ["alert_date", "source_system"], "left")
+        .withColumn("copy", F.explode(F.concat(original, F.coalesce(copies, F.array().cast(
+            "array<struct<burst_id:bigint,copy_no:int>>")))))
+        .withColumn("alert_id", F.when(F.col("copy.copy_no") > 0, new_id).otherwise(F.col("alert_id")))
+        .select(*ENRICHED_COLUMNS, F.col("copy.burst_id").alias(INJECTED))
     )
 
 
-def inject_bursts(enr: DataFrame, plan: DataFrame) -> DataFrame:
-    """Enriched alerts plus the planned copies; ``injected_burst_id`` marks copies."""
-    originals = enr.select(*ENRICHED_COLUMNS, F.lit(None).cast("long").alias(INJECTED))
-    return originals.unionByName(burst_copies(enr, plan))
-
-
 def injection_summary(augmented: DataFrame) -> DataFrame:
     """Per (date, source) of the augmented alerts: count after injection and copies added."""
     return augmented.groupBy("alert_date", "source_system").agg(

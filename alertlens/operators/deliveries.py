@@ -86,8 +86,11 @@ def asset_key_conflicts(assets: DataFrame) -> DataFrame:
 
 
 def minutes_between(start: str, end: str) -> Column:
-    """Whole minutes from ``start`` to ``end`` (column names or SQL), rounded toward zero."""
-    return F.expr(f"timestampdiff(MINUTE, {start}, {end})")
+    """Whole minutes from ``start`` to ``end`` (column names or SQL), rounded toward zero.
+
+    Both are wall-clock times; the session's time zone plays no part.
+    """
+    return F.expr(f"({end} - {start}) DIV INTERVAL '1' MINUTE")
 
 
 def arrival_lag_report(valid: DataFrame, late_after_minutes: int = 60) -> DataFrame:
@@ -129,19 +132,19 @@ def open_alert_backlog(latest: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def distinct_assets_per_source_day(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_assets_per_source_day(valid: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Rows and an estimate of distinct assets per (date, source).
 
-    The estimate is a HyperLogLog++ sketch with relative standard deviation
-    ``rsd``; sketches merge map-side, so a hot source never gathers its asset
-    ids in one task.
+    The estimate comes from a HyperLogLog sketch of 2^``sketch_bits`` registers,
+    which counts small groups exactly but for rare hash collisions. Sketches
+    merge map-side, so a hot source never gathers its asset ids in one task.
     """
     return (
         valid.filter(F.col("asset_id").isNotNull())
         .groupBy(F.to_date("alert_timestamp").alias("alert_date"), "source_system")
         .agg(
             F.count(F.lit(1)).alias("alert_count"),
-            F.approx_count_distinct("asset_id", rsd).alias("distinct_assets"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("asset_id", F.lit(sketch_bits))).alias("distinct_assets"),
         )
     )
 

@@ -106,14 +106,42 @@ def alerts_enriched(valid: DataFrame, assets: DataFrame, roster: DataFrame) -> D
     )
 
 
+def enriched_events(valid: DataFrame, assets: DataFrame, roster: DataFrame) -> DataFrame:
+    """The rows of ``alerts_enriched`` without the asset attributes.
+
+    An alert occurs once per registration of its asset. Few assets are
+    registered more than once, so only those are joined and not the inventory.
+    """
+    repeated = (
+        assets.filter(F.col("asset_id").isNotNull())
+        .groupBy("asset_id")
+        .agg(F.count(F.lit(1)).cast("int").alias("registrations"))
+        .filter(F.col("registrations") > 1)
+    )
+    copies = F.explode(F.array_repeat(F.lit(1), F.coalesce("registrations", F.lit(1))))
+    return (
+        valid.select(*ALERT_COLUMNS)
+        .join(repeated, "asset_id", "left")
+        .withColumn("copy", copies)
+        .drop("copy", "registrations")
+        .transform(lambda d: join_roster(d, roster))
+        .transform(derive_fields)
+    )
+
+
 def unmatched_references(valid: DataFrame, assets: DataFrame, roster: DataFrame) -> DataFrame:
     """Valid alerts per asset or analyst value that finds no dimension row.
 
-    Alerts are counted per value first, so the anti join only sees one row
-    per distinct value however skewed the feed is.
+    Alerts are counted once per pair of references, and both lists come from
+    those counts, so the feed is read once and the anti joins see one row per
+    value however skewed the feed is.
     """
+    pairs = materialize(
+        valid.groupBy("asset_id", "assigned_analyst").agg(F.count(F.lit(1)).alias("n"))
+    )
+
     def unmatched(ref: str, column: str, keys: DataFrame) -> DataFrame:
-        counts = valid.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("alert_count"))
+        counts = pairs.groupBy(F.col(column).alias("value")).agg(F.sum("n").alias("alert_count"))
         known = keys.select(F.col(keys.columns[0]).alias("value")).filter(F.col("value").isNotNull())
         return counts.join(known.distinct(), "value", "left_anti").select(
             F.lit(ref).alias("reference"), "value", "alert_count"
@@ -122,62 +150,3 @@ def unmatched_references(valid: DataFrame, assets: DataFrame, roster: DataFrame)
     return unmatched("asset", "asset_id", assets.select("asset_id")).unionByName(
         unmatched("analyst", "assigned_analyst", roster.select("analyst_id"))
     )
-
-
-def hot_keys(df: DataFrame, key: str, min_rows: int) -> DataFrame:
-    """Values of ``key`` carried by at least ``min_rows`` rows.
-
-    At most ``rows / min_rows`` values qualify, which bounds the list's size
-    by construction; the counts are combined map-side.
-    """
-    return (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .filter(F.col("rows") >= min_rows)
-        .select(key)
-    )
-
-
-def salted_left_join(
-    left: DataFrame, right: DataFrame, key: str, hot: DataFrame, salts: int = 64
-) -> DataFrame:
-    """Left join on ``key`` that spreads the rows of hot keys over ``salts`` tasks.
-
-    Left rows of hot keys get a salt in ``[0, salts)`` (from the row id, so
-    even identical repeated rows spread); the right rows of those keys are
-    replicated once per salt, and the two sides join on (key, salt). Every
-    left row meets every right row of its key exactly once, so the result
-    equals the plain left join. Rows of other keys take the plain join. The
-    hot-key list is broadcast: its size is bounded by ``hot_keys``.
-    """
-    hot = F.broadcast(hot.select(key).distinct())
-    left_hot = left.join(hot, key, "left_semi").withColumn(
-        "_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts))
-    )
-    right_hot = right.join(hot, key, "left_semi").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    )
-    joined_hot = left_hot.join(right_hot, [key, "_salt"], "left").drop("_salt")
-    joined_cold = left.join(hot, key, "left_anti").join(right, key, "left")
-    return joined_hot.unionByName(joined_cold)
-
-
-def alerts_enriched_salted(
-    valid: DataFrame, assets: DataFrame, roster: DataFrame, hot_asset_rows: int, salts: int = 64
-) -> DataFrame:
-    """``alerts_enriched`` for an inventory too large to broadcast.
-
-    Assets with at least ``hot_asset_rows`` valid alerts (such as a core
-    directory server holding a large share of the feed) are joined through
-    ``salted_left_join``; the rest through the plain shuffle join. The small
-    hot-asset list is computed once and checkpointed, since three joins read it.
-    """
-    alerts = valid.select(*ALERT_COLUMNS)
-    hot = materialize(hot_keys(alerts, "asset_id", hot_asset_rows))
-    joined = salted_left_join(alerts, asset_attributes(assets), "asset_id", hot, salts)
-    return (
-        joined.transform(lambda d: join_roster(d, roster))
-        .transform(derive_fields)
-        .select(*ENRICHED_COLUMNS)
-    )

@@ -203,10 +203,10 @@ def scorecard_document(
             ["source_system", "total", "fp_rate", "avg_triage", "sla_breach"],
         ),
         _section(
-            shifts.select("analyst_shift", "alerts", "sla_breach"),
+            shifts.select("analyst_shift", "alerts", "sla_breach", "status"),
             "shift_perf",
             [F.col("analyst_shift")],
-            ["analyst_shift", "alerts", "sla_breach"],
+            ["analyst_shift", "alerts", "sla_breach", "status"],
         ),
         _section(
             units,

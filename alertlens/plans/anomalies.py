@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertlens.operators import anomaly, bursts, metrics, scorecard
-from alertlens.plans.common import enriched, publish, valid_feed
+from alertlens.plans.common import enriched, enriched_events, publish, valid_feed
 from alertlens.plans.ingest import VALID_ALERTS_SQL
 from alertlens.plans.scorecard import (
     ALERTS_ENRICHED_SQL,
@@ -167,7 +167,7 @@ LEFT JOIN ({scored_sql(f"SELECT alert_date, source_system, alert_count FROM ({BU
 
 
 def _daily_by_source(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.daily_volume_by_source(enriched(spark, root))
+    return metrics.daily_volume_by_source(enriched_events(spark, root))
 
 
 def source_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -188,19 +188,19 @@ def prior_baseline_source_anomalies(spark: SparkSession, root: str) -> DataFrame
 
 def total_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Days whose all-source volume spikes above its trailing 14-row baseline."""
-    return anomaly.total_volume_anomalies(metrics.daily_trend(enriched(spark, root)))
+    return anomaly.total_volume_anomalies(metrics.daily_trend(enriched_events(spark, root)))
 
 
 def anomaly_overlay(spark: SparkSession, root: str) -> DataFrame:
     """Every day of the all-source trend with its baseline and whether it is a flagged spike."""
-    trend = metrics.daily_trend(enriched(spark, root))
+    trend = metrics.daily_trend(enriched_events(spark, root))
     return anomaly.anomaly_overlay(trend, anomaly.total_volume_anomalies(trend))
 
 
 def alert_type_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Daily volume per (source, detection rule) scored for spikes, to find one noisy rule inside a source."""
     keys = ["source_system", "alert_type"]
-    series = anomaly.daily_counts(enriched(spark, root), keys)
+    series = anomaly.daily_counts(enriched_events(spark, root), keys)
     return anomaly.flag_anomalies(series, keys).select(
         "alert_date", *keys, "alert_count", *anomaly.SCORE_COLUMNS
     )
@@ -219,7 +219,7 @@ def gap_filled_source_anomalies(
     spark: SparkSession, root: str, as_of: dt.date = GAP_AS_OF, days: int = GAP_DAYS
 ) -> DataFrame:
     """Per-source daily volume over every calendar day of the trailing 90 days (0 when none), scored."""
-    series = anomaly.gap_filled_counts(enriched(spark, root), ["source_system"], as_of, days)
+    series = anomaly.gap_filled_counts(enriched_events(spark, root), ["source_system"], as_of, days)
     return anomaly.flag_anomalies(series, ["source_system"]).select(
         "alert_date", "source_system", "alert_count", *anomaly.SCORE_COLUMNS
     )
@@ -227,7 +227,7 @@ def gap_filled_source_anomalies(
 
 def daily_breach_rate_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Daily SLA breach ratio per source scored for upward jumps against its trailing 14 rows."""
-    return anomaly.breach_rate_anomalies(enriched(spark, root)).select(
+    return anomaly.breach_rate_anomalies(enriched_events(spark, root)).select(
         "alert_date", "source_system", "alert_count", "breach_ratio", *anomaly.SCORE_COLUMNS
     )
 
@@ -250,7 +250,7 @@ def findings_summary(spark: SparkSession, root: str) -> DataFrame:
 def augmented_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Enriched alerts plus planned burst copies, written and read back."""
     augmented = bursts.inject_bursts(enriched(spark, root), tables.read_burst_plan(spark, root))
-    return publish(augmented, spark, "burst_backtest", "augmented_alerts", run=None)
+    return publish(augmented, spark, "burst_backtest", "augmented_alerts")
 
 
 def burst_injection(spark: SparkSession, root: str) -> DataFrame:

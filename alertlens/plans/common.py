@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from alertlens.operators import enrich, quality
@@ -30,15 +32,28 @@ def enriched(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def enriched_events(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched alerts of ``root`` without asset attributes; same rows as ``enriched``."""
+    return enrich.enriched_events(
+        valid_feed(spark, root),
+        tables.read_asset_inventory(spark, root),
+        tables.read_analyst_roster(spark, root),
+    )
+
+
+def input_key(root: str) -> str:
+    """A folder name for outputs that a later run over the same input replaces."""
+    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+
+
 def publish(
-    df: DataFrame, spark: SparkSession, job: str, name: str, run: str | None = "current"
+    df: DataFrame, spark: SparkSession, job: str, name: str, run: str | None = None
 ) -> DataFrame:
     """Write ``df`` as a Parquet table of the job and return the table read back.
 
-    With the default ``run`` the write replaces the previous output of the
-    same job and name; ``run=None`` writes to a fresh folder, for tables that
-    several queries may build at the same time. The read-back frame starts a
-    fresh lineage from the stored files.
+    Each call writes to a fresh folder, so an earlier result stays readable; a
+    ``run`` name makes the write replace that run's previous output. The
+    read-back frame starts a fresh lineage from the stored files.
     """
     path = f"{job_folder(spark, job, run)}/{name}"
     df.write.mode("overwrite").parquet(path)

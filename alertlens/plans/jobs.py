@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from alertlens import schemas
 from alertlens.operators import anomaly, enrich, metrics, ordering, quality, scorecard
-from alertlens.plans.common import enriched
+from alertlens.plans.common import enriched, input_key
 from alertlens.plans.anomalies import DETECTED_SOURCE_ANOMALIES_SQL
 from alertlens.plans.ingest import QUARANTINED_ALERTS_SQL
 from alertlens.plans.scorecard import (
@@ -87,7 +87,6 @@ def run_etl(
     root: str,
     out: str,
     fmt: str = "parquet",
-    hot_asset_rows: int | None = None,
     input_fmt: str = "parquet",
 ) -> list[tuple[str, int]]:
     """Ingest, validate, quarantine, enrich and write the curated tables to ``out``.
@@ -95,9 +94,7 @@ def run_etl(
     The enriched table is written once; the five aggregates come from one
     grouping-sets pass over the stored copy, written as a small rollup table
     and split from there, so the feed is joined once and the enriched table
-    scanned once per run. With ``hot_asset_rows``, assets carrying at least
-    that many alerts are joined through a salted join (for inventories too
-    large to broadcast). ``input_fmt`` 'csv' reads header-bearing CSV inputs
+    scanned once per run. ``input_fmt`` 'csv' reads header-bearing CSV inputs
     with the declared schemas. Returns (table name, rows written) for every
     output.
     """
@@ -113,10 +110,7 @@ def run_etl(
     written.append(("quarantined_alerts", _write_counted(quarantine, f"{out}/quarantined_alerts", fmt)))
 
     valid = quality.valid_alerts(feed)
-    if hot_asset_rows:
-        enr = enrich.alerts_enriched_salted(valid, assets, roster, hot_asset_rows)
-    else:
-        enr = enrich.alerts_enriched(valid, assets, roster)
+    enr = enrich.alerts_enriched(valid, assets, roster)
     written.append(("alerts_enriched", _write_counted(enr, f"{out}/alerts_enriched", fmt)))
     stored = curated.read_table(spark, f"{out}/alerts_enriched", schemas.ALERTS_ENRICHED, fmt)
 
@@ -165,7 +159,7 @@ def run_analysis(
 
 def alert_etl_run(spark: SparkSession, root: str) -> DataFrame:
     """Daily batch job over ``root``; one row per curated table with rows written."""
-    out = job_folder(spark, "alert_etl", "curated")
+    out = job_folder(spark, "alert_etl", input_key(root))
     return spark.createDataFrame(run_etl(spark, root, out), REPORT_SCHEMA)
 
 
@@ -174,9 +168,9 @@ def anomaly_analysis_run(spark: SparkSession, root: str) -> DataFrame:
 
     Returns the detected spikes as written.
     """
-    curated_dir = job_folder(spark, "anomaly_analysis", "curated")
+    curated_dir = job_folder(spark, "anomaly_analysis")
     run_etl(spark, root, curated_dir)
-    out = job_folder(spark, "anomaly_analysis", "current")
+    out = job_folder(spark, "anomaly_analysis")
     run_analysis(spark, curated_dir, out)
     return spark.read.parquet(f"{out}/detected_source_anomalies")
 
@@ -197,20 +191,20 @@ def write_partitioned_store(enriched: DataFrame, path: str) -> DataFrame:
 
 def partitioned_alert_store(spark: SparkSession, root: str) -> DataFrame:
     """Store enriched alerts by date; one row per stored date with its row count."""
-    path = job_folder(spark, "alert_store", "enriched_by_date")
+    path = job_folder(spark, "alert_store", input_key(root))
     stored = write_partitioned_store(enriched(spark, root), path)
     return stored.groupBy("alert_date").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def raw_alert_export(spark: SparkSession, root: str) -> DataFrame:
     """Export enriched alerts in the ten-column raw layout as CSV; returns the export read back."""
-    path = job_folder(spark, "raw_export", "current")
+    path = job_folder(spark, "raw_export")
     curated.write_table(enriched(spark, root).select(*RAW_LAYOUT), path, "csv")
     return curated.read_table(spark, path, RAW_EXPORT_SCHEMA, "csv")
 
 
 def curated_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Write enriched alerts as CSV with a header and read them back with declared types."""
-    path = job_folder(spark, "csv_round_trip", "alerts_enriched")
+    path = job_folder(spark, "csv_round_trip")
     curated.write_table(enriched(spark, root), path, "csv")
     return curated.read_table(spark, path, schemas.ALERTS_ENRICHED, "csv")

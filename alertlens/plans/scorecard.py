@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from alertlens.operators import anomaly, metrics, scorecard
-from alertlens.plans.common import enriched, publish
+from alertlens.plans.common import enriched, enriched_events, publish
 from alertlens.plans.ingest import VALID_ALERTS_SQL
 from alertlens.plans.sqlparts import HEADLINE, HIGH_SHARE, mean, pct, rate
 from alertlens.session import materialize
@@ -210,22 +210,22 @@ def alerts_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_volume_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Enriched alerts per (day, source): the series the spike detector reads."""
-    return metrics.daily_volume_by_source(enriched(spark, root))
+    return metrics.daily_volume_by_source(enriched_events(spark, root))
 
 
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row: enriched alert count, false-positive rate, mean triage minutes and SLA breach rate."""
-    return metrics.kpi_summary(enriched(spark, root))
+    return metrics.kpi_summary(enriched_events(spark, root))
 
 
 def severity_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Enriched alerts per (source, severity)."""
-    return metrics.severity_by_source(enriched(spark, root))
+    return metrics.severity_by_source(enriched_events(spark, root))
 
 
 def analyst_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per (analyst, shift): alert load, mean triage time and SLA breach rate; unknown analysts kept."""
-    return metrics.analyst_performance(enriched(spark, root))
+    return metrics.analyst_performance(enriched_events(spark, root))
 
 
 def risk_by_business_unit(spark: SparkSession, root: str) -> DataFrame:
@@ -236,43 +236,43 @@ def risk_by_business_unit(spark: SparkSession, root: str) -> DataFrame:
 def shift_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per-shift load and SLA figures, written as the shift table and read back."""
     return publish(
-        metrics.shift_performance(enriched(spark, root)), spark, "shift_view", "shift_performance"
+        metrics.shift_performance(enriched_events(spark, root)), spark, "shift_view", "shift_performance"
     )
 
 
 def false_positives_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Per known source: volume, false-positive rate and mean triage time, the tuning signal."""
-    return metrics.false_positives_by_source(enriched(spark, root))
+    return metrics.false_positives_by_source(enriched_events(spark, root))
 
 
 def tuning_candidates(spark: SparkSession, root: str) -> DataFrame:
     """False-positive view of Medium and Low alerts per source, where rule tuning pays off."""
-    return metrics.tuning_candidates(enriched(spark, root))
+    return metrics.tuning_candidates(enriched_events(spark, root))
 
 
 def dataset_span(spark: SparkSession, root: str) -> DataFrame:
     """Row count and first and last alert date of the enriched alerts."""
-    return metrics.dataset_span(enriched(spark, root))
+    return metrics.dataset_span(enriched_events(spark, root))
 
 
 def daily_trend(spark: SparkSession, root: str) -> DataFrame:
     """All-source enriched alerts per day, the scorecard trend line."""
-    return metrics.daily_trend(enriched(spark, root))
+    return metrics.daily_trend(enriched_events(spark, root))
 
 
 def severity_totals(spark: SparkSession, root: str) -> DataFrame:
     """Enriched alerts per severity with its tier rank (1 = Critical)."""
-    return metrics.severity_totals(enriched(spark, root))
+    return metrics.severity_totals(enriched_events(spark, root))
 
 
 def source_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per source (null kept): volume, false-positive rate, mean triage time and breach rate."""
-    return metrics.source_summary(enriched(spark, root))
+    return metrics.source_summary(enriched_events(spark, root))
 
 
 def shift_sla_status(spark: SparkSession, root: str) -> DataFrame:
     """Per shift: alerts, breach rate and an ok/warn label (warn above 44 percent)."""
-    return scorecard.shift_sla_status(metrics.shift_performance(enriched(spark, root)))
+    return scorecard.shift_sla_status(metrics.shift_performance(enriched_events(spark, root)))
 
 
 def business_unit_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -282,12 +282,12 @@ def business_unit_volume(spark: SparkSession, root: str) -> DataFrame:
 
 def severity_share(spark: SparkSession, root: str) -> DataFrame:
     """Each severity's percent of all enriched alerts."""
-    return scorecard.severity_share(metrics.severity_totals(enriched(spark, root)))
+    return scorecard.severity_share(metrics.severity_totals(enriched_events(spark, root)))
 
 
 def source_volume_percent_of_max(spark: SparkSession, root: str) -> DataFrame:
     """Each source's volume as a whole percent of the busiest source, for the scorecard bars."""
-    return scorecard.source_volume_percent_of_max(metrics.source_summary(enriched(spark, root)))
+    return scorecard.source_volume_percent_of_max(metrics.source_summary(enriched_events(spark, root)))
 
 
 def critical_asset_risk(spark: SparkSession, root: str) -> DataFrame:
@@ -297,27 +297,27 @@ def critical_asset_risk(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_cards(spark: SparkSession, root: str) -> DataFrame:
     """The headline cards: KPI figures renamed plus mean triage time in hours."""
-    return scorecard.kpi_cards(metrics.kpi_summary(enriched(spark, root)))
+    return scorecard.kpi_cards(metrics.kpi_summary(enriched_events(spark, root)))
 
 
 def top_breach_analysts(spark: SparkSession, root: str) -> DataFrame:
     """The five analysts with the highest rounded breach rate, ties by analyst then shift."""
-    return scorecard.top_breach_analysts(metrics.analyst_performance(enriched(spark, root)))
+    return scorecard.top_breach_analysts(metrics.analyst_performance(enriched_events(spark, root)))
 
 
 def hourly_volume_profile(spark: SparkSession, root: str) -> DataFrame:
     """Enriched alerts per (source, hour of day) with the business-hours flag, for staffing."""
-    return metrics.hourly_volume_profile(enriched(spark, root))
+    return metrics.hourly_volume_profile(enriched_events(spark, root))
 
 
 def business_hours_sla(spark: SparkSession, root: str) -> DataFrame:
     """Breach rate and mean triage time per severity, inside versus outside business hours."""
-    return metrics.business_hours_sla(enriched(spark, root))
+    return metrics.business_hours_sla(enriched_events(spark, root))
 
 
 def analyst_daily_workload(spark: SparkSession, root: str) -> DataFrame:
     """Alerts handled, breaches and breach rate per analyst per day."""
-    return metrics.analyst_daily_workload(enriched(spark, root))
+    return metrics.analyst_daily_workload(enriched_events(spark, root))
 
 
 def region_risk(spark: SparkSession, root: str) -> DataFrame:
@@ -327,12 +327,12 @@ def region_risk(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_type_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per (source, detection rule): volume, false-positive rate, breach rate and mean triage time."""
-    return metrics.alert_type_summary(enriched(spark, root))
+    return metrics.alert_type_summary(enriched_events(spark, root))
 
 
 def weekly_kpi_trend(spark: SparkSession, root: str) -> DataFrame:
     """Headline figures per calendar week (weeks start on Monday)."""
-    return metrics.weekly_kpi_trend(enriched(spark, root))
+    return metrics.weekly_kpi_trend(enriched_events(spark, root))
 
 
 def criticality_triage_times(spark: SparkSession, root: str) -> DataFrame:
@@ -344,17 +344,17 @@ def trailing_period_kpis(
     spark: SparkSession, root: str, as_of: dt.date = PERIOD_AS_OF, days: int = PERIOD_DAYS
 ) -> DataFrame:
     """Headline figures over the 90 days ending at ``as_of``."""
-    return metrics.trailing_period_kpis(enriched(spark, root), as_of, days)
+    return metrics.trailing_period_kpis(enriched_events(spark, root), as_of, days)
 
 
 def rolling_seven_day_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Per alert date, breach and false-positive rates over the trailing seven calendar days."""
-    return metrics.rolling_seven_day_kpis(enriched(spark, root))
+    return metrics.rolling_seven_day_kpis(enriched_events(spark, root))
 
 
 def triage_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate triage-time quantiles per severity (no exact SQL statement)."""
-    return metrics.triage_time_quantiles(enriched(spark, root))
+    return metrics.triage_time_quantiles(enriched_events(spark, root))
 
 
 

@@ -9,6 +9,8 @@ WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 
 TIMESTAMP_RE = "'[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9] [0-9][0-9]:[0-9][0-9]:[0-9][0-9]([.][0-9]+)?'"
 
+NUMBER_RE = "'[nN][aA][nN]|[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?'"
+
 
 def rate(flag: str) -> str:
     """100 x true / non-null, rounded half up to one decimal."""
@@ -20,7 +22,11 @@ def pct(num: str, den: str, digits: int = 1) -> str:
 
 
 def mean(value: str) -> str:
-    return f"round(avg({value}), 1)"
+    """Mean of values of zero or more, rounded half up from exact millionths."""
+    total = f"sum(CAST(round({value} * 1000000) AS HUGEINT))"
+    return (
+        f"((20 * {total} + 1000000 * count({value}))::HUGEINT // nullif(2000000 * count({value}), 0))::DOUBLE / 10"
+    )
 
 
 HEADLINE = (

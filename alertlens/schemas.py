@@ -77,6 +77,15 @@ ANALYST_ROSTER = StructType(
     ]
 )
 
+SHIFT_HOURS = StructType(
+    [
+        StructField("shift", StringType()),
+        StructField("start_hour", IntegerType()),
+        StructField("end_hour", IntegerType()),
+        StructField("time_zone", StringType()),
+    ]
+)
+
 BURST_PLAN = StructType(
     [
         StructField("burst_id", LongType()),
@@ -150,4 +159,5 @@ INPUTS = {
     "asset_inventory": ASSET_INVENTORY,
     "analyst_roster": ANALYST_ROSTER,
     "burst_plan": BURST_PLAN,
+    "shift_hours": SHIFT_HOURS,
 }

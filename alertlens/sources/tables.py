@@ -41,3 +41,7 @@ def read_analyst_roster(spark: SparkSession, root: str, fmt: str = "parquet") ->
 
 def read_burst_plan(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     return read_table(spark, root, "burst_plan", fmt)
+
+
+def read_shift_hours(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "shift_hours")

@@ -17,7 +17,7 @@ def test_unknown_query(spark, sf0001, capsys):
 
 def test_etl_then_analysis(spark, sf0001, tmp_path, capsys):
     curated = str(tmp_path / "curated")
-    assert main(["etl", sf0001, curated, "--hot-asset-rows", "100"]) == 0
+    assert main(["etl", sf0001, curated]) == 0
     etl = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert set(etl) == {
         "quarantined_alerts",

@@ -246,8 +246,7 @@ def test_lookup_map_and_ordering(spark):
     assert stacked.count() == 12
 
 
-@pytest.mark.parametrize("min_rows", [1, 50, 10**9])
-def test_salted_enrichment_equals_plain(spark, min_rows):
+def test_enriched_events_are_the_enriched_rows(spark):
     from tests.conftest import data_root
 
     from alertlens.sources import tables
@@ -256,11 +255,10 @@ def test_salted_enrichment_equals_plain(spark, min_rows):
     valid = quality.valid_alerts(tables.read_alert_feed(spark, root))
     assets = tables.read_asset_inventory(spark, root)
     roster = tables.read_analyst_roster(spark, root)
-    plain = enrich.alerts_enriched(valid, assets, roster)
-    salted = enrich.alerts_enriched_salted(valid, assets, roster, hot_asset_rows=min_rows, salts=7)
-    assert salted.columns == plain.columns
-    assert salted.exceptAll(plain).count() == 0
-    assert plain.exceptAll(salted).count() == 0
+    events = enrich.enriched_events(valid, assets, roster)
+    plain = enrich.alerts_enriched(valid, assets, roster).select(events.columns)
+    assert events.exceptAll(plain).count() == 0
+    assert plain.exceptAll(events).count() == 0
 
 
 def test_latest_state_ties_prefer_greater_text_and_nulls_lowest(spark):
