@@ -26,8 +26,9 @@ from alertlens.llm.words import SPACED_WORDS, Words, find_words, groups
 #: Bytes before the current one that each context sees; 0 stands for the word so far.
 ORDERS = (2, 4, 6, 0)
 SLOT_BITS = 22
-#: Slots whose predictions travel together.
-PAGE = 1 << 12
+#: Slots whose counts travel together, and tasks whose counts of a page are added at once.
+PAGE = 1 << 16
+TASKS_PER_SUM = 256
 #: Prediction levels per unit of log odds.
 LEVELS = 16
 #: Words whose counts every task gets; the counts of all others are joined.
@@ -145,24 +146,37 @@ def _predictions(texts: DataFrame, code: ByteCode) -> np.ndarray:
                 for slot in slots(words, text_starts(part), place, node):
                     used, times = np.unique(2 * slot + bit, return_counts=True)
                     table[used] += times.astype(np.int32)
-        table = table.reshape(-1, 2)
-        used = np.flatnonzero(table.any(axis=1))
-        for at in range(0, len(used), 1 << 18):
-            own = used[at : at + (1 << 18)]
-            columns = [pa.array(own), *(pa.array(table[own, side].astype(np.int64)) for side in (0, 1))]
-            yield pa.RecordBatch.from_arrays(columns, ["slot", "zeros", "ones"])
-
-    def packed(page: pa.Table) -> pa.Table:
-        odds = np.log((page["ones"].to_numpy() + 0.1) / (page["zeros"].to_numpy() + 0.1))
-        out = np.zeros(PAGE, dtype=np.int8)
-        level = np.rint(odds * LEVELS).clip(-127, 127).astype(np.int8)
+        task = TaskContext.get().partitionId()
+        for page, own in enumerate(table.reshape(-1, 2 * PAGE)):
+            if own.any():
+                yield page_batch([page], [task // TASKS_PER_SUM], [shrunk(own.astype(np.int64))])
+
+    def shrunk(counts: np.ndarray) -> bytes:
+        return pa.compress(counts.tobytes(), codec="zstd", asbytes=True)
+
+    def page_batch(*columns: list) -> pa.RecordBatch:
+        types = (pa.int64(), pa.int64(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["page", "part", "counts"])
+
+    def total(pages: pa.Table) -> np.ndarray:
+        counts = np.zeros(2 * PAGE, dtype=np.int64)
+        for own in pages["counts"]:
+            counts += np.frombuffer(pa.decompress(own.as_buffer(), 16 * PAGE, codec="zstd"), np.int64)
+        return counts
+
+    def added(pages: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([page_batch([pages["page"][0].as_py()], [0], [shrunk(total(pages))])])
+
+    def packed(pages: pa.Table) -> pa.Table:
+        zeros, ones = total(pages).reshape(-1, 2).T
+        level = np.rint(np.log((ones + 0.1) / (zeros + 0.1)) * LEVELS).clip(-127, 127).astype(np.int8)
         level[level == 0] = 1  # zero stands for an unknown context
-        out[page["slot"].to_numpy() % PAGE] = level
-        return pa.table({"page": [page["slot"][0].as_py() // PAGE], "levels": [out.tobytes()]})
+        level[zeros + ones == 0] = 0
+        return pa.table({"page": [pages["page"][0].as_py()], "levels": [level.tobytes()]})
 
-    counts = texts.mapInArrow(counted, "slot long, zeros long, ones long")
-    counts = counts.groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
-    pages = counts.groupBy(F.floor(F.col("slot") / PAGE)).applyInArrow(packed, "page long, levels binary")
+    schema = "page long, part long, counts binary"
+    counts = texts.mapInArrow(counted, schema).groupBy("page", "part").applyInArrow(added, schema)
+    pages = counts.groupBy("page").applyInArrow(packed, "page long, levels binary")
     table = np.zeros(size, dtype=np.int8)
     for page, levels in pages.toLocalIterator():
         table[page * PAGE : (page + 1) * PAGE] = np.frombuffer(levels, np.int8)
