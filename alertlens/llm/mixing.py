@@ -283,10 +283,10 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     schema = "row long, id long, held_out boolean, n_tokens long, n_known long, base double, bits double, bytes long, rare array<long>"
     rows = stored(docs.mapInArrow(scored, schema), "scores")
-    rare = rows.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-    rare = rare.join(words, "word", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more"),
+    rare = rows.select("row", F.explode("rare").alias("word")).join(words, "word", "left")
+    rare = rare.groupBy("row").agg(
+        F.count_if(F.col("n") > 0).alias("more_known"),
+        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more"),
     )
     return rows.drop("rare").join(rare, "row", "left").select(
         "id",
