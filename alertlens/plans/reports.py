@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from alertlens.operators import anomaly, metrics, reports, scorecard
-from alertlens.plans.common import enriched_events, valid_feed
+from alertlens.plans.common import enriched, valid_feed
 from alertlens.session import materialize
 from alertlens.sources import tables
 
@@ -17,7 +17,7 @@ def findings_report(spark: SparkSession, root: str) -> DataFrame:
     is scanned once.
     """
     parts = ["kpi_summary", "daily_volume_by_source", "daily_trend", "false_positives_by_source", "shift_performance"]
-    t = metrics.split_rollup(materialize(metrics.scorecard_rollup(enriched_events(spark, root), parts)), parts)
+    t = metrics.split_rollup(materialize(metrics.scorecard_rollup(enriched(spark, root), parts)), parts)
     detected = anomaly.detected_anomalies(anomaly.source_volume_anomalies(t["daily_volume_by_source"]))
     findings = scorecard.findings_summary(
         t["kpi_summary"], detected, t["false_positives_by_source"], t["shift_performance"]
