@@ -4,7 +4,7 @@ Commands:
 
 - ``etl ROOT OUT [--input-format csv]``: daily batch job; writes the
   quarantine, enriched and curated aggregate tables to OUT and prints rows
-  written per table; N salts the asset join for assets with N or more alerts.
+  written per table.
 - ``analysis CURATED OUT``: spike scoring and analysis tables from the
   curated tables written by ``etl``.
 - ``refresh SOURCE ROOT FOLDER [--scores] [--every INTERVAL]``: streaming
@@ -27,11 +27,11 @@ def _query_functions() -> dict:
     """Named queries: public functions of the plan modules taking (spark, root)."""
     import inspect
 
-    from alertlens.plans import anomalies, ingest, jobs, scorecard
+    from alertlens.plans import anomalies, ingest, jobs, reports, scorecard
     from alertlens.streaming import refresh, state, windows
 
     found = {}
-    for module in (ingest, scorecard, anomalies, jobs, refresh, state, windows):
+    for module in (ingest, scorecard, anomalies, reports, jobs, refresh, state, windows):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("state")
     p.add_argument("source")
     p.add_argument("folder")
-    p.add_argument("--buckets", type=int, default=64)
+    p.add_argument("--compact-every", type=int, default=50, help="micro-batches between compactions")
     p.add_argument("--every", help="keep running with this trigger interval")
     p = sub.add_parser("hourly")
     p.add_argument("source")
@@ -103,7 +103,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "state":
         from alertlens.streaming.state import run_alert_state_merge
 
-        run_alert_state_merge(spark, args.source, args.folder, args.buckets, every=args.every)
+        run_alert_state_merge(spark, args.source, args.folder, args.compact_every, every=args.every)
     elif args.command == "hourly":
         from alertlens.streaming.windows import run_hourly_volume
 

@@ -12,6 +12,9 @@ from alertlens.sources import curated
 
 EPOCH = "epoch"
 
+#: New files taken into one micro-batch, in bytes; what exceeds it waits for the next.
+TRIGGER_BYTES = 64 * 1024**3
+
 
 def feed_source(root: str) -> str:
     """Stream path of the feed under ``root``: the feed file or a folder of delivery files."""
@@ -21,10 +24,16 @@ def feed_source(root: str) -> str:
 def read_feed_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The alert feed as a stream; new delivery files are picked up in arrival order."""
+    """The alert feed as a stream; new delivery files are picked up in arrival order.
+
+    A micro-batch takes ``max_files_per_trigger`` files, or else files of up to
+    ``TRIGGER_BYTES``, so a long backlog is worked off in several steps.
+    """
     reader = spark.readStream.schema(schemas.ALERT_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(TRIGGER_BYTES))
     return reader.parquet(path)
 
 
@@ -104,19 +113,24 @@ class DeltaLog:
     def write(self, df: DataFrame, epoch: int) -> None:
         write_epoch(df, self.deltas_path, epoch)
 
-    def upto(self, spark: SparkSession, epoch: int) -> DataFrame:
-        """All deltas of micro-batches up to ``epoch``, folded where compacted."""
-        bases = read_stored(spark, self.base_path, f"{self.schema_ddl}, upto bigint").filter(
-            F.col("upto") < epoch
-        )
+    def upto(self, spark: SparkSession, epoch: int | None = None) -> DataFrame:
+        """All deltas of micro-batches up to ``epoch`` (or ever), folded where compacted."""
+        bases = read_stored(spark, self.base_path, f"{self.schema_ddl}, upto bigint")
+        deltas = read_epochs(spark, self.deltas_path, self.schema_ddl)
+        if epoch is not None:
+            bases = bases.filter(F.col("upto") < epoch)
+            deltas = deltas.filter(F.col(EPOCH) <= epoch)
         newest = bases.agg(F.max("upto")).first()[0]
-        deltas = read_epochs(spark, self.deltas_path, self.schema_ddl).filter(F.col(EPOCH) <= epoch)
         columns = [c.split()[0] for c in self.schema_ddl.split(", ")]
         if newest is None:
             return deltas.select(*columns)
         base = bases.filter(F.col("upto") == newest).select(*columns)
         return base.unionByName(deltas.filter(F.col(EPOCH) > newest).select(*columns))
 
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The folded state after all micro-batches."""
+        return self.fold(self.upto(spark))
+
     def maybe_compact(self, spark: SparkSession, epoch: int) -> None:
         """Fold everything up to ``epoch`` into a new base every ``compact_every`` batches."""
         if self.compact_every and epoch % self.compact_every == self.compact_every - 1:

@@ -37,6 +37,9 @@ SCORE_SCHEMA = (
     "rolling_std double, z_score double, is_anomaly boolean"
 )
 
+#: Partition column of the score table: a digest, as a folder name can't hold every source text.
+SERIES = "series"
+
 DAILY_REFRESH_STREAM_SQL = DAILY_VOLUME_BY_SOURCE_SQL
 SOURCE_ANOMALIES_STREAM_SQL = SOURCE_VOLUME_ANOMALIES_SQL
 
@@ -77,7 +80,7 @@ class DailyRefresh:
         checked = quality.with_dq_failures(quality.typed_alerts(batch)).persist()
         try:
             write_epoch(quality.quarantined_rows(checked), f"{self.folder}/quarantine", epoch)
-            enriched = enrich.alerts_enriched(quality.valid_rows(checked), self.assets, self.roster)
+            enriched = enrich.enriched_events(quality.valid_rows(checked), self.assets, self.roster)
             self.log.write(metrics.daily_volume_by_source(enriched), epoch)
         finally:
             checked.unpersist()
@@ -93,7 +96,10 @@ class DailyRefresh:
             touched = mine.filter(F.col("source_system").isNotNull()).select("source_system").distinct()
             series = self.daily().join(touched, "source_system", "left_semi")
             curated.write_table(
-                anomaly.source_volume_anomalies(series), self.scores_path, "parquet", ["source_system"]
+                anomaly.source_volume_anomalies(series).withColumn(SERIES, F.sha2("source_system", 256)),
+                self.scores_path,
+                "parquet",
+                [SERIES],
             )
 
     def daily(self, spark: SparkSession | None = None) -> DataFrame:

@@ -1,34 +1,20 @@
 """Current-state alert table merged from a stream of delivery batches.
 
-The table is split into hash buckets of alert_id and stored copy-on-write:
-a micro-batch rewrites only the buckets its alerts fall in, as a new version
-of each, and records the versions it wrote in a manifest under its
-micro-batch id. Readers take the newest recorded version of every bucket.
-The merge shuffles candidates by bucket once; the per-alert reduction then
-runs inside each bucket's partition and each bucket version is one file.
-A replayed micro-batch reads the versions recorded before it, so it
-recomputes and overwrites exactly what its first attempt wrote; an older
-delivery arriving late never replaces a newer one, because the merge keeps
-the latest delivery by ingested_at, batch_id and payload.
+A micro-batch appends the latest delivery of each of its alerts; now and then
+all appended rows are compacted to one row per alert. Readers reduce what has
+been appended since, so a small batch writes only its own alerts. The latest
+delivery is decided by ingested_at, batch_id and payload alone: neither a
+replayed micro-batch nor an older delivery that arrives late changes it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from alertlens.operators.deliveries import FEED_COLUMNS, latest_alert_state
+from alertlens.operators.deliveries import latest_alert_state
 from alertlens.plans.ingest import LATEST_ALERT_STATE_SQL
 from alertlens.session import job_folder
-from alertlens.sources import curated
-from alertlens.streaming.common import (
-    feed_source,
-    read_epochs,
-    read_feed_stream,
-    read_stored,
-    run_stream,
-    write_epoch,
-)
+from alertlens.streaming.common import DeltaLog, feed_source, read_feed_stream, run_stream
 
 ALERT_STATE_UPSERT_SQL = LATEST_ALERT_STATE_SQL
 
@@ -38,75 +24,33 @@ FEED_DDL = (
     "time_to_triage_minutes string, false_positive string, batch_id bigint, "
     "ingested_at timestamp_ntz"
 )
-TABLE_DDL = f"{FEED_DDL}, bucket int, version bigint"
-MANIFEST_DDL = "bucket int, version bigint"
 
 
 class AlertStateMerge:
-    """``foreachBatch`` handler merging deliveries into the bucketed state table."""
-
-    def __init__(self, folder: str, buckets: int = 64):
-        self.folder = folder
-        self.buckets = buckets
-
-    @property
-    def table_path(self) -> str:
-        return f"{self.folder}/alert_state"
-
-    @property
-    def manifest_path(self) -> str:
-        return f"{self.folder}/manifest"
-
-    def bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("alert_id"), F.lit(self.buckets)).cast("int")
+    """``foreachBatch`` handler merging deliveries into the state table."""
 
-    def live_versions(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        manifest = read_epochs(spark, self.manifest_path, MANIFEST_DDL, before=before)
-        return manifest.groupBy("bucket").agg(F.max("version").alias("version"))
+    def __init__(self, folder: str, compact_every: int = 50):
+        self.log = DeltaLog(f"{folder}/alert_state", FEED_DDL, latest_alert_state, compact_every)
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        incoming = latest_alert_state(batch).withColumn("bucket", self.bucket()).persist()
-        try:
-            touched = incoming.select("bucket").distinct()
-            live = self.live_versions(spark, before=epoch).join(touched, "bucket", "left_semi")
-            stored = read_stored(spark, self.table_path, TABLE_DDL).join(
-                live, ["bucket", "version"], "left_semi"
-            )
-            candidates = (
-                stored.select(*FEED_COLUMNS, "bucket")
-                .unionByName(incoming.select(*FEED_COLUMNS, "bucket"))
-                .repartition(self.buckets, "bucket")
-            )
-            merged = latest_alert_state(candidates, extra_keys=["bucket"]).withColumn(
-                "version", F.lit(epoch).cast("long")
-            )
-            curated.write_table(merged, self.table_path, "parquet", ["bucket", "version"])
-            write_epoch(
-                touched.withColumn("version", F.lit(epoch).cast("long")), self.manifest_path, epoch
-            )
-        finally:
-            incoming.unpersist()
+        self.log.write(latest_alert_state(batch), epoch)
+        self.log.maybe_compact(batch.sparkSession, epoch)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The current state: newest recorded version of every bucket."""
-        return (
-            read_stored(spark, self.table_path, TABLE_DDL)
-            .join(self.live_versions(spark), ["bucket", "version"], "left_semi")
-            .select(*FEED_COLUMNS)
-        )
+        """The latest delivery of every alert."""
+        return self.log.current(spark)
 
 
 def run_alert_state_merge(
     spark: SparkSession,
     source: str,
     folder: str,
-    buckets: int = 64,
+    compact_every: int = 50,
     max_files_per_trigger: int | None = None,
     every: str | None = None,
 ) -> AlertStateMerge:
     """Merge the delivery files at ``source`` into the state table; ``every`` keeps it running."""
-    handler = AlertStateMerge(folder, buckets)
+    handler = AlertStateMerge(folder, compact_every)
     stream = read_feed_stream(spark, source, max_files_per_trigger)
     run_stream(stream, handler, f"{folder}/checkpoint", every)
     return handler

@@ -1,37 +1,26 @@
 """Hourly alert counts by event time with a watermark over delivery batches.
 
-Batches are taken in batch_id order. Before a batch, the watermark is the
-latest event time among valid rows of all earlier batches minus the allowed
-lateness; valid rows of the batch older than the watermark are dropped and
-counted in a side table. The per-batch latest event times are kept as state,
-so the watermark of a batch is the same however the batches were grouped
-into micro-batches.
+Before a delivery batch, the watermark is the latest event time among valid
+rows of all earlier batches (by batch_id) minus the allowed lateness; valid
+rows of the batch older than that are dropped and counted separately.
+
+A batch's rows may arrive spread over several files and micro-batches, and
+an earlier batch's rows after a later one's. The stream therefore keeps counts
+per batch, event time and source, and applies the watermarks when the hours
+are read. The result is the same however the files were grouped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertlens.operators import quality
 from alertlens.plans.ingest import VALID_ALERTS_SQL
 from alertlens.session import job_folder
-from alertlens.sources import curated
-from alertlens.streaming.common import (
-    EPOCH,
-    DeltaLog,
-    feed_source,
-    read_epochs,
-    read_feed_stream,
-    read_stored,
-    run_stream,
-    write_epoch,
-)
-
-HOURLY_SCHEMA = "window_date date, window_start timestamp_ntz, source_system string, alert_count bigint"
-BATCH_MAX_SCHEMA = "batch_id bigint, max_ts timestamp_ntz"
-LATE_SCHEMA = "batch_id bigint, source_system string, dropped_rows bigint"
-DELTA_SCHEMA = "window_start timestamp_ntz, source_system string, alert_count bigint"
+from alertlens.streaming.common import DeltaLog, feed_source, read_feed_stream, run_stream
+
+COUNT_SCHEMA = "batch_id bigint, alert_timestamp timestamp_ntz, source_system string, alert_count bigint"
 
 HOURLY_VOLUME_STREAM_SQL = f"""
 WITH v AS ({VALID_ALERTS_SQL}),
@@ -46,13 +35,13 @@ GROUP BY ALL
 """
 
 
-def _sum_hours(deltas: DataFrame) -> DataFrame:
-    return deltas.groupBy("window_start", "source_system").agg(
-        F.sum("alert_count").cast("long").alias("alert_count")
+def _sum_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("batch_id", "alert_timestamp", "source_system").agg(
+        F.sum("alert_count").alias("alert_count")
     )
 
 
-def hour_start(ts: str):
+def hour_start(ts: str) -> Column:
     """The wall-clock hour of a timestamp_ntz, built from its fields (no time zone)."""
     t = F.col(ts)
     return F.make_timestamp_ntz(
@@ -64,72 +53,51 @@ class HourlyVolume:
     """``foreachBatch`` handler for hourly counts with a per-batch watermark."""
 
     def __init__(self, folder: str, lateness: str = "24 hours", compact_every: int = 50):
-        self.folder = folder
         self.lateness = lateness
-        self.log = DeltaLog(f"{folder}/counts", DELTA_SCHEMA, _sum_hours, compact_every)
+        self.log = DeltaLog(f"{folder}/counts", COUNT_SCHEMA, _sum_counts, compact_every)
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        valid = quality.valid_alerts(batch).persist()
-        try:
-            self._process(spark, valid, epoch)
-        finally:
-            valid.unpersist()
-
-    def _process(self, spark: SparkSession, valid: DataFrame, epoch: int) -> None:
-        mine = valid.groupBy("batch_id").agg(F.max("alert_timestamp").alias("max_ts"))
-        earlier = read_epochs(spark, f"{self.folder}/batch_max", BATCH_MAX_SCHEMA, before=epoch)
-        every = (
-            earlier.select("batch_id", "max_ts")
-            .unionByName(mine)
-            .groupBy("batch_id")
-            .agg(F.max("max_ts").alias("max_ts"))
-        )
-        before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-        marks = every.select(
-            "batch_id",
-            (F.max("max_ts").over(before) - F.expr(f"INTERVAL {self.lateness}")).alias("watermark"),
-        ).join(mine.select("batch_id"), "batch_id", "left_semi")
-
-        rows = valid.join(marks, "batch_id", "left")
-        late = F.col("alert_timestamp") < F.col("watermark")
-        kept = rows.filter(F.col("watermark").isNull() | ~late)
-        dropped = rows.filter(late)
-
-        write_epoch(mine, f"{self.folder}/batch_max", epoch)
-        write_epoch(
-            dropped.groupBy("batch_id", "source_system").agg(F.count(F.lit(1)).alias("dropped_rows")),
-            f"{self.folder}/late_rows",
-            epoch,
-        )
-        start = hour_start("alert_timestamp")
-        delta = kept.groupBy(start.alias("window_start"), "source_system").agg(
-            F.count(F.lit(1)).alias("alert_count")
+        counts = (
+            quality.valid_alerts(batch)
+            .groupBy("batch_id", "alert_timestamp", "source_system")
+            .agg(F.count(F.lit(1)).alias("alert_count"))
         )
-        self.log.write(delta, epoch)
+        self.log.write(counts, epoch)
+        self.log.maybe_compact(batch.sparkSession, epoch)
 
-        touched = (
-            read_epochs(spark, self.log.deltas_path, DELTA_SCHEMA)
-            .filter(F.col(EPOCH) == epoch)
-            .select(F.to_date("window_start").alias("window_date"))
-            .distinct()
-        )
-        current = (
-            _sum_hours(self.log.upto(spark, epoch))
-            .withColumn("window_date", F.to_date("window_start"))
-            .join(touched, "window_date", "left_semi")
+    def _judged(self, spark: SparkSession) -> DataFrame:
+        """The stored counts, each with whether its rows came too late."""
+        counts = self.log.upto(spark)
+        before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+        # One row per delivery batch goes through the unpartitioned window.
+        marks = (
+            counts.groupBy("batch_id")
+            .agg(F.max("alert_timestamp").alias("latest"))
+            .select(
+                "batch_id",
+                (F.max("latest").over(before) - F.expr(f"INTERVAL {self.lateness}")).alias("watermark"),
+            )
         )
-        curated.write_table(current, f"{self.folder}/hourly", "parquet", ["window_date"])
-        self.log.maybe_compact(spark, epoch)
+        late = F.coalesce(F.col("alert_timestamp") < F.col("watermark"), F.lit(False))
+        return counts.join(marks, "batch_id").withColumn("late", late)
 
     def hourly(self, spark: SparkSession) -> DataFrame:
-        return read_stored(spark, f"{self.folder}/hourly", HOURLY_SCHEMA).select(
-            "window_start", "source_system", "alert_count"
+        """Kept rows per hour and source."""
+        return (
+            self._judged(spark)
+            .filter(~F.col("late"))
+            .groupBy(hour_start("alert_timestamp").alias("window_start"), "source_system")
+            .agg(F.sum("alert_count").alias("alert_count"))
         )
 
     def late_rows(self, spark: SparkSession) -> DataFrame:
         """Rows dropped as late, per batch and source (the side output)."""
-        return read_epochs(spark, f"{self.folder}/late_rows", LATE_SCHEMA)
+        return (
+            self._judged(spark)
+            .filter("late")
+            .groupBy("batch_id", "source_system")
+            .agg(F.sum("alert_count").alias("dropped_rows"))
+        )
 
 
 def run_hourly_volume(

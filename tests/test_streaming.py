@@ -87,13 +87,44 @@ def test_hourly_volume_does_not_depend_on_splits(spark, landing):
     assert kept + dropped == valid_alerts(spark, root).count()
 
 
+def test_hourly_volume_with_a_batch_spread_over_files(spark, landing):
+    root, files, inbox, tmp = landing
+    feed = pq.read_table(f"{root}/alert_feed.parquet")
+    for part in range(3):  # every file holds rows of every batch
+        path = inbox / f"delivery_{part}.parquet"
+        pq.write_table(feed.take(list(range(part, feed.num_rows, 3))), path)
+        os.utime(path, (1_700_000_000 + part, 1_700_000_000 + part))
+    job = windows.run_hourly_volume(spark, str(inbox), str(tmp / "spread"), max_files_per_trigger=1)
+    assert_same_rows(job.hourly(spark), root, windows.HOURLY_VOLUME_STREAM_SQL)
+
+
+def test_a_small_batch_writes_only_its_own_alerts(spark, landing):
+    root, files, inbox, tmp = landing
+    job = state.AlertStateMerge(str(tmp / "state"))
+    job(spark.read.parquet(*files), 0)
+    few = spark.read.parquet(files[0]).filter("alert_id IS NOT NULL").limit(5)
+    job(few, 1)
+    written = spark.read.parquet(job.log.deltas_path).filter(f"{EPOCH} = 1")
+    assert written.count() <= 5
+    assert_same_rows(job.current(spark), root, state.ALERT_STATE_UPSERT_SQL)
+
+
+def test_scores_keep_an_empty_source_text(spark, tmp_path):
+    assets = spark.createDataFrame([], "asset_id string, asset_criticality string, business_unit string, region string")
+    roster = spark.createDataFrame([], "analyst_id string, shift string")
+    row = ("a", "2025-01-01 10:00:00", "", "t", "Low", None, None, "Open", "5", "no", 1, None)
+    job = refresh.DailyRefresh(assets, roster, str(tmp_path / "job"), score=True)
+    job(spark.createDataFrame([row], state.FEED_DDL), 0)
+    assert [r.source_system for r in job.scores().collect()] == [""]
+
+
 def test_alert_state_merge_restart_and_replay(spark, landing):
     root, files, inbox, tmp = landing
     folder = str(tmp / "state")
     deliver(files[:1], inbox)
-    state.run_alert_state_merge(spark, str(inbox), folder, buckets=8, max_files_per_trigger=1)
+    state.run_alert_state_merge(spark, str(inbox), folder, compact_every=2, max_files_per_trigger=1)
     deliver(files[1:], inbox)
-    job = state.run_alert_state_merge(spark, str(inbox), folder, buckets=8, max_files_per_trigger=1)
+    job = state.run_alert_state_merge(spark, str(inbox), folder, compact_every=2, max_files_per_trigger=1)
     assert_same_rows(job.current(spark), root, state.ALERT_STATE_UPSERT_SQL)
     # Replaying the first delivery as a new micro-batch: older deliveries never win.
     job(spark.read.parquet(files[0]), 99)
