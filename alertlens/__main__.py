@@ -28,10 +28,10 @@ def _query_functions() -> dict:
     import inspect
 
     from alertlens.plans import anomalies, ingest, jobs, reports, scorecard
-    from alertlens.streaming import refresh, state, windows
+    from alertlens.streaming import refresh, state, untriaged, windows
 
     found = {}
-    for module in (ingest, scorecard, anomalies, reports, jobs, refresh, state, windows):
+    for module in (ingest, scorecard, anomalies, reports, jobs, refresh, state, untriaged, windows):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

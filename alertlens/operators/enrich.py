@@ -14,6 +14,8 @@ tenth of all alerts, across several tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,11 +108,14 @@ def alerts_enriched(valid: DataFrame, assets: DataFrame, roster: DataFrame) -> D
     )
 
 
-def enriched_events(valid: DataFrame, assets: DataFrame, roster: DataFrame) -> DataFrame:
+def enriched_events(
+    valid: DataFrame, assets: DataFrame, roster: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """The rows of ``alerts_enriched`` without the asset attributes.
 
     An alert occurs once per registration of its asset. Few assets are
     registered more than once, so only those are joined and not the inventory.
+    ``keep`` names further columns of ``valid`` to carry along.
     """
     repeated = (
         assets.filter(F.col("asset_id").isNotNull())
@@ -120,7 +125,7 @@ def enriched_events(valid: DataFrame, assets: DataFrame, roster: DataFrame) -> D
     )
     copies = F.explode(F.array_repeat(F.lit(1), F.coalesce("registrations", F.lit(1))))
     return (
-        valid.select(*ALERT_COLUMNS)
+        valid.select(*ALERT_COLUMNS, *keep)
         .join(repeated, "asset_id", "left")
         .withColumn("copy", copies)
         .drop("copy", "registrations")

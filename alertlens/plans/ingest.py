@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from alertlens.operators import anomaly, deliveries, enrich, quality
 from alertlens.plans.common import checked_feed, publish, typed_feed, valid_feed
-from alertlens.plans.sqlparts import NUMBER_RE, TIMESTAMP_RE, WS, pct
+from alertlens.plans.sqlparts import WS, event_time, number, pct
 from alertlens.sources import tables
 
 BACKLOG_AS_OF = dt.datetime(2025, 12, 1, 0, 0, 0)
@@ -17,11 +17,9 @@ BACKLOG_AS_OF = dt.datetime(2025, 12, 1, 0, 0, 0)
 TYPED_ALERTS_SQL = f"""
 SELECT
   alert_id,
-  CASE WHEN regexp_full_match(trim(alert_timestamp, {WS}), {TIMESTAMP_RE})
-       THEN try_cast(trim(alert_timestamp, {WS}) AS TIMESTAMP) END AS alert_timestamp,
+  {event_time('alert_timestamp')} AS alert_timestamp,
   source_system, alert_type, severity, assigned_analyst, asset_id, status,
-  CASE WHEN regexp_full_match(trim(time_to_triage_minutes, {WS}), {NUMBER_RE})
-       THEN try_cast(trim(time_to_triage_minutes, {WS}) AS DOUBLE) END AS time_to_triage_minutes,
+  {number('time_to_triage_minutes')} AS time_to_triage_minutes,
   CASE WHEN lower(trim(false_positive, {WS})) IN ('true', 't', 'yes', 'y', '1') THEN true
        WHEN lower(trim(false_positive, {WS})) IN ('false', 'f', 'no', 'n', '0') THEN false
   END AS false_positive,

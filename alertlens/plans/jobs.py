@@ -178,15 +178,15 @@ def anomaly_analysis_run(spark: SparkSession, root: str) -> DataFrame:
 def write_partitioned_store(enriched: DataFrame, path: str) -> DataFrame:
     """Write enriched alerts partitioned by alert_date, replacing only the dates present.
 
-    Returns the stored rows of the dates just written (other dates already in
-    the store are left untouched and not returned); the semi join on the
-    partition column prunes the read to those partitions.
+    Returns the stored rows of the dates just written; other dates in the store
+    are left untouched and not read. The write itself tells which dates it saw.
     """
+    seen = Observation()
     clustered = curated.clustered_by(enriched, "alert_date")
-    curated.write_table(clustered, path, "parquet", partition_by=["alert_date"])
+    observed = clustered.observe(seen, F.collect_set("alert_date").alias("dates"))
+    curated.write_table(observed, path, "parquet", partition_by=["alert_date"])
     stored = enriched.sparkSession.read.schema(schemas.ALERTS_ENRICHED).parquet(path)
-    dates = enriched.select("alert_date").distinct()
-    return stored.join(dates, "alert_date", "left_semi").select(*schemas.ALERTS_ENRICHED.fieldNames())
+    return stored.filter(F.col("alert_date").isin(seen.get["dates"])).select(*schemas.ALERTS_ENRICHED.fieldNames())
 
 
 def partitioned_alert_store(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,22 @@ TIMESTAMP_RE = "'[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9] [0-9][0-9]:[0-9][0-9
 NUMBER_RE = "'[nN][aA][nN]|[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?'"
 
 
+def event_time(text: str) -> str:
+    """Timestamp of a delivered text, null if malformed."""
+    return (
+        f"CASE WHEN regexp_full_match(trim({text}, {WS}), {TIMESTAMP_RE}) "
+        f"THEN try_cast(trim({text}, {WS}) AS TIMESTAMP) END"
+    )
+
+
+def number(text: str) -> str:
+    """Number of a delivered text, null if malformed."""
+    return (
+        f"CASE WHEN regexp_full_match(trim({text}, {WS}), {NUMBER_RE}) "
+        f"THEN try_cast(trim({text}, {WS}) AS DOUBLE) END"
+    )
+
+
 def rate(flag: str) -> str:
     """100 x true / non-null, rounded half up to one decimal."""
     return f"round(100.0::DOUBLE * count_if({flag}) / nullif(count({flag}), 0), 1)"

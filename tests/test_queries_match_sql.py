@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from alertlens.plans import anomalies, ingest, jobs, scorecard
-from alertlens.streaming import refresh, state, windows
+from alertlens.plans import anomalies, ingest, jobs, reports, scorecard
+from alertlens.streaming import refresh, state, untriaged, windows
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -65,6 +65,8 @@ CASES = [
     (anomalies.findings_summary, anomalies.FINDINGS_SUMMARY_SQL),
     (anomalies.burst_injection, anomalies.BURST_INJECTION_SQL),
     (anomalies.detector_backtest, anomalies.DETECTOR_BACKTEST_SQL),
+    (reports.cross_source_incidents, reports.CROSS_SOURCE_INCIDENTS_SQL),
+    (reports.late_arrival_impact, reports.LATE_ARRIVAL_IMPACT_SQL),
 ]
 
 
@@ -100,6 +102,7 @@ STREAM_CASES = [
     (refresh.source_anomalies_stream, refresh.SOURCE_ANOMALIES_STREAM_SQL),
     (windows.hourly_volume_stream, windows.HOURLY_VOLUME_STREAM_SQL),
     (state.alert_state_upsert, state.ALERT_STATE_UPSERT_SQL),
+    (untriaged.untriaged_sla_stream, untriaged.UNTRIAGED_SLA_STREAM_SQL),
 ]
 
 
