@@ -52,19 +52,25 @@ VALUES = re.compile(
     | (?<![\w.-])(?P<card>\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5})(?![\w-])
     | (?<![\w+])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\)[ ]?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?![\w-])
     | (?<!\w)(?P<key>(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk-[A-Za-z0-9_-]{20,}|(?=[0-9]*[a-f])[0-9a-f]{32,}|(?=[0-9]*[A-F])[0-9A-F]{32,})(?!\w)
-    | (?<!\w)(?i:password|passwd|pwd|secret|token|api[_-]?key)[ ]?[=:][ ]?["']?(?P<secret>[^\s"',;&<>$%*\#]{6,})
     """,
     re.X,
 )
-KINDS = ("email", "ip", "ssn", "card", "phone", "key", "secret")
+KINDS = ("email", "ip", "ssn", "card", "phone", "key")
+#: What stands before the sign between a secret's name and its value.
+SECRET_NAME = re.compile(r"""(?<!\w)(?:password|passwd|pwd|secret|token|api[_-]?key)["']?[ ]?\Z""", re.I)
+#: A named secret runs to its closing quote or else to white space, as any mark may be part of it.
+SECRET = re.compile(r"""[=:][ ]?(?:"(?P<double>[^"\n]{6,})"|'(?P<single>[^'\n]{6,})'|["']?(?P<bare>\S{6,}))""")
+#: Marks after a secret without quotes that are taken as the sentence's.
+AFTER_SECRET = "\"'.,:;!?)]}&<>$%*#"
 PEOPLE = re.compile(
     rf"(?<!\w)(?:(?P<title>{'|'.join(TITLE_GENDER)})\.?[ ](?P<first>{WORD})(?:[ ](?P<last>{WORD}))?"
     rf"|(?P<given>{'|'.join(GENDER)})[ ](?P<surname>{WORD}))(?!\w)"
 )
 
 
-#: A character that every value has inside or just before it, and how far before it a value may start.
-SIGN = re.compile(r"[\d@=:]")
+#: What every value has inside, and how far before it a value may start.
+SIGN = re.compile(r"[\d@]|AKIA|ASIA|gh[pousr]_|sk-")
+ASSIGNED = re.compile("[=:]")
 SPACE = re.compile(r"\s")
 REACH = 80
 #: A capitalised word before another one: where a person may be named.
@@ -111,6 +117,20 @@ def _value_matches(text: str) -> Iterator[re.Match]:
         yield from VALUES.finditer(text, start, at)
 
 
+def _secrets(text: str) -> Iterator[Entity]:
+    """Values that follow a word for a secret."""
+    at = 0
+    for sign in ASSIGNED.finditer(text):
+        if sign.start() < at or not SECRET_NAME.search(text[max(0, sign.start() - 16) : sign.start()]):
+            continue
+        if match := SECRET.match(text, sign.start()):
+            start, at = match.span(match.lastgroup)
+            value = text[start:at]
+            if match.lastgroup == "bare":
+                value = value.rstrip(AFTER_SECRET)
+            yield Entity(start, start + len(value), "key", value)
+
+
 def find_entities(text: str) -> list[Entity]:
     """All mentions in order, without overlaps.
 
@@ -120,10 +140,8 @@ def find_entities(text: str) -> list[Entity]:
     found = []
     for match in _value_matches(text):
         kind = next(kind for kind in KINDS if match[kind])
-        start, end = match.span(kind)
-        if kind == "secret":
-            end = start + len(text[start:end].rstrip(".!?)"))
-        found.append(Entity(start, end, "key" if kind == "secret" else kind, _value(kind, text[start:end])))
+        found.append(Entity(*match.span(kind), kind, _value(kind, match[kind])))
+    found += _secrets(text)
     surnames = {}
     for place in CAPITALS.finditer(text):
         if place[1] not in GENDER and place[1] not in TITLE_GENDER:
