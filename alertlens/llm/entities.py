@@ -8,8 +8,9 @@ import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
-#: Given names and surnames by script. Surrogates are drawn from these lists,
-#: and the given names also tell a person's gender.
+from alertlens.llm.given_names import GENDERS
+
+#: Given names and surnames by script, from which surrogates are drawn.
 NAMES = {
     "latin": {
         "female": "Alice Anna Camille Carmen Charlotte Claire Clara Emily Emma Hannah Helen Ingrid Isabel Julia Karen "
@@ -32,7 +33,8 @@ NAMES = {
     },
 }
 LISTS = {script: {kind: words.split() for kind, words in lists.items()} for script, lists in NAMES.items()}
-GENDER = {name: kind for lists in LISTS.values() for kind in ("female", "male") for name in lists[kind]}
+#: Given names by which people are found, and the gender that they tell.
+GENDER = GENDERS | {name: kind for lists in LISTS.values() for kind in ("female", "male") for name in lists[kind]}
 #: Forms of address and the gender that they tell.
 TITLES = {
     "female": "Mrs Ms Miss Madam Frau Mme Madame Mlle Señora Señorita Sra Госпожа Κυρία",
@@ -43,6 +45,7 @@ TITLE_GENDER = {title: gender for gender, titles in TITLES.items() for title in
 
 UPPER = string.ascii_uppercase + "".join(map(chr, [*range(0xC0, 0xD7), *range(0xD8, 0xDF), *range(0x386, 0x3AC), *range(0x400, 0x430)]))
 WORD = rf"[{UPPER}][^\W\d_]+(?:[-'][{UPPER}][^\W\d_]+)?"
+INITIAL = rf"[{UPPER}]\.[ ]"
 
 VALUES = re.compile(
     r"""
@@ -63,8 +66,8 @@ SECRET = re.compile(r"""[=:][ ]?(?:"(?P<double>[^"\n]{6,})"|'(?P<single>[^'\n]{6
 #: Marks after a secret without quotes that are taken as the sentence's.
 AFTER_SECRET = "\"'.,:;!?)]}&<>$%*#"
 PEOPLE = re.compile(
-    rf"(?<!\w)(?:(?P<title>{'|'.join(TITLE_GENDER)})\.?[ ](?P<first>{WORD})(?:[ ](?P<last>{WORD}))?"
-    rf"|(?P<given>{'|'.join(GENDER)})[ ](?P<surname>{WORD}))(?!\w)"
+    rf"(?<!\w)(?:(?P<title>{'|'.join(TITLE_GENDER)})\.?[ ](?P<first>{WORD})(?:[ ](?:{INITIAL})?(?P<last>{WORD}))?"
+    rf"|(?P<given>[{UPPER}][^\W\d_]+)[ ](?:{INITIAL})?(?P<surname>{WORD}))(?!\w)"
 )
 
 
@@ -134,15 +137,16 @@ def _secrets(text: str) -> Iterator[Entity]:
 def find_entities(text: str) -> list[Entity]:
     """All mentions in order, without overlaps.
 
-    A person's surname is also found where it stands alone later or earlier in
-    the text, provided that it occurs once with a title or a known given name.
+    A person's surname or given name is also found where it stands alone later
+    or earlier in the text, provided that the person is named once with a title
+    or a known given name. A word that is both counts as a surname where alone.
     """
     found = []
     for match in _value_matches(text):
         kind = next(kind for kind in KINDS if match[kind])
         found.append(Entity(*match.span(kind), kind, _value(kind, match[kind])))
     found += _secrets(text)
-    surnames = {}
+    surnames, givens = {}, {}
     for place in CAPITALS.finditer(text):
         if place[1] not in GENDER and place[1] not in TITLE_GENDER:
             continue
@@ -154,12 +158,15 @@ def find_entities(text: str) -> list[Entity]:
         if match["title"] and not match["last"] and match["first"] not in GENDER:
             given, last = None, "first"
         if given and match[given] and match[given] not in TITLE_GENDER:
-            found.append(Entity(*match.span(given), f"given {gender}".strip(), match[given]))
+            entity = Entity(*match.span(given), f"given {gender}".strip(), match[given])
+            found.append(entity)
+            givens.setdefault(entity.value, (entity.kind, entity.value))
         if match[last] and match[last] not in TITLE_GENDER:
             surnames[match[last]] = _surname(match[last], gender)
-    if surnames:
-        for match in re.finditer(rf"(?<!\w)(?:{'|'.join(map(re.escape, surnames))})(?!\w)", text):
-            found.append(Entity(*match.span(), *surnames[match[0]]))
+    if names := givens | surnames:
+        # Longer names first: one may start another, as in Smith-Jones.
+        for match in re.finditer(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})(?!\w)", text):
+            found.append(Entity(*match.span(), *names[match[0]]))
     kept: list[Entity] = []
     for entity in sorted(found, key=lambda e: (e.start, -e.end)):
         if entity.end > entity.start and (not kept or entity.start >= kept[-1].end):
@@ -202,13 +209,14 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The replacement of an entity's value at the given attempt.
 
     Later attempts give other values. Should a form be so small that 32
-    attempts all fail, the replacement grows, so that a free one always exists.
+    attempts all fail, or 4 for a name, the replacement grows, so that a free
+    one always exists.
     """
     draws, more = Draws(key, kind, value, attempt), attempt // 32
     if kind.startswith(("given", "surname")):
         lists = LISTS[script_of(value)]
         names = lists.get(kind.removeprefix("given ")) or lists["female"] + lists["male"]
-        return "-".join(draws.pick(names) for _ in range(1 + more + (kind == "surname" and attempt > 3)))
+        return "-".join(draws.pick(names) for _ in range(1 + attempt // 4))
     if kind == "email":
         local, _, domain = value.partition("@")
         host, _, top = domain.rpartition(".")
