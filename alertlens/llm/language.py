@@ -142,14 +142,20 @@ def fit(texts: list[str], labels: list[str], passes: int = 4, seed: int = 0) ->
 
 
 def labelled_sample(docs: DataFrame, id_col: str, text_col: str, label_col: str, per_language: int, most_bytes: int) -> DataFrame:
-    """Up to ``per_language`` texts of each language, those with the smallest id hashes."""
+    """Up to ``per_language`` texts of each language, those with the smallest id hashes.
+
+    Only texts with letters count. Of a longer text, an excerpt of at most
+    ``most_bytes`` from its first letter on is taken.
+    """
     order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    ids = docs.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where("label IS NOT NULL AND id IS NOT NULL")
-    ids = ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    texts = texts.where(F.octet_length("text") <= most_bytes)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(text_col).alias("text"))
+    rows = rows.where("label IS NOT NULL AND id IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
+    ids = rows.select("id", "label").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    # A character has at most four bytes.
+    start = F.regexp_replace("text", r"^\P{L}+", "")
+    excerpt = F.when(F.octet_length("text") <= most_bytes, F.col("text")).otherwise(F.substring(start, 1, most_bytes // 4))
     # The chosen ids are few by their definition, so they are sent to the texts.
-    return texts.join(F.broadcast(ids.select("id", "label").distinct()), "id").select("text", "label")
+    return rows.join(F.broadcast(ids.select("id", "label").distinct()), ["id", "label"]).select(excerpt.alias("text"), "label")
 
 
 def train(
@@ -162,8 +168,8 @@ def train(
 ) -> Model:
     """Fit a model on a bounded sample of labelled rows.
 
-    At most ``per_language`` texts of each language take part, none of them
-    longer than ``most_bytes``. Rows without a label, id or text take none.
+    At most ``per_language`` texts of each language take part, each with at
+    most ``most_bytes``. Rows without a label, an id or letters take no part.
     """
     sample = labelled_sample(docs, id_col, text_col, label_col, per_language, most_bytes).toArrow()
     rows = sorted(zip(sample["label"].to_pylist(), sample["text"].to_pylist()))

@@ -48,3 +48,14 @@ def test_words_switch_and_odd_rows(spark):
     assert language.identify(docs.limit(0), model).collect() == []
     labelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert {r.lang_pred for r in language.identify(docs, language.train(labelled)).collect()} == {"und"}
+
+
+def test_languages_of_long_texts_are_learned(spark):
+    # Invented texts: one language has only long texts, most rows of the other have no text.
+    rows = [(i, "maung tiung loung " * 2000, "xx") for i in range(5)]
+    rows += [(i, "neción loción moción" if i % 10 == 0 else (None, "", "12")[i % 3], "yy") for i in range(100, 200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = language.labelled_sample(docs, "doc_id", "text", "lang", 5, 1 << 14).collect()
+    assert sorted(r.label for r in sample) == ["xx"] * 5 + ["yy"] * 5
+    assert all(0 < len(r.text.encode()) <= 1 << 14 for r in sample)
+    assert language.train(docs).languages == ["xx", "yy"]
