@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +25,14 @@ from alertlens.llm.words import SPACED_WORDS, Words, find_words, groups
 
 #: Bytes before the current one that each context sees; 0 stands for the word so far.
 ORDERS = (2, 4, 6, 0)
-SLOT_BITS = 22
-#: Slots whose counts travel together, and tasks whose counts of a page are added at once.
-PAGE = 1 << 16
-TASKS_PER_SUM = 256
 #: Prediction levels per unit of log odds.
 LEVELS = 16
 #: Words whose counts every task gets; the counts of all others are joined.
 COMMON_WORDS = 1 << 17
 #: Bytes of text whose decisions are held at once, and word hashes that are counted at once.
 DECODED_AT_ONCE = 1 << 18
+#: The bits of a context's key that hold the byte after it.
+BYTE = np.uint64(255)
 COUNTED_AT_ONCE = 1 << 22
 
 #: The mixer's weights at the start of a text add up to this, in these proportions over the known contexts.
@@ -85,22 +83,60 @@ def text_starts(texts: pa.Array) -> np.ndarray:
     return np.cumsum([0, *pc.binary_length(texts).to_pylist()])
 
 
-def slots(words: Words, begin: np.ndarray, place: np.ndarray, node: np.ndarray) -> Iterator[np.ndarray]:
-    """For each context, the table slot of every decision."""
+def contexts(words: Words, begin: np.ndarray) -> Iterator[np.ndarray]:
+    """For each order, a hash of every byte's context; its lowest 8 bits are free."""
     here = np.arange(len(words.data))
     own = np.repeat(begin[:-1], np.diff(begin))
     after = np.concatenate([[0], np.where(words.data == 32, here + 1, 0)[:-1]])
     word = np.maximum(np.maximum.accumulate(after), own)
-    mixed = (node + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
     for rank, order in enumerate(ORDERS):
-        low = np.maximum(here - order, own) if order else word
-        context = words.hashes(low, here)
-        found = context.take(place)
-        found ^= mixed
-        found *= np.uint64(0x9E3779B97F4A7C15)
-        found >>= np.uint64(64 - SLOT_BITS)
-        found += np.uint64(rank << SLOT_BITS)
-        yield found.view(np.int64)
+        found = words.hashes(np.maximum(here - order, own) if order else word, here)
+        found = (found + np.uint64(rank + 1)) * np.uint64(0xD6E8FEB86659FD93)
+        yield (found ^ (found >> np.uint64(32))) & ~BYTE
+
+
+class ContextCounts:
+    """What followed the contexts of some texts in training, as log odds of each decision.
+
+    ``keys`` are distinct contexts with the byte after them, ``times`` how often they occurred.
+    """
+
+    def __init__(self, keys: np.ndarray, times: np.ndarray, code: ByteCode):
+        place, node, bit = code.decisions((keys & BYTE).astype(np.uint8))
+        wanted = self._mixed((keys & ~BYTE).take(place), node)
+        self.shift = np.uint64(64 - max(4, int(2 * len(wanted)).bit_length()))
+        self.held = np.zeros(1 << (64 - int(self.shift)), dtype=np.uint64)
+        slot = (wanted >> self.shift).astype(np.int64)
+        waiting = np.arange(len(wanted))
+        while len(waiting):
+            at, own = slot[waiting], wanted[waiting]
+            free = self.held[at] == 0
+            self.held[at[free]] = own[free]
+            waiting = waiting[self.held[at] != own]
+            slot[waiting] = (slot[waiting] + 1) % len(self.held)
+        many = times.take(place)
+        zeros, ones = (np.bincount(slot, many * (bit == side), len(self.held)) for side in (0, 1))
+        level = np.rint(np.log((ones + 0.1) / (zeros + 0.1)) * LEVELS).clip(-127, 127).astype(np.int8)
+        level[level == 0] = 1  # zero stands for an unknown context
+        level[self.held == 0] = 0
+        self.level = level
+
+    @staticmethod
+    def _mixed(context: np.ndarray, node: np.ndarray) -> np.ndarray:
+        mixed = (context ^ ((node + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93))) * np.uint64(0x9E3779B97F4A7C15)
+        return np.maximum(mixed, np.uint64(1))
+
+    def levels(self, context: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """Log odds of the decisions at ``node`` after each context; 0 where it's unknown."""
+        wanted = self._mixed(context, node)
+        slot = (wanted >> self.shift).astype(np.int64)
+        held = self.held.take(slot)
+        waiting = np.flatnonzero((held != wanted) & (held != 0))
+        while len(waiting):
+            slot[waiting] = (slot[waiting] + 1) % len(self.held)
+            held = self.held.take(slot[waiting])
+            waiting = waiting[(held != wanted[waiting]) & (held != 0)]
+        return self.level.take(slot)
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -130,60 +166,52 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return partial.groupBy("byte", "word").agg(F.sum("n").alias("n"))
 
 
-def _predictions(texts: DataFrame, code: ByteCode) -> np.ndarray:
-    """The table of log odds per context slot, learned from all rows of ``texts``.
-
-    Its size is fixed, so it can be sent to every task.
-    """
-    size = len(ORDERS) << SLOT_BITS
+def _count_contexts(texts: DataFrame) -> DataFrame:
+    """``key, n``: how often each context and the byte after it occur in all rows of ``texts``."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(2 * size, dtype=np.int32)
         for batch in batches:
-            for _, part in groups(normalised(batch.column(0)), DECODED_AT_ONCE):
+            for _, part in groups(normalised(batch.column(0))):
                 words = find_words(part, SPACED_WORDS)
-                place, node, bit = code.decisions(words.data)
-                for slot in slots(words, text_starts(part), place, node):
-                    used, times = np.unique(2 * slot + bit, return_counts=True)
-                    table[used] += times.astype(np.int32)
-        task = TaskContext.get().partitionId()
-        for page, own in enumerate(table.reshape(-1, 2 * PAGE)):
-            if own.any():
-                yield page_batch([page], [task // TASKS_PER_SUM], [shrunk(own.astype(np.int64))])
-
-    def shrunk(counts: np.ndarray) -> bytes:
-        return pa.compress(counts.tobytes(), codec="zstd", asbytes=True)
-
-    def page_batch(*columns: list) -> pa.RecordBatch:
-        types = (pa.int64(), pa.int64(), pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["page", "part", "counts"])
-
-    def total(pages: pa.Table) -> np.ndarray:
-        counts = np.zeros(2 * PAGE, dtype=np.int64)
-        for own in pages["counts"]:
-            counts += np.frombuffer(pa.decompress(own.as_buffer(), 16 * PAGE, codec="zstd"), np.int64)
-        return counts
-
-    def added(pages: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([page_batch([pages["page"][0].as_py()], [0], [shrunk(total(pages))])])
-
-    def packed(pages: pa.Table) -> pa.Table:
-        zeros, ones = total(pages).reshape(-1, 2).T
-        level = np.rint(np.log((ones + 0.1) / (zeros + 0.1)) * LEVELS).clip(-127, 127).astype(np.int8)
-        level[level == 0] = 1  # zero stands for an unknown context
-        level[zeros + ones == 0] = 0
-        return pa.table({"page": [pages["page"][0].as_py()], "levels": [level.tobytes()]})
+                for context in contexts(words, text_starts(part)):
+                    keys, times = np.unique(context | words.data, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times)], ["key", "n"])
 
-    schema = "page long, part long, counts binary"
-    counts = texts.mapInArrow(counted, schema).groupBy("page", "part").applyInArrow(added, schema)
-    pages = counts.groupBy("page").applyInArrow(packed, "page long, levels binary")
-    table = np.zeros(size, dtype=np.int8)
-    for page, levels in pages.toLocalIterator():
-        table[page * PAGE : (page + 1) * PAGE] = np.frombuffer(levels, np.int8)
-    return table
+    return texts.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def text_bits(texts: pa.Array, code: ByteCode, table: np.ndarray) -> np.ndarray:
+def _count_bits(rows: DataFrame, training: DataFrame, code: Broadcast) -> DataFrame:
+    """``row, bits``: what each text of ``rows`` takes, given the contexts of ``training``.
+
+    Texts with the same ``part`` are read together. Each part is joined with
+    the counts of its own contexts, so no task holds the whole model.
+    """
+
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = batch.column(0).to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(parts)) + 1), len(parts)]
+            for low, high in zip(edges, edges[1:]):
+                if low == high:
+                    continue
+                texts = batch.column(1).slice(low, high - low)
+                for context in contexts(find_words(texts, SPACED_WORDS), text_starts(texts)):
+                    own = np.unique(context).view(np.int64) >> 8
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), parts[low])), pa.array(own)], ["part", "context"])
+
+    def costs(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        # A part that was read in several batches asks for some contexts repeatedly.
+        keys, first = np.unique(counts["key"].to_numpy().view(np.uint64), return_index=True)
+        model = ContextCounts(keys, counts["n"].to_numpy()[first], code.value)
+        return pa.table({"row": texts["row"], "bits": text_bits(texts["text"].combine_chunks(), code.value, model)})
+
+    counts = _count_contexts(training).withColumn("context", F.shiftright("key", 8))
+    found = rows.select("part", "text").mapInArrow(needed, "part long, context long").join(counts, "context").select("part", "key", "n")
+    texts = rows.select("part", "row", "text").groupBy("part")
+    return texts.cogroup(found.groupBy("part")).applyInArrow(costs, "row long, bits double")
+
+
+def text_bits(texts: pa.Array, code: ByteCode, model: ContextCounts) -> np.ndarray:
     """Bits that each normalised text takes.
 
     All texts are read side by side in steps that double in length up to 1024
@@ -192,7 +220,7 @@ def text_bits(texts: pa.Array, code: ByteCode, table: np.ndarray) -> np.ndarray:
     """
     words, begin = find_words(texts, SPACED_WORDS), text_starts(texts)
     place, node, bit = code.decisions(words.data)
-    inputs = np.stack([table.take(slot) for slot in slots(words, begin, place, node)], axis=1)
+    inputs = np.stack([model.levels(context.take(place), node) for context in contexts(words, begin)], axis=1)
     known = sum((inputs[:, k] != 0).astype(np.uint8) << k for k in range(len(ORDERS)))
     text = np.repeat(np.arange(len(texts)), np.diff(begin))
     within = np.arange(len(text)) - begin[text]
@@ -253,11 +281,11 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     common = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow().sort_by("word")
     common = common["word"].to_numpy(), common["n"].to_numpy()
     code = ByteCode(code_counts)
-    model = docs.sparkSession.sparkContext.broadcast((code, _predictions(training, code), common))
+    model = docs.sparkSession.sparkContext.broadcast(common)
     below = np.log10(total + 0.5 * (distinct + 1))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, table, (known, times) = model.value
+        known, times = model.value
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for start, part in groups(normalised(batch.column(1)), DECODED_AT_ONCE):
@@ -274,21 +302,23 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                     *(batch.column(i).slice(start, len(part)) for i in (0, 2)),
                     *(pa.array(x.astype(np.int64)) for x in (tokens, n_known)),
                     pa.array(base - tokens * below),
-                    pa.array(text_bits(part, code, table)),
+                    pa.array(np.full(len(part), row)),
+                    part,
                     pc.binary_length(part).cast(pa.int64()),
                     pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(rare)),
                 ]
                 row += len(part)
-                yield pa.RecordBatch.from_arrays(columns, ["row", "id", "held_out", "n_tokens", "n_known", "base", "bits", "bytes", "rare"])
+                yield pa.RecordBatch.from_arrays(columns, ["row", "id", "held_out", "n_tokens", "n_known", "base", "part", "text", "bytes", "rare"])
 
-    schema = "row long, id long, held_out boolean, n_tokens long, n_known long, base double, bits double, bytes long, rare array<long>"
+    schema = "row long, id long, held_out boolean, n_tokens long, n_known long, base double, part long, text string, bytes long, rare array<long>"
     rows = stored(docs.mapInArrow(scored, schema), "scores")
+    bits = _count_bits(rows, training, docs.sparkSession.sparkContext.broadcast(code))
     rare = rows.select("row", F.explode("rare").alias("word")).join(words, "word", "left")
     rare = rare.groupBy("row").agg(
         F.count_if(F.col("n") > 0).alias("more_known"),
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more"),
     )
-    return rows.drop("rare").join(rare, "row", "left").select(
+    return rows.drop("rare", "text").join(bits, "row").join(rare, "row", "left").select(
         "id",
         "held_out",
         "n_tokens",

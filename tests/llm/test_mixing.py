@@ -51,9 +51,12 @@ def test_bits_are_probabilities():
     """Over all continuations of a prefix by one byte, the probabilities add up to one."""
     rng = np.random.default_rng(1)
     code = mixing.ByteCode(rng.integers(0, 1000, 256))
-    levels = rng.integers(-60, 60, len(mixing.ORDERS) << mixing.SLOT_BITS).astype(np.int8)
     prefix = b"ab cd" * 9
     for_ascii = pa.array([prefix.decode() + chr(c) for c in range(128)])
+    found = mixing.contexts(mixing.find_words(for_ascii, mixing.SPACED_WORDS), mixing.text_starts(for_ascii))
+    seen = np.unique(np.concatenate([*found]))
+    keys = np.unique(np.repeat(seen, 40) | rng.integers(0, 256, 40 * len(seen)).astype(np.uint64))
+    levels = mixing.ContextCounts(keys, rng.integers(1, 1000, len(keys)), code)
     bits = mixing.text_bits(for_ascii, code, levels)
     alone = mixing.text_bits(pa.array([prefix.decode()]), code, levels)[0]
     assert (bits > alone).all() and 0 < (2.0 ** (alone - bits)).sum() < 1
@@ -61,6 +64,20 @@ def test_bits_are_probabilities():
     assert everything == 1
 
 
+def test_contexts_are_counted_apart():
+    """However many contexts there are, each keeps its own counts."""
+    rng = np.random.default_rng(5)
+    code = mixing.ByteCode(np.ones(256))
+    keys = np.unique(rng.integers(0, 1 << 63, 600_000).astype(np.uint64) << np.uint64(1))
+    model = mixing.ContextCounts(keys, np.ones(len(keys)), code)
+    place, node, bit = code.decisions((keys & mixing.BYTE).astype(np.uint8))
+    levels = model.levels((keys & ~mixing.BYTE)[place], node)
+    once = round(math.log(11) * mixing.LEVELS)
+    assert (levels == np.where(bit == 1, once, -once)).all()
+    unknown = rng.integers(0, 1 << 63, 100_000).astype(np.uint64) & ~mixing.BYTE
+    assert not model.levels(unknown, np.zeros(len(unknown), np.uint64)).any()
+
+
 def test_empty(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert mixing.score_texts(docs.limit(0), F.lit(False)).collect() == []
