@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlens.llm import decontaminate, language, mixing, packing, pages, sharding, simhash, surrogates, token_counts, topk
+from alertlens.llm import decontaminate, language, lexical, manifest, mixing, packing, pages, polytope, sharding, simhash, surrogates, token_counts, topk
 from alertlens.session import job_folder
 
 
@@ -109,3 +109,39 @@ def simhash_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     found = simhash.near_duplicates(table(spark, root, "documents"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def document_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """A proof for every document against one root, and which of them fail once line feeds are lost.
+
+    Every second document, by a checksum of its id, is checked with all line
+    feeds of its text deleted, as if a copy had damaged it.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = table(spark, root, "documents")
+    damaged = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    seen = [F.translate("text", "\n", "") if column == "text" else F.col(column) for column in columns]
+    docs = docs.withColumn("seen", F.when(damaged, manifest.row_digest(*seen)))
+    proofs = manifest.prove(docs, columns, keep=["seen"])
+    found = manifest.folded(F.coalesce("seen", "leaf"), F.col("path"))
+    return proofs.select(
+        F.col("id").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+        found.alias("folded_root"),
+        (found == F.col("root")).alias("verified"),
+    )
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match the words of each benchmark item best."""
+    found = lexical.rank_documents(table(spark, root, "documents"), table(spark, root, "benchmark"), k=50)
+    return found.withColumnsRenamed({"query": "item_id", "id": "doc_id"})
+
+
+def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 embeddings found nearest by cosine to each whose id is divisible by 50."""
+    vectors = table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return polytope.search(vectors.where("id % 50 = 0"), vectors, k=5).withColumnRenamed("id", "vec_id")
