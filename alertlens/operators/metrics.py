@@ -90,6 +90,21 @@ def false_positives_by_source(enr: DataFrame) -> DataFrame:
     )
 
 
+def source_day_figures(enr: DataFrame) -> DataFrame:
+    """Per date and non-null source: volume, false-positive rate, mean triage time, SLA breach rate and severity."""
+    return (
+        enr.filter(F.col("source_system").isNotNull())
+        .groupBy("alert_date", "source_system")
+        .agg(
+            rows().alias("alert_count"),
+            flag_rate("false_positive").alias("false_positive_rate_pct"),
+            mean1("time_to_triage_minutes").alias("avg_triage_minutes"),
+            flag_rate("sla_breached_calc").alias("sla_breach_rate_pct"),
+            high_severity_share().alias("pct_high_or_critical"),
+        )
+    )
+
+
 def tuning_candidates(enr: DataFrame, severities=("Medium", "Low")) -> DataFrame:
     """False-positive view restricted to the lower tiers, where tuning pays off."""
     return false_positives_by_source(enr.filter(F.col("severity").isin(*severities)))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlens.operators import anomaly, bursts, metrics, scorecard
+from alertlens.operators import anomaly, bursts, forest, metrics, scorecard, seasons
 from alertlens.plans.common import enriched, enriched_events, publish, valid_feed
 from alertlens.plans.ingest import VALID_ALERTS_SQL
 from alertlens.plans.scorecard import (
@@ -215,16 +215,36 @@ def asset_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _gap_filled(spark: SparkSession, root: str, as_of: dt.date, days: int) -> DataFrame:
+    return anomaly.gap_filled_counts(enriched_events(spark, root), ["source_system"], as_of, days)
+
+
 def gap_filled_source_anomalies(
     spark: SparkSession, root: str, as_of: dt.date = GAP_AS_OF, days: int = GAP_DAYS
 ) -> DataFrame:
     """Per-source daily volume over every calendar day of the trailing 90 days (0 when none), scored."""
-    series = anomaly.gap_filled_counts(enriched_events(spark, root), ["source_system"], as_of, days)
+    series = _gap_filled(spark, root, as_of, days)
     return anomaly.flag_anomalies(series, ["source_system"]).select(
         "alert_date", "source_system", "alert_count", *anomaly.SCORE_COLUMNS
     )
 
 
+def seasonal_esd_anomalies(spark: SparkSession, root: str, as_of: dt.date = GAP_AS_OF, days: int = GAP_DAYS) -> DataFrame:
+    """Each source's strongest daily spikes against its weekday pattern, and which of them are significant."""
+    return seasons.seasonal_spikes(_gap_filled(spark, root, as_of, days))
+
+
+def source_level_shifts(spark: SparkSession, root: str, as_of: dt.date = GAP_AS_OF, days: int = GAP_DAYS) -> DataFrame:
+    """Periods over which each source's daily volume keeps to one level."""
+    return seasons.level_shifts(_gap_filled(spark, root, as_of, days))
+
+
+def multivariate_source_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Each source's days with five figures, and how unusual these are together among the source's days."""
+    figures = metrics.source_day_figures(enriched_events(spark, root))
+    return forest.isolation_scores(figures, ["source_system"], figures.columns[2:])
+
+
 def daily_breach_rate_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Daily SLA breach ratio per source scored for upward jumps against its trailing 14 rows."""
     return anomaly.breach_rate_anomalies(enriched_events(spark, root)).select(

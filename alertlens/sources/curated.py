@@ -30,6 +30,11 @@ CSV_OPTIONS = {
 # null, so it reads a quoted empty field as a NUL marker that ``read_table``
 # then maps back to "".
 EMPTY_MARK = "\u0000"
+
+# A CSV file whose texts may hold line breaks can't be split between tasks, so
+# files are kept small enough for one.
+CSV_FILE_ROWS = 500_000
+
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_MARK}
 
@@ -49,7 +54,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
     """Replace the table at ``path``; with ``partition_by``, only the partitions written."""
     writer = df.write.format(fmt).mode("overwrite")
     if fmt == "csv":
-        writer = writer.options(**CSV_WRITE_OPTIONS)
+        writer = writer.options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", CSV_FILE_ROWS)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.save(path)
@@ -72,12 +77,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 
 def clustered_by(df: DataFrame, column: str) -> DataFrame:
-    """Sort rows by ``column`` inside each partition before a partitioned write.
+    """Bring the rows of each value of ``column`` together before a partitioned write.
 
-    Each task then keeps one output file open at a time and writes one file
-    per value it holds. No shuffle is added, so a hot value (a burst day) is
-    written by every task that read it rather than by one; since the feed is
-    stored in arrival order, a task holds few dates and the file count stays
-    close to the task count.
+    The number of files then follows the data: one for each small value, and
+    as many for a large one, such as a burst day, as its size takes. Adaptive
+    execution measures the sizes during the shuffle and cuts or joins the
+    partitions accordingly (``spark.sql.adaptive.advisoryPartitionSizeInBytes``).
     """
-    return df.sortWithinPartitions(column)
+    return df.hint("rebalance", F.col(column))
