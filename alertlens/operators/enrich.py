@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlens import policy
@@ -134,6 +134,33 @@ def enriched_events(
     )
 
 
+def with_asset_at_time(alerts: DataFrame, assets: DataFrame) -> DataFrame:
+    """Add to each alert the registration of its asset that was in force when it fired.
+
+    A registration holds from its ``first_seen`` until the asset's next one, so
+    each alert matches one at most and none is multiplied. Among registrations
+    of the same moment the one with the greatest values holds. Without one in
+    force the four added columns are null.
+
+    The periods are worked out on the inventory alone. The join is on the
+    asset, so a busy asset's alerts can be split between tasks.
+    """
+    attributes = ["asset_criticality", "business_unit", "region"]
+    latest = F.max(F.struct(*attributes, "hostname")).alias("registration")
+    following = Window.partitionBy("asset_id").orderBy("first_seen")
+    periods = (
+        assets.filter(F.col("asset_id").isNotNull())
+        .groupBy("asset_id", "first_seen")
+        .agg(latest)
+        .withColumn("until", F.lead("first_seen").over(following))
+        .select(F.col("asset_id").alias("registered_id"), "until", *[f"registration.{a}" for a in attributes], "first_seen")
+    )
+    fired = F.col("alert_timestamp")
+    in_force = (fired >= F.col("first_seen")) & (F.col("until").isNull() | (fired < F.col("until")))
+    joined = alerts.join(periods, (alerts["asset_id"] == F.col("registered_id")) & in_force, "left")
+    return joined.drop("registered_id", "until")
+
+
 def unmatched_references(valid: DataFrame, assets: DataFrame, roster: DataFrame) -> DataFrame:
     """Valid alerts per asset or analyst value that finds no dimension row.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from alertlens.functions.times import triage_length
 from alertlens.session import materialize
 
 
@@ -66,10 +67,7 @@ def shift_coverage(valid: DataFrame, roster: DataFrame, hours: DataFrame) -> Dat
     Every shift has 24 rows. One more row, all null but for its count, holds
     the alerts whose analyst has no shift with known hours.
     """
-    seconds = F.round(F.col("time_to_triage_minutes") * 60)
-    # 400,000,000,000 seconds are over 12,000 years; longer intervals can't be built.
-    length = F.when(seconds < 4e11, F.make_dt_interval(secs=seconds.cast("decimal(18,6)")))
-    triaged = F.col("alert_timestamp") + length
+    triaged = F.col("alert_timestamp") + triage_length(F.col("time_to_triage_minutes"))
     zones = hours.select("shift", "time_zone").filter(F.col("shift").isNotNull())
     local = F.when(
         F.year("triaged_at") <= 9999,

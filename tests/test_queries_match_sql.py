@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from alertlens.plans import anomalies, ingest, jobs, reports, scorecard
+from alertlens.plans import anomalies, ingest, insights, jobs, reports, scorecard
 from alertlens.streaming import refresh, state, untriaged, windows
 from tests.compare import assert_same_rows
 
@@ -67,6 +67,11 @@ CASES = [
     (anomalies.detector_backtest, anomalies.DETECTOR_BACKTEST_SQL),
     (reports.cross_source_incidents, reports.CROSS_SOURCE_INCIDENTS_SQL),
     (reports.late_arrival_impact, reports.LATE_ARRIVAL_IMPACT_SQL),
+    (insights.triage_wait_curve, insights.TRIAGE_WAIT_CURVE_SQL),
+    (insights.analyst_queue_peaks, insights.ANALYST_QUEUE_PEAKS_SQL),
+    (insights.alerts_with_asset_at_time, insights.ALERTS_WITH_ASSET_AT_TIME_SQL),
+    (insights.overlapping_rules, insights.OVERLAPPING_RULES_SQL),
+    (insights.spike_causes, insights.SPIKE_CAUSES_SQL),
 ]
 
 
