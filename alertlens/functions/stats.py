@@ -33,16 +33,25 @@ def flag_rate(flag: Column | str) -> Column:
     return pct(F.count_if(f), F.count(f))
 
 
+def millionths(value: Column | str) -> Column:
+    """Sum of the values of zero or more in whole millionths (an aggregate), the same in any row order."""
+    return F.sum(F.round(_col(value) * 1_000_000).cast("decimal(38,0)"))
+
+
+def mean_of_millionths(total: Column, count: Column) -> Column:
+    """The mean of ``count`` values that add up to ``total`` millionths, rounded half up to one decimal."""
+    total, count = total.cast("decimal(38,0)"), count.cast("decimal(18,0)")
+    part, whole = 20 * total + 1_000_000 * count, 2_000_000 * count
+    return F.when(count > 0, ((part - part % whole) / whole).cast("double") / 10)
+
+
 def mean1(value: Column | str) -> Column:
     """Mean of the non-null values rounded half up to one decimal (an aggregate).
 
     For values of zero or more. They are summed as exact millionths, so the
     order of the rows can't tip a mean that lies halfway.
     """
-    millionths = F.sum(F.round(_col(value) * 1_000_000).cast("decimal(38,0)"))
-    count = F.count(_col(value)).cast("decimal(18,0)")
-    part, whole = 20 * millionths + 1_000_000 * count, 2_000_000 * count
-    return F.when(count > 0, ((part - part % whole) / whole).cast("double") / 10)
+    return mean_of_millionths(millionths(value), F.count(_col(value)))
 
 
 def trailing_frame(

@@ -164,18 +164,17 @@ def with_asset_at_time(alerts: DataFrame, assets: DataFrame) -> DataFrame:
 def unmatched_references(valid: DataFrame, assets: DataFrame, roster: DataFrame) -> DataFrame:
     """Valid alerts per asset or analyst value that finds no dimension row.
 
-    Alerts are counted once per pair of references, and both lists come from
-    those counts, so the feed is read once and the anti joins see one row per
-    value however skewed the feed is.
+    Both columns are counted in one pass over the feed, each by itself, so the
+    anti joins see one row per value however skewed the feed is.
     """
-    pairs = materialize(
-        valid.groupBy("asset_id", "assigned_analyst").agg(F.count(F.lit(1)).alias("n"))
-    )
+    columns = ["asset_id", "assigned_analyst"]
+    by_value = valid.groupingSets([[column] for column in columns], *columns)
+    counts = materialize(by_value.agg(F.count(F.lit(1)).alias("alert_count"), F.grouping("asset_id").alias("is_analyst")))
 
     def unmatched(ref: str, column: str, keys: DataFrame) -> DataFrame:
-        counts = pairs.groupBy(F.col(column).alias("value")).agg(F.sum("n").alias("alert_count"))
+        own = counts.filter(F.col("is_analyst") == columns.index(column)).select(F.col(column).alias("value"), "alert_count")
         known = keys.select(F.col(keys.columns[0]).alias("value")).filter(F.col("value").isNotNull())
-        return counts.join(known.distinct(), "value", "left_anti").select(
+        return own.join(known.distinct(), "value", "left_anti").select(
             F.lit(ref).alias("reference"), "value", "alert_count"
         )
 

@@ -2,31 +2,12 @@
 
 from __future__ import annotations
 
-import itertools
-from bisect import bisect_right, insort
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlens import policy
 from alertlens.operators import anomaly, enrich
-
-FRAME_SCHEMA = (
-    "source_system string, alert_date date, batch_id bigint, late_alerts bigint, "
-    "after boolean, day date, alert_count bigint"
-)
-_FRAME = pa.schema(
-    [
-        ("source_system", pa.string()),
-        ("alert_date", pa.date32()),
-        ("batch_id", pa.int64()),
-        ("late_alerts", pa.int64()),
-        ("after", pa.bool_()),
-        ("day", pa.date32()),
-        ("alert_count", pa.int64()),
-    ]
-)
+from alertlens.session import materialize
 
 
 def batch_counts(checked: DataFrame, assets: DataFrame, roster: DataFrame, publish_after_days: int = 2) -> DataFrame:
@@ -54,43 +35,44 @@ def batch_counts(checked: DataFrame, assets: DataFrame, roster: DataFrame, publi
     )
 
 
-def _frames(counts: pa.Table) -> pa.Table:
-    """One source's scoring frames just before and after each batch with late alerts.
+def _frames(counts: DataFrame) -> DataFrame:
+    """The scoring frames of every late date just before and after each batch that adds to it.
 
-    Takes the batches in order and keeps the daily totals so far. Every late
-    date yields its frame, the last days up to it that have alerts.
+    A frame is the last days up to the date that have alerts by then, with
+    their totals as they stood. The totals are looked up by sorting them
+    together with the questions, one day of one source at a time.
     """
-    days, totals, found = [], {}, []
-
-    def note(row: dict, after: bool) -> None:
-        if row["alert_date"] not in totals:
-            return
-        end = bisect_right(days, row["alert_date"])
-        for day in days[max(0, end - policy.ANOMALY_WINDOW_ROWS) : end]:
-            found.append(row | {"after": after, "day": day, "alert_count": totals[day]})
-
-    ordered = counts.sort_by([("first_in", "ascending"), ("batch_id", "ascending")]).to_pylist()
-    for _, batch in itertools.groupby(ordered, key=lambda row: row["batch_id"]):
-        rows = list(batch)
-        late = [row for row in rows if row["late_alerts"]]
-        for row in late:
-            note(row, after=False)
-        for row in rows:
-            if row["alert_date"] not in totals:
-                insort(days, row["alert_date"])
-            totals[row["alert_date"]] = totals.get(row["alert_date"], 0) + row["alert_count"]
-        for row in late:
-            note(row, after=True)
-    return pa.Table.from_pylist(found, _FRAME)
+    day = ["source_system", "day"]
+    order = F.struct("first_in", "batch_id")
+    counts = counts.withColumnRenamed("alert_date", "day").withColumn("batch", order)
+    so_far = Window.partitionBy(*day).orderBy("batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = counts.select(*day, "batch", F.lit(1).alias("turn"), F.sum("alert_count").over(so_far).alias("total"))
+    # One short list per source: its days with alerts, and the batch that brought the first ones.
+    days = counts.groupBy(*day).agg(F.min("batch").alias("since"))
+    days = days.groupBy("source_system").agg(F.array_sort(F.collect_list(F.struct("day", "since"))).alias("days"))
+    late = counts.filter(F.col("late_alerts") > 0).select("source_system", F.col("day").alias("alert_date"), "batch", "late_alerts")
+    late = late.join(days, "source_system").withColumn("after", F.explode(F.array(F.lit(False), F.lit(True))))
+
+    def present(each):
+        there = (each["since"] < F.col("batch")) | (F.col("after") & (each["since"] == F.col("batch")))
+        return (each["day"] <= F.col("alert_date")) & there
+
+    frame = F.reverse(F.slice(F.reverse(F.filter("days", present)), 1, policy.ANOMALY_WINDOW_ROWS))
+    asked = late.select("source_system", "alert_date", "batch", "late_alerts", "after", F.explode(frame).alias("each"))
+    asked = asked.withColumns({"day": F.col("each.day"), "turn": F.when(F.col("after"), 2).otherwise(0)}).drop("each")
+    known = Window.partitionBy(*day).orderBy("batch", "turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = asked.unionByName(totals, allowMissingColumns=True).withColumn("alert_count", F.last("total", True).over(known))
+    return both.filter(F.col("turn") != 1).select(
+        "source_system", "alert_date", F.col("batch.batch_id").alias("batch_id"), "late_alerts", "after", "day", "alert_count"
+    )
 
 
 def late_arrival_impact(counts: DataFrame) -> DataFrame:
     """Per date, source and batch with late alerts: the score before and after that batch.
 
-    ``counts`` comes from ``batch_counts``. A source's part of it has a row per
-    date and batch, not per alert, so one task can hold it.
+    ``counts`` comes from ``batch_counts`` and has a row per source, date and batch.
     """
-    frames = counts.groupBy("source_system").applyInArrow(_frames, FRAME_SCHEMA)
+    frames = _frames(materialize(counts))
     scored = anomaly.flag_anomalies(
         frames, ["source_system", "alert_date", "batch_id", "after"], order="day"
     ).filter(F.col("day") == F.col("alert_date"))

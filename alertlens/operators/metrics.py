@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alertlens.functions.stats import flag_rate, mean1, pct
+from alertlens.functions.stats import flag_rate, mean1, mean_of_millionths, millionths, pct
 from alertlens.policy import HIGH_SEVERITY_TIERS, SEVERITY_TIERS
 
 
@@ -313,24 +313,38 @@ def _grouping_id(keys: list[str]) -> int:
 
 
 def scorecard_rollup(enr: DataFrame, tables=CURATED_TABLES) -> DataFrame:
-    """Every figure of the named tables in one grouping-sets aggregate.
+    """Every figure of the named tables in one pass over the enriched alerts.
 
-    One pass over the enriched alerts computes all grouping sets (the scan
-    and the map-side combine happen once); ``grouping_id`` tells the sets
-    apart, including null keys. Tables cut from the same rollup inside one
-    plan share its shuffle.
+    Alerts are first counted and summed per combination of all keys that the
+    tables use. Grouping sets then roll these sums up, so it is they and not
+    the alerts that are copied once per set. ``grouping_id`` tells the sets
+    apart, including null keys.
     """
     sets = []
     for name in tables:
         keys = ROLLUP_SETS[name]
         if keys not in sets:
             sets.append(keys)
-    return enr.groupingSets(sets, *_ROLLUP_KEYS).agg(
+    used = [key for key in _ROLLUP_KEYS if any(key in keys for keys in sets)]
+    minutes = F.col("time_to_triage_minutes")
+    finest = enr.groupBy(*used).agg(
         rows().alias("n"),
-        flag_rate("false_positive").alias("fp_rate"),
-        mean1("time_to_triage_minutes").alias("mean_minutes"),
-        flag_rate("sla_breached_calc").alias("breach_rate"),
-        high_severity_share().alias("high_share"),
+        F.count_if("false_positive").alias("fp"),
+        F.count("false_positive").alias("fp_known"),
+        millionths(minutes).alias("minutes"),
+        F.count(minutes).alias("minutes_known"),
+        F.count_if("sla_breached_calc").alias("breached"),
+        F.count("sla_breached_calc").alias("breached_known"),
+        F.count_if(F.col("severity").isin(*HIGH_SEVERITY_TIERS)).alias("high"),
+    )
+    # The other keys are constant; the numbering of the sets needs them all.
+    finest = finest.withColumns({key: F.lit(None).cast("string") for key in _ROLLUP_KEYS if key not in used})
+    return finest.groupingSets(sets, *_ROLLUP_KEYS).agg(
+        F.sum("n").alias("n"),
+        pct(F.sum("fp"), F.sum("fp_known")).alias("fp_rate"),
+        mean_of_millionths(F.sum("minutes"), F.sum("minutes_known")).alias("mean_minutes"),
+        pct(F.sum("breached"), F.sum("breached_known")).alias("breach_rate"),
+        pct(F.sum("high"), F.sum("n")).alias("high_share"),
         F.grouping_id().alias("grouping_id"),
     )
 

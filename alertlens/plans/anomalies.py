@@ -259,7 +259,7 @@ def findings_summary(spark: SparkSession, root: str) -> DataFrame:
     computed once and checkpointed, so the feed is scanned once.
     """
     parts = ["kpi_summary", "daily_volume_by_source", "false_positives_by_source", "shift_performance"]
-    rollup = materialize(metrics.scorecard_rollup(enriched(spark, root), parts))
+    rollup = materialize(metrics.scorecard_rollup(enriched_events(spark, root), parts))
     t = metrics.split_rollup(rollup, parts)
     detected = anomaly.detected_anomalies(anomaly.source_volume_anomalies(t["daily_volume_by_source"]))
     return scorecard.findings_summary(

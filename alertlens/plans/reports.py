@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alertlens.operators import anomaly, deliveries, incidents, late_arrivals, metrics, quality, reports, scorecard
 from alertlens.plans.anomalies import scored_sql
-from alertlens.plans.common import checked_feed, enriched, valid_feed
+from alertlens.plans.common import checked_feed, enriched_events, valid_feed
 from alertlens.plans.ingest import LATEST_ALERT_STATE_SQL, VALID_ALERTS_SQL
 from alertlens.plans.sqlparts import WS
 from alertlens.session import materialize
@@ -64,7 +64,7 @@ def findings_report(spark: SparkSession, root: str) -> DataFrame:
     is scanned once.
     """
     parts = ["kpi_summary", "daily_volume_by_source", "daily_trend", "false_positives_by_source", "shift_performance"]
-    t = metrics.split_rollup(materialize(metrics.scorecard_rollup(enriched(spark, root), parts)), parts)
+    t = metrics.split_rollup(materialize(metrics.scorecard_rollup(enriched_events(spark, root), parts)), parts)
     detected = anomaly.detected_anomalies(anomaly.source_volume_anomalies(t["daily_volume_by_source"]))
     findings = scorecard.findings_summary(
         t["kpi_summary"], detected, t["false_positives_by_source"], t["shift_performance"]
