@@ -28,5 +28,5 @@ def sort_by_metric(
 
 
 def union_frames(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name, keeping duplicates (UNION ALL)."""
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    """Stack frames by column name, keeping duplicates; a column that a frame lacks is null in its rows."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlens.operators import anomaly, causes, deliveries, enrich, metrics, quality, waiting
+from alertlens.operators import anomaly, causes, deliveries, enrich, metrics, quality, sequences, waiting
 from alertlens.plans.anomalies import SOURCE_VOLUME_ANOMALIES_SQL
 from alertlens.plans.common import enriched, enriched_events, valid_feed
 from alertlens.plans.ingest import LATEST_ALERT_STATE_SQL, TYPED_ALERTS_SQL, VALID_ALERTS_SQL
@@ -143,3 +143,8 @@ def spike_causes(spark: SparkSession, root: str) -> DataFrame:
     """The rules, assets, units and regions behind each flagged spike of a source."""
     daily = metrics.daily_volume_by_source(enriched_events(spark, root))
     return causes.spike_causes(anomaly.source_volume_anomalies(daily), enriched(spark, root))
+
+
+def frequent_rule_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The orders in which detection rules fire one after another on many assets."""
+    return sequences.frequent_rule_sequences(valid_feed(spark, root))

@@ -36,7 +36,9 @@ EMPTY_MARK = "\u0000"
 CSV_FILE_ROWS = 500_000
 
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_MARK}
+# Written fractions have six digits; other tools' exports may have none.
+READ_TIMESTAMPS = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_MARK, "timestampNTZFormat": READ_TIMESTAMPS}
 
 
 def _restore_empty_texts(df: DataFrame) -> DataFrame:
