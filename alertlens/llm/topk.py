@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 #: Rows whose scores are held at once, and queries that are scored against them together.
 BLOCK_ROWS = 2048
 QUERY_ROWS = 1024
+#: Queries that all tasks get at once.
+QUERIES_SENT = 1 << 15
 
 
 def quantised(vector: Column, scale: int = 256) -> Column:
@@ -73,6 +75,18 @@ def select_best(
     return query_ids[asked], row_ids[found], scores[asked, found]
 
 
+def merged(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best of several selections for each query; an id that is in more than one counts once."""
+    query, ids, scores = (np.concatenate(column) for column in zip(*found))
+    order = np.lexsort((-scores, ids, query))
+    query, ids, scores = query[order], ids[order], scores[order]
+    first = np.r_[True, (query[1:] != query[:-1]) | (ids[1:] != ids[:-1])][: len(query)]
+    query, ids, scores = query[first], ids[first], scores[first]
+    order = np.lexsort((ids, -scores, query))
+    order = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+    return query[order], ids[order], scores[order]
+
+
 def nearest(queries: DataFrame, rows: DataFrame, k: int = 5) -> DataFrame:
     """Return ``query_id, rank, id, score``: the k rows with the highest inner product.
 
@@ -85,49 +99,42 @@ def nearest(queries: DataFrame, rows: DataFrame, k: int = 5) -> DataFrame:
     Vectors of unequal length are compared over the shorter length. Empty
     inputs give an empty result.
 
-    Queries and rows are grouped into blocks of fixed size, and each block of
-    queries meets each block of rows in one step, so a task holds two blocks at
-    a time whatever the input size.
+    The rows are dealt to tasks once and stay there. Queries are sent to all
+    tasks, ``QUERIES_SENT`` at a time, and each task returns its best k rows
+    for each of them.
     """
     queries = queries.where("id IS NOT NULL AND vector IS NOT NULL").select("id", "vector")
     rows = rows.where("id IS NOT NULL AND vector IS NOT NULL").select("id", "vector")
-    query_blocks = max(1, -(-queries.count() // QUERY_ROWS))
-
-    def blocks(size: int):
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, len(batch), size):
-                    part = batch.slice(start, size)
-                    whole = pa.array([0, len(part)], pa.int32())
-                    lists = [pa.ListArray.from_arrays(whole, column) for column in part.columns]
-                    yield pa.RecordBatch.from_arrays(lists, ["ids", "vectors"])
-
-        return cut
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(len(batch)):
-                asked, own, ids, vectors = (batch.column(i)[at].values for i in range(4))
-                ids, vectors = ids.to_numpy(), _matrix(vectors)
-                order = np.argsort(ids, kind="stable")
-                asked, own = asked.to_numpy(), _matrix(own)
-                found = select_best(block_scores(own, vectors[order]), asked, ids[order], k)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "id", "score"])
-
-    # Rows meet all query blocks; slices spread them over tasks when there are few blocks.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = max(1, -(-tasks // query_blocks))
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("block")
-    every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice")
-    block = F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int").alias("block")
-    asked = queries.groupBy(block).agg(F.collect_list(F.struct("id", "vector")).alias("q"))
-    asked = asked.select("block", every_slice, F.col("q.id").alias("asked"), F.col("q.vector").alias("own"))
-    packed = rows.mapInArrow(blocks(BLOCK_ROWS), "ids array<long>, vectors array<array<long>>")
-    own_slice = F.pmod(F.xxhash64("ids"), F.lit(slices)).cast("int").alias("slice")
-    pairs = packed.select("ids", "vectors", own_slice, every_block).join(asked, ["block", "slice"])
-    pairs = pairs.select("asked", "own", "ids", "vectors")
-    found = pairs.mapInArrow(scored, "query_id long, id long, score long")
+    spark = rows.sparkSession
+    passes = -(-queries.count() // QUERIES_SENT)
+    dealt = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id")
+    found = spark.createDataFrame([], "query_id long, id long, score long")
+    for number in range(passes):
+        part = queries.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == number).toArrow().combine_chunks()
+        if len(part):
+            found = found.union(_scored(dealt, part["id"].to_numpy(), _matrix(part["vector"].combine_chunks()), k))
     found = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return found.select("query_id", "rank", "id", "score")
+
+
+def _scored(rows: DataFrame, asked: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
+    """Every task's best k rows for each query."""
+    sent = rows.sparkSession.sparkContext.broadcast((asked, queries))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked, queries = sent.value
+        best = []
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK_ROWS):
+                block = batch.slice(start, BLOCK_ROWS).sort_by("id")
+                ids, vectors = block.column(0).to_numpy(), _matrix(block.column(1))
+                for low in range(0, len(asked), QUERY_ROWS):
+                    some = slice(low, low + QUERY_ROWS)
+                    best.append(select_best(block_scores(queries[some], vectors), asked[some], ids, k))
+                best = [merged(best, k)]
+        for columns in best:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["query_id", "id", "score"])
+
+    return rows.mapInArrow(score, "query_id long, id long, score long")

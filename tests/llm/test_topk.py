@@ -29,6 +29,7 @@ def brute(rows, k, asks):
 def test_equals_brute_force(spark, monkeypatch, blocks):
     monkeypatch.setattr(topk, "BLOCK_ROWS", blocks[0])
     monkeypatch.setattr(topk, "QUERY_ROWS", blocks[1])
+    monkeypatch.setattr(topk, "QUERIES_SENT", 4 * blocks[1])
     rng = random.Random(2)
     rows = [(i, [rng.choice((0.0, -0.5, 0.25, rng.uniform(-1, 1))) for _ in range(6)]) for i in range(150)]
     rows += [(200 + i, [0.5] * 6) for i in range(40)]  # ties
