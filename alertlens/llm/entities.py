@@ -10,31 +10,44 @@ from typing import NamedTuple
 
 from alertlens.llm.given_names import GENDERS
 
-#: Given names and surnames by script, from which surrogates are drawn.
-NAMES = {
-    "latin": {
-        "female": "Alice Anna Camille Carmen Charlotte Claire Clara Emily Emma Hannah Helen Ingrid Isabel Julia Karen "
-        "Laura Linda Louise Lucia Margaret Maria Marie Martha Nicole Olivia Patricia Rachel Rosa Sarah Sophie Susan Ursula",
-        "male": "Albert Andrew Antonio Carlos Charles Daniel David Edward Felipe Francois George Hans Henry Jacques James "
-        "Javier John Joseph Juan Karl Kevin Lucas Michael Miguel Patrick Pedro Peter Pierre Richard Robert Thomas William",
-        "surname": "Abbott Becker Bennett Blanchard Castillo Chapman Delgado Dupont Fischer Fletcher Fournier Garrison "
-        "Hartmann Herrera Hoffman Keller Lambert Lawson Marchand Mendoza Navarro Palmer Reynolds Richter Romero Sawyer "
-        "Schuster Thornton Vasquez Wagner Whitaker Zimmerman",
-    },
-    "cyrillic": {
-        "female": "Анна Вера Дарья Елена Ирина Ксения Мария Наталья Ольга Светлана Татьяна Юлия",
-        "male": "Алексей Андрей Борис Виктор Дмитрий Иван Михаил Николай Олег Павел Сергей Юрий",
-        "surname": "Беляев Воронов Григорьев Захаров Киселев Лебедев Макаров Новиков Орлов Соколов Тарасов Федоров",
-    },
-    "greek": {
-        "female": "Άννα Δήμητρα Ελένη Ιωάννα Κατερίνα Μαρία Σοφία Χριστίνα",
-        "male": "Αλέξανδρος Ανδρέας Γιώργος Δημήτρης Κώστας Νίκος Παύλος Στέφανος",
-        "surname": "Αγγέλου Βασιλείου Γεωργίου Δημητρίου Ιωάννου Κωνσταντίνου Νικολάου Παύλου",
-    },
-}
-LISTS = {script: {kind: words.split() for kind, words in lists.items()} for script, lists in NAMES.items()}
+#: Syllables by script from which surnames are made up: how they start, go on and end.
+SYLLABLES = {
+    "latin": (
+        "Al Ash Bar Beck Bel Black Bran Bur Cal Car Chap Cor Dal Del Dor Ed Fair Fal Far Fen Gar Gil Grim Hal Har Hart Haw Hol "
+        "Kel Kir Lam Lan Lin Lock Mar Mel Mer Mor Nor Pal Per Pres Rad Ral Red Ros Sal San Sel Shel Stan Sun Tal Thorn Til Tor "
+        "Val Var Wal War Wes Whit Win",
+        "a al an ar e el en er i il in ing o ol on or",
+        "bach berg bert bourne bridge burn bury by cott croft dale den don field ford gate ham hart hurst land leigh ley low "
+        "man mann mond more mount ner ridge rick sen shaw sley smith son stead stein stone ston ter thorpe ton vale well wick "
+        "win wood worth",
+    ),
+    "cyrillic": (
+        "Бар Бел Бор Вет Вор Гал Глад Гор Дан Дер Жар Зим Кал Кар Ков Кол Кор Лаз Лис Лоб Мал Мар Мед Мил Мор Наз Ник Пав Пет "
+        "Пол Руд Сав Сам Сел Сид Сок Тар Тих Фад Хар Чер Шел",
+        "а ал ан ар е ел ен ер и ил ин о ол он ор у",
+        "баев бинов воров даков динов дьев ков лев ликов мин мов ников нин нов пов пин ранов ров рин савин син сков сов тин тов хин хов шин",
+    ),
+    "greek": (
+        "Αγγ Αθαν Αλεξ Ανδρ Αργ Βασ Γαλ Γερ Δαμ Δημ Διαμ Ελευθ Ζαχ Ηλ Θεοδ Καλ Καρ Κων Λαμπρ Μαν Μαρ Μιχ Νικ Ξεν Οικ Παπ Πετρ "
+        "Σαρ Σπ Σταμ Στεφ Τριαντ Φιλ Χατζ Χρ",
+        "α αλ αν αρ ε ελ εν ερ ι ιλ ιν ο ολ ον ορ",
+        "γιάννης δάκης δόπουλος κάκης κίδης κόπουλος λάκης λίδης λόπουλος μάκης μανίδης μόπουλος νάκης νίδης νόπουλος ράκης ρίδης ρόπουλος τάκης τίδης τόπουλος",
+    ),
+}
+PARTS = {script: [part.split() for part in parts] for script, parts in SYLLABLES.items()}
 #: Given names by which people are found, and the gender that they tell.
-GENDER = GENDERS | {name: kind for lists in LISTS.values() for kind in ("female", "male") for name in lists[kind]}
+GENDER = GENDERS
+
+
+def script_of(word: str) -> str:
+    code = ord(word[0])
+    return "cyrillic" if 0x400 <= code < 0x530 else "greek" if 0x370 <= code < 0x400 else "latin"
+
+
+#: The same names by script and gender, from which surrogates are drawn.
+GIVEN: dict[tuple[str, str], list[str]] = {}
+for _name, _gender in sorted(GENDER.items()):
+    GIVEN.setdefault((script_of(_name), _gender), []).append(_name)
 #: Forms of address and the gender that they tell.
 TITLES = {
     "female": "Mrs Ms Miss Madam Frau Mme Madame Mlle Señora Señorita Sra Госпожа Κυρία",
@@ -58,6 +71,8 @@ VALUES = re.compile(
     """,
     re.X,
 )
+#: What stands before a card's number, even a mistyped one.
+CARD_NAME = re.compile(r"(?<![^\W_])(?:card|visa|mastercard|amex|carte|karte|kreditkarte|tarjeta|карта|карты|κάρτα)\b", re.I)
 KINDS = ("email", "ip", "ssn", "card", "phone", "key")
 #: What stands before the sign between a secret's name and its value.
 SECRET_NAME = re.compile(r"""(?<!\w)(?:password|passwd|pwd|secret|token|api[_-]?key)["']?[ ]?\Z""", re.I)
@@ -89,11 +104,6 @@ class Entity(NamedTuple):
     value: str
 
 
-def script_of(word: str) -> str:
-    code = ord(word[0])
-    return "cyrillic" if 0x400 <= code < 0x530 else "greek" if 0x370 <= code < 0x400 else "latin"
-
-
 def _value(kind: str, text: str) -> str:
     """A mention without what may differ between mentions of one entity."""
     if kind in ("phone", "card", "ssn"):
@@ -144,6 +154,8 @@ def find_entities(text: str) -> list[Entity]:
     found = []
     for match in _value_matches(text):
         kind = next(kind for kind in KINDS if match[kind])
+        if kind == "card" and luhn_total(_value(kind, match[kind])) % 10 and not CARD_NAME.search(text[max(0, match.start() - 24) : match.start()]):
+            continue  # any other number of as many digits
         found.append(Entity(*match.span(kind), kind, _value(kind, match[kind])))
     found += _secrets(text)
     surnames, givens = {}, {}
@@ -208,15 +220,18 @@ def luhn_total(digits: str) -> int:
 def draw_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The replacement of an entity's value at the given attempt.
 
-    Later attempts give other values. Should a form be so small that 32
-    attempts all fail, or 4 for a name, the replacement grows, so that a free
-    one always exists.
+    Later attempts give other values. Should a form be so small that many
+    attempts fail, the replacement grows, so that a free one always exists:
+    a surname by a syllable, a given name by a second one.
     """
     draws, more = Draws(key, kind, value, attempt), attempt // 32
-    if kind.startswith(("given", "surname")):
-        lists = LISTS[script_of(value)]
-        names = lists.get(kind.removeprefix("given ")) or lists["female"] + lists["male"]
-        return "-".join(draws.pick(names) for _ in range(1 + attempt // 4))
+    if kind == "surname":
+        first, middle, last = PARTS[script_of(value)]
+        return "".join([draws.pick(first), *(draws.pick(middle) for _ in range(1 + attempt // 8)), draws.pick(last)])
+    if kind.startswith("given"):
+        script, gender = script_of(value), kind.removeprefix("given").strip()
+        names = GIVEN[script, gender] if gender else GIVEN[script, "female"] + GIVEN[script, "male"]
+        return "-".join(draws.pick(names) for _ in range(1 + attempt // 8))
     if kind == "email":
         local, _, domain = value.partition("@")
         host, _, top = domain.rpartition(".")
