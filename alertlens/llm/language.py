@@ -9,6 +9,7 @@ text may switch languages. All weights are learned from labelled texts.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,6 +26,12 @@ UNKNOWN = "und"
 BUCKETS = 1 << 17
 #: Longest prefix and suffix, in bytes.
 AFFIX = 4
+#: Words of a text that are labelled in one run, and those on either side that are read along.
+STRETCH = 512
+OVERLAP = 64
+#: Characters of a very long text that are read at once.
+PIECE = 1 << 18
+SPACE = re.compile(r"\s")
 LETTERS = np.isin(np.arange(256), [c for c in range(128) if chr(c).isalpha()]) | (np.arange(256) > 127)
 
 
@@ -165,27 +172,74 @@ def train(
     label_col: str = "lang",
     per_language: int = 400,
     most_bytes: int = 1 << 14,
+    most_texts: int = 4000,
 ) -> Model:
     """Fit a model on a bounded sample of labelled rows.
 
     At most ``per_language`` texts of each language take part, each with at
-    most ``most_bytes``. Rows without a label, an id or letters take no part.
+    most ``most_bytes``, and fewer if all languages together would exceed
+    ``most_texts``. Rows without a label, an id or letters take no part.
     """
+    languages = docs.where(F.col(label_col).isNotNull()).select(label_col).distinct().count()
+    per_language = min(per_language, max(1, most_texts // max(languages, 1)))
     sample = labelled_sample(docs, id_col, text_col, label_col, per_language, most_bytes).toArrow()
     rows = sorted(zip(sample["label"].to_pylist(), sample["text"].to_pylist()))
     return fit([text for _, text in rows], [label for label, _ in rows]) if rows else Model([], np.empty(0), np.empty(0))
 
 
-def text_languages(texts: pa.Array, model: Model) -> tuple[pa.Array, pa.Array]:
-    """The language that most words of each text are in, and their expected share."""
+def word_languages(scores: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Each word's language probabilities, with long texts read in stretches side by side.
+
+    A stretch starts ``OVERLAP`` words early and ends as many late. What stands
+    further away hardly changes a word's probabilities.
+    """
+    many = -(-np.diff(first) // STRETCH)
+    text = np.repeat(np.arange(len(many)), many)
+    low = first[text] + STRETCH * (np.arange(len(text)) - np.repeat(np.cumsum(many) - many, many))
+    high = np.minimum(low + STRETCH, first[text + 1])
+    early, late = np.maximum(low - OVERLAP, first[text]), np.minimum(high + OVERLAP, first[text + 1])
+    begin = np.concatenate([[0], np.cumsum(late - early)])
+    word = np.arange(begin[-1]) + np.repeat(early - begin[:-1], late - early)
+    own = (word >= np.repeat(low, late - early)) & (word < np.repeat(high, late - early))
+    return probabilities(scores[word], begin, transitions)[0][own]
+
+
+def language_words(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """How many words each text has, and how many are expected to be in each language."""
     words = find_words(pc.utf8_lower(texts), LETTERS)
+    counts = np.diff(words.first)
+    if not len(words.start):
+        return counts, np.zeros((len(texts), len(model.languages)))
+    features, starts = word_features(words)
+    scores = np.add.reduceat(model.weights[features], starts, axis=0).astype(float)
+    found = word_languages(scores, words.first, model.transitions)
+    sums = np.concatenate([np.zeros((1, len(model.languages))), np.cumsum(found, axis=0)])
+    return counts, np.diff(sums[words.first], axis=0)
+
+
+def pieces(text: str) -> Iterator[str]:
+    """``text`` cut at white space into pieces of about ``PIECE`` characters."""
+    at = 0
+    while at < len(text):
+        space = SPACE.search(text, at + PIECE, at + 2 * PIECE)
+        end = space.start() if space else at + 2 * PIECE
+        yield text[at:end]
+        at = end
+
+
+def text_languages(texts: pa.Array, model: Model) -> tuple[pa.Array, pa.Array]:
+    """The language that most words of each text are in, and their expected share.
+
+    A text too long to be read with others is read piece by piece.
+    """
     names, shares = [UNKNOWN] * len(texts), np.zeros(len(texts))
-    if len(words.start) and model.languages:
-        features, starts = word_features(words)
-        scores = np.add.reduceat(model.weights[features], starts, axis=0).astype(float)
-        found, _ = probabilities(scores, words.first, model.transitions)
-        sums = np.concatenate([np.zeros((1, len(model.languages))), np.cumsum(found, axis=0)])
-        share = np.diff(sums[words.first], axis=0) / np.maximum(np.diff(words.first), 1)[:, None]
+    if model.languages:
+        if len(texts) == 1 and texts[0].is_valid and texts.nbytes > 4 * PIECE:
+            found = [language_words(pa.array([piece]), model) for piece in pieces(texts[0].as_py())]
+            counts, expected = (sum(part) for part in zip(*found))
+        else:
+            counts, expected = language_words(texts, model)
+        share = expected / np.maximum(counts, 1)[:, None]
         lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
         for row in np.flatnonzero(lettered):
             names[row] = model.languages[share[row].argmax()]

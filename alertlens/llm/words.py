@@ -20,7 +20,7 @@ _powers = {}
 
 def _power_table(base: int, size: int) -> np.ndarray:
     """base^0, base^1, ... modulo 2^64, kept for the next call."""
-    if len(_powers.get(base, ())) < size:
+    if base not in _powers or len(_powers[base]) < size:
         table = np.full(max(size, BYTES_AT_ONCE + 1), base, dtype=np.uint64)
         table[0] = 1
         _powers[base] = np.cumprod(table)

@@ -6,9 +6,10 @@ import itertools
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from alertlens.llm import language, queries
+from alertlens.llm import language, queries, words
 
 
 def test_forward_backward_equals_enumeration():
@@ -59,3 +60,34 @@ def test_languages_of_long_texts_are_learned(spark):
     assert sorted(r.label for r in sample) == ["xx"] * 5 + ["yy"] * 5
     assert all(0 < len(r.text.encode()) <= 1 << 14 for r in sample)
     assert language.train(docs).languages == ["xx", "yy"]
+
+
+def test_stretches_agree_with_the_whole_text(monkeypatch):
+    rng = np.random.default_rng(6)
+    sizes = [0, 3, 700, 40, 41, 0, 1999]
+    first = np.cumsum([0, *sizes])
+    scores, change = 2 * rng.normal(size=(first[-1], 4)), np.eye(4)
+    monkeypatch.setattr(language, "STRETCH", 40)
+    whole, _ = language.probabilities(scores, first, change)
+    assert np.abs(language.word_languages(scores, first, change) - whole).max() < 1e-9
+
+
+def test_pieces_of_a_long_text(monkeypatch):
+    texts = ["maung tiung loung " * 900, "neción loción moción " * 900]
+    model = language.fit(texts * 3, ["xx", "yy"] * 3)
+    mixed = pa.array([texts[0] * 2 + "9" * 5000 + texts[1]])
+    whole = language.text_languages(mixed, model)
+    monkeypatch.setattr(language, "PIECE", 1000)
+    assert "".join(language.pieces(mixed[0].as_py())) == mixed[0].as_py()
+    names, shares = language.text_languages(mixed, model)
+    assert names == whole[0] == pa.array(["xx"]) and abs(shares[0].as_py() - whole[1][0].as_py()) < 1e-3
+
+
+def test_sample_of_many_languages_is_bounded(spark):
+    docs = spark.createDataFrame([(i, f"text {'abcdefghij'[i % 10] * 3}", f"l{i % 10}") for i in range(200)], "doc_id long, text string, lang string")
+    assert len(language.train(docs, most_texts=10).languages) == 10
+
+
+def test_texts_without_bytes_come_first(monkeypatch):
+    monkeypatch.setattr(words, "_powers", {})  # as in a new task
+    assert len(words.find_words(pa.array(["", None])).start) == 0
