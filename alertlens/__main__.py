@@ -12,6 +12,8 @@ Commands:
   resumable in FOLDER; with --every it keeps running (also for state, hourly).
 - ``state SOURCE FOLDER``: streaming current-state merge, resumable in FOLDER.
 - ``hourly SOURCE FOLDER``: streaming hourly counts with a one-day lateness.
+- ``catalog EXPORTS [--database NAME]``: build the curated tables from raw CSV
+  exports, put them into a catalog database and print its data dictionary.
 - ``query NAME ROOT [--rows N]``: run one named query over ROOT and show rows.
 """
 
@@ -27,11 +29,11 @@ def _query_functions() -> dict:
     """Named queries: public functions of the plan modules taking (spark, root)."""
     import inspect
 
-    from alertlens.plans import anomalies, ingest, jobs, reports, scorecard
+    from alertlens.plans import anomalies, ingest, insights, jobs, reports, scorecard
     from alertlens.streaming import refresh, state, untriaged, windows
 
     found = {}
-    for module in (ingest, scorecard, anomalies, reports, jobs, refresh, state, untriaged, windows):
+    for module in (ingest, scorecard, anomalies, insights, reports, jobs, refresh, state, untriaged, windows):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
@@ -68,6 +70,9 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("source")
     p.add_argument("folder")
     p.add_argument("--every", help="keep running with this trigger interval")
+    p = sub.add_parser("catalog")
+    p.add_argument("exports")
+    p.add_argument("--database", default="curated")
     p = sub.add_parser("query")
     p.add_argument("name")
     p.add_argument("root")
@@ -108,6 +113,11 @@ def main(argv: list[str] | None = None) -> int:
         from alertlens.streaming.windows import run_hourly_volume
 
         run_hourly_volume(spark, args.source, args.folder, every=args.every)
+    elif args.command == "catalog":
+        from alertlens.plans.catalog import data_dictionary, publish_catalog
+
+        for row in data_dictionary(spark, publish_catalog(spark, args.exports, args.database), args.database).collect():
+            print(*row, sep="\t")
     else:
         queries = _query_functions()
         if args.name not in queries:

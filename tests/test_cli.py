@@ -84,3 +84,15 @@ def test_one_row_reports_on_empty_input(spark, tmp_path):
     assert len(audit) == 1 and audit[0].rows_ingested == 0
     assert scorecard.kpi_summary(spark, str(root)).count() == 1
     assert scorecard.trailing_period_kpis(spark, str(root)).count() == 1
+
+
+def test_catalog_command(spark, sf0001, tmp_path, capsys):
+    from alertlens.sources import curated, tables
+
+    for name in ("alert_feed", "asset_inventory", "analyst_roster"):
+        curated.write_table(tables.read_table(spark, sf0001, name), str(tmp_path / f"{name}.csv"), "csv")
+    try:
+        assert main(["catalog", str(tmp_path), "--database", "from_command"]) == 0
+        assert "kpi_summary\ttotal_alerts\tbigint\tFalse\t1\t1" in capsys.readouterr().out
+    finally:
+        spark.sql("DROP DATABASE IF EXISTS from_command CASCADE")
