@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlens.operators import anomaly, causes, deliveries, enrich, metrics, quality, sequences, waiting
+from alertlens.operators import anomaly, causes, deliveries, enrich, metrics, quality, rebalance, sequences, waiting
 from alertlens.plans.anomalies import SOURCE_VOLUME_ANOMALIES_SQL
 from alertlens.plans.common import enriched, enriched_events, valid_feed
 from alertlens.plans.ingest import LATEST_ALERT_STATE_SQL, TYPED_ALERTS_SQL, VALID_ALERTS_SQL
@@ -148,3 +148,9 @@ def spike_causes(spark: SparkSession, root: str) -> DataFrame:
 def frequent_rule_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The orders in which detection rules fire one after another on many assets."""
     return sequences.frequent_rule_sequences(valid_feed(spark, root))
+
+
+def backlog_rebalance(spark: SparkSession, root: str) -> DataFrame:
+    """The open backlog shared evenly among the rostered analysts, with as few moves as possible."""
+    latest = deliveries.latest_alert_state(tables.read_alert_feed(spark, root))
+    return rebalance.rebalance_backlog(latest, tables.read_analyst_roster(spark, root))
