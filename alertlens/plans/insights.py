@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlens.operators import anomaly, causes, deliveries, enrich, metrics, quality, rebalance, sequences, waiting
+from alertlens.operators import anomaly, causes, deliveries, enrich, metrics, quality, rebalance, scoring, sequences, waiting
 from alertlens.plans.anomalies import SOURCE_VOLUME_ANOMALIES_SQL
 from alertlens.plans.common import enriched, enriched_events, valid_feed
 from alertlens.plans.ingest import LATEST_ALERT_STATE_SQL, TYPED_ALERTS_SQL, VALID_ALERTS_SQL
@@ -150,6 +150,11 @@ def frequent_rule_sequences(spark: SparkSession, root: str) -> DataFrame:
     return sequences.frequent_rule_sequences(valid_feed(spark, root))
 
 
+def false_positive_scores(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2025, 11, 1)) -> DataFrame:
+    """How likely every alert that arrived from ``cutoff`` on is a false positive, learned from earlier ones."""
+    return scoring.false_positive_scores(tables.read_alert_feed(spark, root), cutoff)
+
+
 def backlog_rebalance(spark: SparkSession, root: str) -> DataFrame:
     """The open backlog shared evenly among the rostered analysts, with as few moves as possible."""
     latest = deliveries.latest_alert_state(tables.read_alert_feed(spark, root))
