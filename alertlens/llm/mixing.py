@@ -1,11 +1,15 @@
 """Score texts with a compression model: bits predicted from several hashed contexts.
 
-Every byte is coded as a few binary decisions. For each decision, several
-contexts (the last bytes, the word so far) look up how often either outcome
-followed them in the training texts. A logistic mixer combines the predictions
-with weights that depend on which contexts are known. It starts each text anew
-and adjusts its weights as it reads, and a last stage corrects probabilities
-that prove too high or too low. The bits a text would take are the score.
+Every byte is coded as a few binary decisions. For each decision, the last one
+to six bytes are contexts that look up how often either outcome followed them
+in the training texts. A logistic mixer combines these predictions with weights
+that depend on how well the contexts are known. It learns the weights online,
+reading the training texts' decisions step by step, each without its own count.
+
+The longest context with the byte after it determines all predictions. So
+every distinct string of seven bytes is costed once, in the task that holds all
+strings with the same last bytes, and the texts add up the costs of theirs.
+The bits a text would take are its score.
 """
 
 from __future__ import annotations
@@ -16,31 +20,35 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertlens.llm.storage import stored
-from alertlens.llm.words import SPACED_WORDS, Words, find_words, groups
+from alertlens.llm.words import SPACED_WORDS, find_words, groups
 
-#: Bytes before the current one that each context sees; 0 stands for the word so far.
-ORDERS = (2, 4, 6, 0)
-#: Prediction levels per unit of log odds.
-LEVELS = 16
+#: Bytes before the current one that each context sees; counts of the first are small enough for every task.
+ORDERS = (1, 3, 4, 6)
 #: Words whose counts every task gets; the counts of all others are joined.
 COMMON_WORDS = 1 << 17
-#: Bytes of text whose decisions are held at once, and word hashes that are counted at once.
-DECODED_AT_ONCE = 1 << 18
-#: The bits of a context's key that hold the byte after it.
+#: Bytes of text that are read together, and that each task's share of all distinct strings stands for.
+PART_BYTES = 1 << 23
+#: The bits of a string that hold the current byte.
 BYTE = np.uint64(255)
+#: Word hashes that are counted at once, and places of a text whose strings are told apart at once.
 COUNTED_AT_ONCE = 1 << 22
 
-#: The mixer's weights at the start of a text add up to this, in these proportions over the known contexts.
-START_WEIGHT = 1.2
-TRUST = (1.0, 2.0, 3.0, 4.0)
-RATE = 1.2
-CORRECTION_RATE = 1.0
-CORRECTIONS = 24
+#: Added to the counts of both outcomes.
+UNSEEN = 0.1
+#: The mixer's weights before it has read anything, by context.
+START_WEIGHTS = (0.1, 0.2, 0.3, 0.5)
+#: Steps in which the mixer reads the training decisions; its weights change after each.
+STEPS = 24
+#: Keeps the weights of gates with few decisions near their start.
+CAUTION = 20
+#: No decision is taken for surer than these log odds.
+SUREST = 12
+#: Costs are whole parts of a bit, so that they add up alike in any order.
+PARTS_OF_BIT = 1024
 
 
 def normalised(texts: pa.Array) -> pa.Array:
@@ -83,76 +91,152 @@ def text_starts(texts: pa.Array) -> np.ndarray:
     return np.cumsum([0, *pc.binary_length(texts).to_pylist()])
 
 
-def contexts(words: Words, begin: np.ndarray) -> Iterator[np.ndarray]:
-    """For each order, a hash of every byte's context; its lowest 8 bits are free."""
-    here = np.arange(len(words.data))
-    own = np.repeat(begin[:-1], np.diff(begin))
-    after = np.concatenate([[0], np.where(words.data == 32, here + 1, 0)[:-1]])
-    word = np.maximum(np.maximum.accumulate(after), own)
-    for rank, order in enumerate(ORDERS):
-        found = words.hashes(np.maximum(here - order, own) if order else word, here)
-        found = (found + np.uint64(rank + 1)) * np.uint64(0xD6E8FEB86659FD93)
-        yield (found ^ (found >> np.uint64(32))) & ~BYTE
+def text_bytes(texts: pa.Array) -> np.ndarray:
+    """The bytes of all texts, one after the other."""
+    texts = texts.cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
 
 
-class ContextCounts:
-    """What followed the contexts of some texts in training, as log odds of each decision.
+def context_mask(order: int) -> np.uint64:
+    """The bits of a string that hold the last ``order`` bytes before the current one."""
+    return np.uint64(((1 << 8 * order) - 1) << (64 - 8 * order))
 
-    ``keys`` are distinct contexts with the byte after them, ``times`` how often they occurred.
+
+def strings(data: np.ndarray, begin: np.ndarray, low: int, high: int) -> np.ndarray:
+    """Each byte from ``low`` to ``high`` with those before it in its text, as one number.
+
+    The byte itself is in the lowest 8 bits, the one before it in the highest;
+    places before the text are zero.
     """
+    found = data[low:high].astype(np.uint64)
+    for back in range(1, ORDERS[-1] + 1):
+        skip = max(0, back - low)
+        found[skip:] |= data[low + skip - back : max(high - back, 0)].astype(np.uint64) << np.uint64(64 - 8 * back)
+    for within in range(ORDERS[-1]):
+        at = begin[:-1] + within
+        at = at[(at < begin[1:]) & (low <= at) & (at < high)] - low
+        found[at] &= context_mask(within) | BYTE
+    return found
+
+
+class PartStrings:
+    """The distinct strings of some texts by ``bucket``, and which of them is at each ``place`` of the texts."""
+
+    def __init__(self, texts: pa.Array, buckets: int):
+        data, self.begin = text_bytes(texts), text_starts(texts)
+        slices = []
+        for low in range(0, len(data), COUNTED_AT_ONCE):
+            own = strings(data, self.begin, low, min(len(data), low + COUNTED_AT_ONCE))
+            slices.append(pc.dictionary_encode(pa.array(own)))
+        distinct = np.unique(np.concatenate([own.dictionary.to_numpy() for own in slices]))
+        mixed = (distinct & context_mask(ORDERS[1])) * np.uint64(0x9E3779B97F4A7C15)
+        bucket = ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.arange(len(order), dtype=np.int32)
+        self.keys, self.bucket = distinct[order], bucket[order]
+        self.place = np.concatenate([rank[np.searchsorted(distinct, own.dictionary.to_numpy())][own.indices.to_numpy()] for own in slices])
+
+
+def to_planes(values: np.ndarray) -> bytes:
+    """The highest bytes of all values, then the next ones and so on; sorted numbers compress well this way."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T[::-1].tobytes()
+
 
-    def __init__(self, keys: np.ndarray, times: np.ndarray, code: ByteCode):
-        place, node, bit = code.decisions((keys & BYTE).astype(np.uint8))
-        wanted = self._mixed((keys & ~BYTE).take(place), node)
-        self.shift = np.uint64(64 - max(4, int(2 * len(wanted)).bit_length()))
-        self.held = np.zeros(1 << (64 - int(self.shift)), dtype=np.uint64)
-        slot = (wanted >> self.shift).astype(np.int64)
-        waiting = np.arange(len(wanted))
-        while len(waiting):
-            at, own = slot[waiting], wanted[waiting]
-            free = self.held[at] == 0
-            self.held[at[free]] = own[free]
-            waiting = waiting[self.held[at] != own]
-            slot[waiting] = (slot[waiting] + 1) % len(self.held)
-        many = times.take(place)
-        zeros, ones = (np.bincount(slot, many * (bit == side), len(self.held)) for side in (0, 1))
-        level = np.rint(np.log((ones + 0.1) / (zeros + 0.1)) * LEVELS).clip(-127, 127).astype(np.int8)
-        level[level == 0] = 1  # zero stands for an unknown context
-        level[self.held == 0] = 0
-        self.level = level
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes[::-1].T).view(kind).ravel()
+
+
+class Mixer:
+    """Predicts decisions from the counts of both outcomes in every context."""
+
+    #: Per context, 8 sizes of its count, each for contexts with one outcome or both.
+    GATES = 16 * (len(ORDERS) + 1)
+
+    def __init__(self):
+        self.weights = np.tile(np.array(START_WEIGHTS, dtype=np.float32), (self.GATES, 1))
 
     @staticmethod
-    def _mixed(context: np.ndarray, node: np.ndarray) -> np.ndarray:
-        mixed = (context ^ ((node + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93))) * np.uint64(0x9E3779B97F4A7C15)
-        return np.maximum(mixed, np.uint64(1))
-
-    def levels(self, context: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """Log odds of the decisions at ``node`` after each context; 0 where it's unknown."""
-        wanted = self._mixed(context, node)
-        slot = (wanted >> self.shift).astype(np.int64)
-        held = self.held.take(slot)
-        waiting = np.flatnonzero((held != wanted) & (held != 0))
-        while len(waiting):
-            slot[waiting] = (slot[waiting] + 1) % len(self.held)
-            held = self.held.take(slot[waiting])
-            waiting = waiting[(held != wanted[waiting]) & (held != 0)]
-        return self.level.take(slot)
+    def inputs(ones: np.ndarray, zeros: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each context's log odds (0 if it's unknown), and the gate: how well the longest known one is known."""
+        total = ones + zeros
+        odds = np.log((ones + UNSEEN) / (zeros + UNSEEN), dtype=np.float32)
+        size = np.minimum(np.frexp(np.maximum(total, 1))[1] - 1, 7)
+        gates = 16 * np.arange(1, len(ORDERS) + 1) + 2 * size + ((ones == 0) | (zeros == 0))
+        return odds, np.where(total > 0, gates, 0).max(axis=1)
+
+    def odds(self, x: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        return np.einsum("nk,nk->n", self.weights.take(gate, axis=0), x).clip(-SUREST, SUREST)
+
+    def learn(self, x: np.ndarray, gate: np.ndarray, bit: np.ndarray, times: np.ndarray) -> None:
+        """Move each gate's weights towards what would have predicted these decisions better.
+
+        A Newton step with an upper bound of the loss's curvature, so it can't overshoot.
+        """
+        odds = self.odds(x, gate)
+        error = times * (bit - 1 / (1 + np.exp(-odds)))
+        far = np.maximum(np.abs(odds), 0.01)
+        bend = times * np.tanh(far / 2) / (2 * far)
+        pull = np.stack([np.bincount(gate, error * column, self.GATES) for column in x.T], axis=1)
+        curve = np.stack([np.bincount(gate, bend * a * b, self.GATES) for a in x.T for b in x.T], axis=1)
+        curve = curve.reshape(-1, len(ORDERS), len(ORDERS)) + CAUTION * np.eye(len(ORDERS))
+        self.weights += np.linalg.solve(curve, pull[:, :, None])[:, :, 0].astype(np.float32)
+
+
+def string_costs(keys: np.ndarray, times: np.ndarray, pairs: np.ndarray, code: ByteCode) -> np.ndarray:
+    """What the last byte of each string costs after the others, in parts of a bit.
+
+    ``keys`` are distinct and hold all strings with the same last bytes;
+    ``times`` says how often each occurs in training, and ``pairs`` how often
+    each byte follows each other one there.
+    """
+    place, node, bit = code.decisions((keys & BYTE).astype(np.uint8))
+    own = times.take(place)
+    ones, zeros = (np.empty((len(place), len(ORDERS)), np.float32) for _ in range(2))
+    for k, order in enumerate(ORDERS):
+        if order == 1:
+            of, after, outcome = code.decisions(np.tile(np.arange(256), 256))
+            cell, n = (of >> 8) * 256 + after.astype(np.int64), pairs.take(of)
+            at, size = (keys >> np.uint64(56)).astype(np.int64).take(place) * 256 + node.astype(np.int64), 1 << 16
+        else:
+            found = pc.dictionary_encode(pa.array((keys & context_mask(order)).take(place) | node))
+            cell = at = found.indices.to_numpy()
+            n, outcome, size = own, bit, len(found.dictionary)
+        first = np.bincount(cell, n * outcome, size)
+        ones[:, k], zeros[:, k] = first.take(at), (np.bincount(cell, n, size) - first).take(at)
+    mixer = Mixer()
+    seen = np.flatnonzero(own)
+    seen = seen[np.argsort((keys * np.uint64(0x9E3779B97F4A7C15)).take(place.take(seen)), kind="stable")]
+    for step in np.array_split(seen, STEPS):
+        side = bit[step, None]  # a decision mustn't be predicted from its own count
+        mixer.learn(*mixer.inputs(ones[step] - side, zeros[step] - (1 - side)), bit[step], own[step])
+    bits = np.empty(len(place))
+    for low in range(0, len(place), COUNTED_AT_ONCE):
+        part = slice(low, low + COUNTED_AT_ONCE)
+        odds = mixer.odds(*mixer.inputs(ones[part], zeros[part]))
+        bits[part] = np.log1p(np.exp(np.where(bit[part] == 1, -odds, odds).astype(float))) / np.log(2)
+    return np.rint(np.bincount(place, bits, len(keys)) * PARTS_OF_BIT).astype(np.uint32)
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
-    """``byte, word, n``: how often each word hash occurs, and each byte value (``byte`` true)."""
+    """``pair, word, n``: how often each word hash occurs, and (``pair`` true) each byte after each other one."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, held, seen = [], 0, np.zeros(256, np.int64)
+        waiting, held, seen = [], 0, np.zeros(1 << 16, np.int64)
 
-        def rows(byte: bool, values: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-            columns = [pa.array(np.full(len(values), byte)), pa.array(values.view(np.int64)), pa.array(counts)]
-            return pa.RecordBatch.from_arrays(columns, ["byte", "word", "n"])
+        def rows(pair: bool, values: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+            columns = [pa.array(np.full(len(values), pair)), pa.array(values.view(np.int64)), pa.array(counts)]
+            return pa.RecordBatch.from_arrays(columns, ["pair", "word", "n"])
 
         for batch in batches:
             for _, part in groups(normalised(batch.column(0))):
                 words = find_words(part, SPACED_WORDS)
-                seen += np.bincount(words.data, minlength=256)
+                pairs = words.data.astype(np.int32)
+                pairs[1:] += words.data[:-1].astype(np.int32) << 8
+                pairs[text_starts(part)[:-1]] &= 255
+                seen += np.bincount(pairs, minlength=1 << 16)
                 waiting.append(words.hashes(words.start, words.stop))
                 held += len(words.start)
                 if held >= COUNTED_AT_ONCE:
@@ -160,99 +244,11 @@ def _count_words(texts: DataFrame) -> DataFrame:
                     waiting, held = [], 0
         if held:
             yield rows(False, *np.unique(np.concatenate(waiting), return_counts=True))
-        yield rows(True, np.arange(256), seen)
-
-    partial = texts.mapInArrow(counted, "byte boolean, word long, n long")
-    return partial.groupBy("byte", "word").agg(F.sum("n").alias("n"))
+        known = np.flatnonzero(seen)
+        yield rows(True, known, seen[known])
 
-
-def _count_contexts(texts: DataFrame) -> DataFrame:
-    """``key, n``: how often each context and the byte after it occur in all rows of ``texts``."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, part in groups(normalised(batch.column(0))):
-                words = find_words(part, SPACED_WORDS)
-                for context in contexts(words, text_starts(part)):
-                    keys, times = np.unique(context | words.data, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times)], ["key", "n"])
-
-    return texts.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _count_bits(rows: DataFrame, training: DataFrame, code: Broadcast) -> DataFrame:
-    """``row, bits``: what each text of ``rows`` takes, given the contexts of ``training``.
-
-    Texts with the same ``part`` are read together. Each part is joined with
-    the counts of its own contexts, so no task holds the whole model.
-    """
-
-    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = batch.column(0).to_numpy()
-            edges = [0, *(np.flatnonzero(np.diff(parts)) + 1), len(parts)]
-            for low, high in zip(edges, edges[1:]):
-                if low == high:
-                    continue
-                texts = batch.column(1).slice(low, high - low)
-                for context in contexts(find_words(texts, SPACED_WORDS), text_starts(texts)):
-                    own = np.unique(context).view(np.int64) >> 8
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), parts[low])), pa.array(own)], ["part", "context"])
-
-    def costs(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        # A part that was read in several batches asks for some contexts repeatedly.
-        keys, first = np.unique(counts["key"].to_numpy().view(np.uint64), return_index=True)
-        model = ContextCounts(keys, counts["n"].to_numpy()[first], code.value)
-        return pa.table({"row": texts["row"], "bits": text_bits(texts["text"].combine_chunks(), code.value, model)})
-
-    counts = _count_contexts(training).withColumn("context", F.shiftright("key", 8))
-    found = rows.select("part", "text").mapInArrow(needed, "part long, context long").join(counts, "context").select("part", "key", "n")
-    texts = rows.select("part", "row", "text").groupBy("part")
-    return texts.cogroup(found.groupBy("part")).applyInArrow(costs, "row long, bits double")
-
-
-def text_bits(texts: pa.Array, code: ByteCode, model: ContextCounts) -> np.ndarray:
-    """Bits that each normalised text takes.
-
-    All texts are read side by side in steps that double in length up to 1024
-    bytes. Within a step the mixer's weights stay; after it they move towards
-    what would have predicted the step better.
-    """
-    words, begin = find_words(texts, SPACED_WORDS), text_starts(texts)
-    place, node, bit = code.decisions(words.data)
-    inputs = np.stack([model.levels(context.take(place), node) for context in contexts(words, begin)], axis=1)
-    known = sum((inputs[:, k] != 0).astype(np.uint8) << k for k in range(len(ORDERS)))
-    text = np.repeat(np.arange(len(texts)), np.diff(begin))
-    within = np.arange(len(text)) - begin[text]
-    step = np.where(within < 1024, np.log2(np.maximum(within, 16)).astype(int) - 4, within // 1024 + 5)
-    step = step.astype(np.int16).take(place)
-    order = np.argsort(step, kind="stable")
-    edges = np.searchsorted(step.take(order), np.arange(step.max(initial=0) + 2))
-    inputs, known, bit = inputs.take(order, axis=0), known.take(order), bit.take(order)
-    text = text.take(place.take(order))
-    gates = 1 << len(ORDERS)
-    trust = np.array(TRUST) * (np.arange(gates)[:, None] >> np.arange(len(ORDERS)) & 1)
-    trust *= START_WEIGHT / np.maximum(trust.sum(axis=1, keepdims=True), 1e-9)
-    weights = np.tile(trust, (len(texts), 1)).astype(np.float32)
-    correction = np.zeros(len(texts) * CORRECTIONS, dtype=np.float32)
-    bits = np.zeros(len(texts))
-    for low, high in zip(edges, edges[1:]):
-        own = text[low:high]
-        gate = own * gates + known[low:high]
-        x = inputs[low:high] * np.float32(1 / LEVELS)
-        odds = np.einsum("nk,nk->n", weights.take(gate, axis=0), x)
-        band = own * CORRECTIONS + ((odds + 8) * (CORRECTIONS / 16)).clip(0, CORRECTIONS - 1).astype(np.int64)
-        odds = (odds + correction.take(band)).clip(-30, 30)
-        sign = (2 * bit[low:high] - 1).astype(np.float32)
-        miss = np.exp(-sign * odds)
-        bits += np.bincount(own, np.log1p(miss), len(texts))
-        error = sign * miss / (1 + miss)
-        many = np.bincount(gate, minlength=len(weights)) + 20.0
-        for k in range(len(ORDERS)):
-            weights[:, k] += RATE * np.bincount(gate, error * x[:, k], len(weights)) / many
-        many = np.bincount(band, minlength=len(correction)) + 20.0
-        correction += CORRECTION_RATE * np.bincount(band, error, len(correction)) / many
-    return bits / np.log(2)
+    partial = texts.mapInArrow(counted, "pair boolean, word long, n long")
+    return partial.groupBy("pair", "word").agg(F.sum("n").alias("n"))
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -266,59 +262,91 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     A null text counts as empty. A row for which ``held_out`` is null isn't
     learned from. Repeated rows count and are scored as often as they occur.
     An empty table gives an empty result; without training texts all words are
-    unknown and every decision costs one bit at first.
+    unknown and every decision costs one bit.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(held_out, F.lit(True)).alias("held_out"))
-    training = docs.where("NOT held_out").select("text")
-    counts = stored(_count_words(training), "words")
-    code_counts = np.zeros(256)
-    for byte, n in counts.where("byte").select("word", "n").collect():
-        code_counts[byte] = n
-    words = counts.where("NOT byte").select("word", "n")
-    ends = int(code_counts[10])  # normalised texts have no other line feed
+    counts = stored(_count_words(docs.where("NOT held_out").select("text")), "words")
+    pairs = np.zeros(1 << 16)
+    for pair, n in counts.where("pair").select("word", "n").collect():
+        pairs[pair] = n
+    words = counts.where("NOT pair").select("word", "n")
+    ends = int(pairs.reshape(256, 256)[:, 10].sum())  # normalised texts have no other line feed
     distinct, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     distinct, total = distinct + (ends > 0), total + ends
     common = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow().sort_by("word")
     common = common["word"].to_numpy(), common["n"].to_numpy()
-    code = ByteCode(code_counts)
-    model = docs.sparkSession.sparkContext.broadcast(common)
+    context = docs.sparkSession.sparkContext
+    model, bytes_model = context.broadcast(common), context.broadcast((pairs, ByteCode(pairs.reshape(256, 256).sum(axis=0))))
     below = np.log10(total + 0.5 * (distinct + 1))
+    parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, times = model.value
-        row = TaskContext.get().partitionId() << 33
+    def prepared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, part in groups(normalised(batch.column(1)), DECODED_AT_ONCE):
-                words = find_words(part, SPACED_WORDS)
-                hashes, text = words.hashes(words.start, words.stop), np.repeat(np.arange(len(part)), np.diff(words.first))
-                at = np.searchsorted(known, hashes).clip(0, max(len(known) - 1, 0))
-                found = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
-                n_known = np.bincount(text[found], minlength=len(part)) + (ends > 0)
-                base = np.bincount(text[found], np.log10(times[at[found]] + 0.5), len(part)) + np.log10(ends + 0.5)
-                rare, first = hashes[~found].view(np.int64), np.cumsum([0, *np.bincount(text[~found], minlength=len(part))])
-                tokens = np.diff(words.first) + 1
-                columns = [
-                    pa.array(row + np.arange(len(part))),
-                    *(batch.column(i).slice(start, len(part)) for i in (0, 2)),
-                    *(pa.array(x.astype(np.int64)) for x in (tokens, n_known)),
-                    pa.array(base - tokens * below),
-                    pa.array(np.full(len(part), row)),
-                    part,
-                    pc.binary_length(part).cast(pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(rare)),
-                ]
-                row += len(part)
-                yield pa.RecordBatch.from_arrays(columns, ["row", "id", "held_out", "n_tokens", "n_known", "base", "part", "text", "bytes", "rare"])
-
-    schema = "row long, id long, held_out boolean, n_tokens long, n_known long, base double, part long, text string, bytes long, rare array<long>"
-    rows = stored(docs.mapInArrow(scored, schema), "scores")
-    bits = _count_bits(rows, training, docs.sparkSession.sparkContext.broadcast(code))
+            yield batch.set_column(3, "text", normalised(batch.column(3)))
+
+    def found(texts: pa.Table) -> pa.Table:
+        own = PartStrings(texts["text"].combine_chunks(), parts)
+        learned = np.repeat(~texts["held_out"].to_numpy(), np.diff(own.begin))
+        times = np.bincount(own.place[learned], minlength=len(own.keys)).astype(np.uint32)
+        edges = [0, *(np.flatnonzero(np.diff(own.bucket)) + 1), len(own.keys)]
+        spans = [slice(low, high) for low, high in zip(edges, edges[1:])]
+        return pa.table(
+            {
+                "part": pa.array([texts["part"][0].as_py()] * len(spans), pa.int64()),
+                "bucket": own.bucket[edges[:-1]],
+                "keys": pa.array([to_planes(own.keys[span]) for span in spans], pa.binary()),
+                "times": pa.array([to_planes(times[span]) for span in spans], pa.binary()),
+            }
+        )
+
+    def costed(rows: pa.Table) -> pa.Table:
+        keys = [from_planes(own, np.uint64) for own in rows["keys"].to_pylist()]
+        times = np.concatenate([from_planes(own, np.uint32) for own in rows["times"].to_pylist()])
+        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+        costs = string_costs(distinct, np.bincount(at, times, len(distinct)), *bytes_model.value).take(at)
+        costs = np.split(costs, np.cumsum([len(own) for own in keys])[:-1])
+        return pa.table({"part": rows["part"], "bucket": rows["bucket"], "costs": pa.array([to_planes(own) for own in costs], pa.binary())})
+
+    def scored(texts: pa.Table, costs: pa.Table) -> pa.Table:
+        known, times = model.value
+        text = texts["text"].combine_chunks()
+        own = PartStrings(text, parts)
+        costs = np.concatenate([from_planes(cost, np.uint32) for cost in costs.sort_by("bucket")["costs"].to_pylist()])
+        bits = np.add.reduceat(costs.take(own.place), own.begin[:-1], dtype=np.int64) / PARTS_OF_BIT
+        tables, row = [], texts["part"][0].as_py() << 33
+        for start, part in groups(text):
+            words = find_words(part, SPACED_WORDS)
+            hashes, of = words.hashes(words.start, words.stop), np.repeat(np.arange(len(part)), np.diff(words.first))
+            at = np.searchsorted(known, hashes.view(np.int64)).clip(0, max(len(known) - 1, 0))
+            common = known[at] == hashes.view(np.int64) if len(known) else np.zeros(len(hashes), bool)
+            tokens = np.diff(words.first) + 1
+            base = np.bincount(of[common], np.log10(times[at[common]] + 0.5), len(part)) + np.log10(ends + 0.5) - tokens * below
+            first = np.cumsum([0, *np.bincount(of[~common], minlength=len(part))])
+            columns = {
+                "row": row + start + np.arange(len(part)),
+                "n_tokens": tokens.astype(np.int64),
+                "n_known": np.bincount(of[common], minlength=len(part)) + (ends > 0),
+                "base": base,
+                "bits": bits[start : start + len(part)],
+                "bytes": pc.binary_length(part).cast(pa.int64()),
+                "rare": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes[~common].view(np.int64))),
+            }
+            tables.append(pa.table(columns))
+        return pa.concat_tables(tables).add_column(1, "id", texts["id"]).add_column(2, "held_out", texts["held_out"])
+
+    # The text is part of the hash, so that rows without an id spread too.
+    dealt = docs.select(F.pmod(F.xxhash64("id", "text"), F.lit(parts)).alias("part"), "id", "held_out", "text")
+    texts = dealt.mapInArrow(prepared, "part long, id long, held_out boolean, text string").groupBy("part")
+    costs = texts.applyInArrow(found, "part long, bucket long, keys binary, times binary")
+    costs = costs.groupBy("bucket").applyInArrow(costed, "part long, bucket long, costs binary")
+    schema = "row long, id long, held_out boolean, n_tokens long, n_known long, base double, bits double, bytes long, rare array<long>"
+    rows = stored(texts.cogroup(costs.groupBy("part")).applyInArrow(scored, schema), "scores")
     rare = rows.select("row", F.explode("rare").alias("word")).join(words, "word", "left")
     rare = rare.groupBy("row").agg(
         F.count_if(F.col("n") > 0).alias("more_known"),
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more"),
     )
-    return rows.drop("rare", "text").join(bits, "row").join(rare, "row", "left").select(
+    return rows.drop("rare").join(rare, "row", "left").select(
         "id",
         "held_out",
         "n_tokens",

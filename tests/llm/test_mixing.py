@@ -47,35 +47,86 @@ def test_scores(spark, monkeypatch, common):
     assert sum(r.score for r, _ in unseen) > 0.6 * alone  # far better than letter by letter
 
 
+def made_up_strings(texts):
+    """The distinct strings of ``texts``, how often they occur, the counts of byte pairs and a code."""
+    own = mixing.PartStrings(mixing.normalised(pa.array(texts)), 1)
+    times = np.bincount(own.place, minlength=len(own.keys))
+    pairs = np.bincount((own.keys >> np.uint64(56) << np.uint64(8) | own.keys & mixing.BYTE).astype(int), times, 1 << 16)
+    return own.keys, times, pairs, mixing.ByteCode(pairs.reshape(256, 256).sum(axis=0))
+
+
+def test_strings_of_texts(monkeypatch):
+    """Each place has its byte and the six before it in the same text, also where texts are read in slices."""
+    monkeypatch.setattr(mixing, "COUNTED_AT_ONCE", 11)
+    texts = mixing.normalised(pa.array(["", "abc abc abc abcdefghi", None, "é x", "abc abc"]))
+    want = []
+    for text in texts.to_pylist():
+        padded = bytes(6) + text.encode()
+        want += [padded[i : i + 7] for i in range(len(padded) - 6)]
+    for buckets in (1, 3):
+        own = mixing.PartStrings(texts, buckets)
+        keys = [int(key).to_bytes(8, "big") for key in own.keys]
+        assert [keys[at][5::-1] + keys[at][7:] for at in own.place] == want
+        assert len(set(keys)) == len(keys) and (np.diff(own.bucket) >= 0).all()
+    assert (mixing.from_planes(mixing.to_planes(own.keys), np.uint64) == own.keys).all()
+
+
 def test_bits_are_probabilities():
-    """Over all continuations of a prefix by one byte, the probabilities add up to one."""
-    rng = np.random.default_rng(1)
-    code = mixing.ByteCode(rng.integers(0, 1000, 256))
-    prefix = b"ab cd" * 9
-    for_ascii = pa.array([prefix.decode() + chr(c) for c in range(128)])
-    found = mixing.contexts(mixing.find_words(for_ascii, mixing.SPACED_WORDS), mixing.text_starts(for_ascii))
-    seen = np.unique(np.concatenate([*found]))
-    keys = np.unique(np.repeat(seen, 40) | rng.integers(0, 256, 40 * len(seen)).astype(np.uint64))
-    levels = mixing.ContextCounts(keys, rng.integers(1, 1000, len(keys)), code)
-    bits = mixing.text_bits(for_ascii, code, levels)
-    alone = mixing.text_bits(pa.array([prefix.decode()]), code, levels)[0]
-    assert (bits > alone).all() and 0 < (2.0 ** (alone - bits)).sum() < 1
-    everything = sum(2.0 ** -int(n) for n in code.length)
-    assert everything == 1
-
-
-def test_contexts_are_counted_apart():
-    """However many contexts there are, each keeps its own counts."""
-    rng = np.random.default_rng(5)
-    code = mixing.ByteCode(np.ones(256))
-    keys = np.unique(rng.integers(0, 1 << 63, 600_000).astype(np.uint64) << np.uint64(1))
-    model = mixing.ContextCounts(keys, np.ones(len(keys)), code)
-    place, node, bit = code.decisions((keys & mixing.BYTE).astype(np.uint8))
-    levels = model.levels((keys & ~mixing.BYTE)[place], node)
-    once = round(math.log(11) * mixing.LEVELS)
-    assert (levels == np.where(bit == 1, once, -once)).all()
-    unknown = rng.integers(0, 1 << 63, 100_000).astype(np.uint64) & ~mixing.BYTE
-    assert not model.levels(unknown, np.zeros(len(unknown), np.uint64)).any()
+    """After any context, the probabilities of all bytes add up to one."""
+    keys, times, pairs, code = made_up_strings(corpus()[:40])
+    contexts = np.unique(keys & ~mixing.BYTE)
+    every = (contexts[:, None] | np.arange(256, dtype=np.uint64)).ravel()
+    seen = np.zeros(len(every))
+    seen[np.searchsorted(every, keys)] = times
+    costs = mixing.string_costs(every, seen, pairs, code) / mixing.PARTS_OF_BIT
+    assert (2.0**-costs).reshape(-1, 256).sum(axis=1) == pytest.approx(1, abs=1e-3)
+
+
+def test_same_as_plain_loops():
+    """The mixer against one that goes decision by decision through dictionaries."""
+    keys, times, pairs, code = made_up_strings(corpus()[:12])
+    times[::5] = 0  # strings that only texts outside training have
+    path = [[(int(code.node[i]), int(code.bit[i])) for i in range(code.start[b], code.start[b] + code.length[b])] for b in range(256)]
+    counts = Counter()
+    for pair in np.flatnonzero(pairs):
+        for node, bit in path[pair & 255]:
+            counts[1, bytes([pair >> 8]), node, bit] += pairs[pair]
+    before = [int(key).to_bytes(8, "big")[:6] for key in keys]
+    for key, context, n in zip(keys, before, times):
+        for node, bit in path[int(key) & 255]:
+            for order in mixing.ORDERS[1:]:
+                counts[order, context[:order], node, bit] += n
+
+    def inputs(context, node, bit, own):
+        odds, gate = [], 0
+        for k, order in enumerate(mixing.ORDERS, 1):
+            n = [counts[order, context[:order], node, side] - own * (side == bit) for side in (0, 1)]
+            odds.append(math.log((n[1] + mixing.UNSEEN) / (n[0] + mixing.UNSEEN)))
+            if sum(n):
+                gate = 16 * k + 2 * min(int(math.log2(sum(n))), 7) + (0 in n)
+        return np.array(odds), gate
+
+    weights = {gate: np.array(mixing.START_WEIGHTS) for gate in range(mixing.Mixer.GATES)}
+    order = sorted(np.flatnonzero(times), key=lambda i: int(keys[i]) * 0x9E3779B97F4A7C15 % 2**64)
+    steps = np.array_split([(i, *step) for i in order for step in path[int(keys[i]) & 255]], mixing.STEPS)
+    for step in steps:
+        pull, curve = {}, {}
+        for i, node, bit in step.tolist():
+            x, gate = inputs(before[i], node, bit, 1)
+            odds = min(max(weights[gate] @ x, -mixing.SUREST), mixing.SUREST)
+            far = max(abs(odds), 0.01)
+            pull[gate] = pull.get(gate, 0) + times[i] * (bit - 1 / (1 + math.exp(-odds))) * x
+            curve[gate] = curve.get(gate, mixing.CAUTION * np.eye(len(x))) + times[i] * math.tanh(far / 2) / (2 * far) * np.outer(x, x)
+        for gate in pull:
+            weights[gate] = weights[gate] + np.linalg.solve(curve[gate], pull[gate])
+    found = mixing.string_costs(keys, times, pairs, code) / mixing.PARTS_OF_BIT
+    for i, key in enumerate(keys):
+        want = 0
+        for node, bit in path[int(key) & 255]:
+            x, gate = inputs(before[i], node, bit, 0)
+            odds = min(max(weights[gate] @ x, -mixing.SUREST), mixing.SUREST)
+            want += math.log2(1 + math.exp(-odds if bit else odds))
+        assert found[i] == pytest.approx(want, abs=0.01)
 
 
 def test_empty(spark):
