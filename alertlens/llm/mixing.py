@@ -34,8 +34,10 @@ COMMON_WORDS = 1 << 17
 PART_BYTES = 1 << 23
 #: The bits of a string that hold the current byte.
 BYTE = np.uint64(255)
-#: Word hashes that are counted at once, and places of a text whose strings are told apart at once.
+#: Word hashes that are counted at once, and decisions that are predicted at once.
 COUNTED_AT_ONCE = 1 << 22
+#: Places of a text whose strings are put together at once; few enough for a processor's cache.
+STRINGS_AT_ONCE = 1 << 18
 
 #: Added to the counts of both outcomes.
 UNSEEN = 0.1
@@ -125,22 +127,22 @@ class PartStrings:
 
     def __init__(self, texts: pa.Array, buckets: int):
         data, self.begin = text_bytes(texts), text_starts(texts)
-        slices = []
-        for low in range(0, len(data), COUNTED_AT_ONCE):
-            own = strings(data, self.begin, low, min(len(data), low + COUNTED_AT_ONCE))
-            slices.append(pc.dictionary_encode(pa.array(own)))
-        distinct = np.unique(np.concatenate([own.dictionary.to_numpy() for own in slices]))
-        mixed = (distinct & context_mask(ORDERS[1])) * np.uint64(0x9E3779B97F4A7C15)
-        bucket = ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+        every = np.empty(len(data), np.uint64)
+        for low in range(0, len(data), STRINGS_AT_ONCE):
+            every[low : low + STRINGS_AT_ONCE] = strings(data, self.begin, low, min(len(data), low + STRINGS_AT_ONCE))
+        found = pc.dictionary_encode(pa.array(every))
+        keys = found.dictionary.to_numpy()
+        mixed = (keys & context_mask(ORDERS[1])) * np.uint64(0x9E3779B97F4A7C15)
+        bucket = ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
         order = np.argsort(bucket, kind="stable")
         rank = np.empty(len(order), np.int32)
         rank[order] = np.arange(len(order), dtype=np.int32)
-        self.keys, self.bucket = distinct[order], bucket[order]
-        self.place = np.concatenate([rank[np.searchsorted(distinct, own.dictionary.to_numpy())][own.indices.to_numpy()] for own in slices])
+        self.keys, self.bucket = keys[order], bucket[order]
+        self.place = rank.take(found.indices.to_numpy())
 
 
 def to_planes(values: np.ndarray) -> bytes:
-    """The highest bytes of all values, then the next ones and so on; sorted numbers compress well this way."""
+    """The highest bytes of all values, then the next ones and so on; small numbers compress well this way."""
     return values.view(np.uint8).reshape(-1, values.itemsize).T[::-1].tobytes()
 
 
@@ -293,7 +295,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         return pa.table(
             {
                 "part": pa.array([texts["part"][0].as_py()] * len(spans), pa.int64()),
-                "bucket": own.bucket[edges[:-1]],
+                "bucket": own.bucket[edges[:-1]].astype(np.int64),
                 "keys": pa.array([to_planes(own.keys[span]) for span in spans], pa.binary()),
                 "times": pa.array([to_planes(times[span]) for span in spans], pa.binary()),
             }
@@ -302,8 +304,12 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     def costed(rows: pa.Table) -> pa.Table:
         keys = [from_planes(own, np.uint64) for own in rows["keys"].to_pylist()]
         times = np.concatenate([from_planes(own, np.uint32) for own in rows["times"].to_pylist()])
-        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-        costs = string_costs(distinct, np.bincount(at, times, len(distinct)), *bytes_model.value).take(at)
+        found = pc.dictionary_encode(pa.array(np.concatenate(keys)))
+        distinct, at = found.dictionary.to_numpy(), found.indices.to_numpy()
+        order = np.argsort(distinct)  # the same, whichever part comes first
+        costs = np.empty(len(distinct), np.uint32)
+        costs[order] = string_costs(distinct[order], np.bincount(at, times, len(distinct))[order], *bytes_model.value)
+        costs = costs.take(at)
         costs = np.split(costs, np.cumsum([len(own) for own in keys])[:-1])
         return pa.table({"part": rows["part"], "bucket": rows["bucket"], "costs": pa.array([to_planes(own) for own in costs], pa.binary())})
 

@@ -52,12 +52,13 @@ def made_up_strings(texts):
     own = mixing.PartStrings(mixing.normalised(pa.array(texts)), 1)
     times = np.bincount(own.place, minlength=len(own.keys))
     pairs = np.bincount((own.keys >> np.uint64(56) << np.uint64(8) | own.keys & mixing.BYTE).astype(int), times, 1 << 16)
-    return own.keys, times, pairs, mixing.ByteCode(pairs.reshape(256, 256).sum(axis=0))
+    order = np.argsort(own.keys)
+    return own.keys[order], times[order], pairs, mixing.ByteCode(pairs.reshape(256, 256).sum(axis=0))
 
 
 def test_strings_of_texts(monkeypatch):
     """Each place has its byte and the six before it in the same text, also where texts are read in slices."""
-    monkeypatch.setattr(mixing, "COUNTED_AT_ONCE", 11)
+    monkeypatch.setattr(mixing, "STRINGS_AT_ONCE", 11)
     texts = mixing.normalised(pa.array(["", "abc abc abc abcdefghi", None, "é x", "abc abc"]))
     want = []
     for text in texts.to_pylist():
@@ -67,7 +68,7 @@ def test_strings_of_texts(monkeypatch):
         own = mixing.PartStrings(texts, buckets)
         keys = [int(key).to_bytes(8, "big") for key in own.keys]
         assert [keys[at][5::-1] + keys[at][7:] for at in own.place] == want
-        assert len(set(keys)) == len(keys) and (np.diff(own.bucket) >= 0).all()
+        assert len(set(keys)) == len(keys) and (np.diff(own.bucket.astype(int)) >= 0).all()
     assert (mixing.from_planes(mixing.to_planes(own.keys), np.uint64) == own.keys).all()
 
 
