@@ -134,7 +134,8 @@ class PartStrings:
         keys = found.dictionary.to_numpy()
         mixed = (keys & context_mask(ORDERS[1])) * np.uint64(0x9E3779B97F4A7C15)
         bucket = ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
+        order = np.argsort(keys)  # sorted strings take a third of the room on their way
+        order = order[np.argsort(bucket[order], kind="stable")]
         rank = np.empty(len(order), np.int32)
         rank[order] = np.arange(len(order), dtype=np.int32)
         self.keys, self.bucket = keys[order], bucket[order]
@@ -142,7 +143,7 @@ class PartStrings:
 
 
 def to_planes(values: np.ndarray) -> bytes:
-    """The highest bytes of all values, then the next ones and so on; small numbers compress well this way."""
+    """The highest bytes of all values, then the next ones and so on; small or sorted numbers compress well this way."""
     return values.view(np.uint8).reshape(-1, values.itemsize).T[::-1].tobytes()
 
 
