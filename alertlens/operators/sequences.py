@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +14,16 @@ from alertlens.session import materialize
 HOUR = 3_600_000_000
 #: Days of an asset that are searched together, plus as many as a sequence may reach beyond them.
 STRETCH_DAYS = 7
+#: An asset with more alerts in a stretch is searched by itself, so many of its alerts first.
+BUSY_ALERTS = 2_000
 
 Chain = tuple[int, ...]
 
 
-def _tree(chains: list[Chain]) -> dict:
-    """Sequences as nested steps; the key -1 holds a whole sequence's number."""
+def _tree(chains: dict[int, Chain]) -> dict:
+    """Numbered sequences as nested steps; the key -1 holds a whole sequence's number."""
     root: dict = {}
-    for number, chain in enumerate(chains):
+    for number, chain in chains.items():
         step = root
         for rule in chain:
             step = step.setdefault(rule, {})
@@ -29,8 +31,16 @@ def _tree(chains: list[Chain]) -> dict:
     return root
 
 
-def shown_chains(times: dict[int, np.ndarray], steps: dict, within: int, ends: np.ndarray | None = None) -> Iterator[int]:
-    """Numbers of the sequences below ``steps`` that alerts at ``times`` (sorted, by rule) show.
+def _by_rule(rules: np.ndarray, moments: np.ndarray) -> dict[int, np.ndarray]:
+    """The moments of each rule in order."""
+    order = np.lexsort((moments, rules))
+    rules, moments = rules[order], moments[order]
+    first = np.flatnonzero(np.r_[True, rules[1:] != rules[:-1]])
+    return dict(zip(rules[first].tolist(), np.split(moments, first[1:])))
+
+
+def shown_chains(times: dict[int, np.ndarray], steps: dict, within: int, ends: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+    """Numbers of the sequences below ``steps`` that alerts at ``times`` (sorted, by rule) show, and when they end.
 
     ``ends`` are the moments at which the sequence so far can end. A rule
     continues it at each of its alerts that follows the latest earlier one of
@@ -38,7 +48,7 @@ def shown_chains(times: dict[int, np.ndarray], steps: dict, within: int, ends: n
     """
     for rule, further in steps.items():
         if rule == -1:
-            yield further
+            yield further, ends
         elif rule in times:
             next_ends = times[rule]
             if ends is not None:
@@ -48,6 +58,52 @@ def shown_chains(times: dict[int, np.ndarray], steps: dict, within: int, ends: n
                 yield from shown_chains(times, further, within, next_ends)
 
 
+def _busy_shown(rules: np.ndarray, moments: np.ndarray, chains: list[Chain], within: int) -> list[int]:
+    """Numbers of the ``chains`` that the alerts of one busy asset show.
+
+    It shows most of them within its first alerts. So a few alerts are searched
+    first, then ever more, each time only for what isn't found yet.
+    """
+    order = np.argsort(moments, kind="stable")
+    rules, moments = rules[order], moments[order]
+    found: list[int] = []
+    missing, size = dict(enumerate(chains)), BUSY_ALERTS
+    while missing:
+        found += [number for number, _ in shown_chains(_by_rule(rules[:size], moments[:size]), _tree(missing), within)]
+        if size >= len(rules):
+            break
+        known = set(found)
+        missing, size = {number: chain for number, chain in missing.items() if number not in known}, 16 * size
+    return found
+
+
+def shown_by_group(rules: np.ndarray, moments: np.ndarray, lengths: np.ndarray, steps: dict, chains: list[Chain], within: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of several groups of alerts show which ``chains``: places of groups and, beside them, numbers of chains.
+
+    ``lengths`` says how many alerts each group has, one at least. The groups
+    are laid one after another on a single time line, too far apart for a
+    sequence to go on from one to the next, and are searched together.
+    """
+    starts = np.cumsum(lengths) - lengths
+    moments = moments - np.repeat(np.minimum.reduceat(moments, starts), lengths)
+    apart = int(moments.max()) + within + 1
+    group, busy = np.repeat(np.arange(len(lengths)), lengths), lengths > BUSY_ALERTS
+    few = ~busy[group]
+    groups, numbers = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    if few.any():
+        for number, ends in shown_chains(_by_rule(rules[few], (group * apart + moments)[few]), steps, within):
+            own = ends // apart
+            own = own[np.r_[True, own[1:] != own[:-1]]]
+            groups.append(own)
+            numbers.append(np.full(len(own), number))
+    for place in np.flatnonzero(busy):
+        part = slice(starts[place], starts[place] + lengths[place])
+        found = _busy_shown(rules[part], moments[part], chains, within)
+        groups.append(np.full(len(found), place))
+        numbers.append(np.array(found, np.int64))
+    return np.concatenate(groups), np.concatenate(numbers)
+
+
 def _assets_showing(seen: DataFrame, chains: list[Chain], within: int) -> dict[int, int]:
     """How many assets show each of ``chains``, all of one length."""
     length = len(chains[0])
@@ -60,21 +116,17 @@ def _assets_showing(seen: DataFrame, chains: list[Chain], within: int) -> dict[i
         .filter(F.size(F.array_distinct("rules")) >= length)
         .select("asset_id", "rules", "moments")
     )
-    steps = seen.sparkSession.sparkContext.broadcast(_tree(chains))
+    searched = seen.sparkSession.sparkContext.broadcast((_tree(dict(enumerate(chains))), chains))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps, every = searched.value
         for batch in batches:
-            assets, found = [], []
-            for at in range(len(batch)):
-                rules, moments = (batch.column(i)[at].values.to_numpy() for i in (1, 2))
-                order = np.lexsort((moments, rules))
-                rules, moments = rules[order], moments[order]
-                first = np.flatnonzero(np.r_[True, rules[1:] != rules[:-1]])
-                times = dict(zip(rules[first].tolist(), np.split(moments, first[1:])))
-                own = list(shown_chains(times, steps.value, within))
-                assets += [at] * len(own)
-                found += own
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(assets, pa.int64())), pa.array(found, pa.int32())], ["asset_id", "chain"])
+            if not len(batch):
+                continue
+            rules, moments = (batch.column(i).flatten().to_numpy() for i in (1, 2))
+            lengths = np.diff(batch.column(1).offsets.to_numpy())
+            groups, numbers = shown_by_group(rules, moments, lengths, steps, every, within)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(groups)), pa.array(numbers, pa.int32())], ["asset_id", "chain"])
 
     shown = grouped.mapInArrow(search, "asset_id string, chain int").distinct()
     return {r.chain: r["count"] for r in shown.groupBy("chain").count().collect()}

@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from alertlens.operators import sequences
@@ -47,3 +48,25 @@ def test_steps_of_exactly_a_day_and_of_no_time(spark):
     found = sequences.frequent_rule_sequences(spark.createDataFrame(rows, COLUMNS)).collect()
     assert sorted(tuple(r) for r in found) == [(["p", "q"], 5, 1.0), (["p", "r"], 5, 1.0)]
     assert sequences.frequent_rule_sequences(spark.createDataFrame([], COLUMNS)).collect() == []
+
+
+def test_groups_are_searched_apart_and_busy_ones_too():
+    rng = random.Random(5)
+    chains = [chain for many in (2, 3) for chain in itertools.permutations(range(6), many)]
+    day = 24 * sequences.HOUR
+    many = sequences.BUSY_ALERTS + 500
+    # The busy group has rule 5 only at its end and rule 4 only at its start, so 5 is never followed by 4.
+    busy = [(4, 0)] + [(rng.randrange(4), 1 + n * (day // 300)) for n in range(many)] + [(5, many * (day // 300))]
+    groups = [[(rng.randrange(6), rng.randrange(5) * day // 2) for _ in range(rng.randrange(1, 9))] for _ in range(60)]
+    groups = [*groups[:30], busy, *groups[30:]]
+    rules, moments = (np.array([alert[i] for group in groups for alert in group], np.int64) for i in (0, 1))
+    found = sequences.shown_by_group(rules, moments, np.array([*map(len, groups)]), sequences._tree(dict(enumerate(chains))), chains, day)
+    found = set(zip(*(side.tolist() for side in found)))
+    moment = lambda time: START + dt.timedelta(microseconds=time)
+    for place, group in enumerate(groups):
+        if place != 30:
+            alerts = [(rule, moment(time)) for rule, time in group]
+            assert {n for at, n in found if at == place} == {n for n, chain in enumerate(chains) if shows(alerts, chain)}
+    own = {chains[n] for at, n in found if at == 30}
+    assert {(a, b, c) for a, b, c in itertools.permutations(range(4), 3)} < own and (4, 0) in own and (0, 5) in own
+    assert not any(chain[-1] == 4 or chain[0] == 5 or {4, 5} <= set(chain) for chain in own)
