@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from alertlens.policy import HIGH_SEVERITY_TIERS
@@ -20,22 +20,27 @@ from alertlens.operators import quality
 FEED_COLUMNS = [f.name for f in ALERT_FEED.fields]
 
 
+def by_alert(feed: DataFrame) -> GroupedData:
+    """The deliveries of each non-null alert_id.
+
+    They are brought together before they are aggregated. Most alerts are
+    delivered once, so combining deliveries earlier would only sort them all
+    one more time.
+    """
+    return feed.filter(F.col("alert_id").isNotNull()).repartition("alert_id").groupBy("alert_id")
+
+
 def latest_alert_state(feed: DataFrame) -> DataFrame:
     """One row per non-null alert_id: its latest delivery, values as delivered.
 
     Latest means the largest ingested_at, then batch_id, then the greatest
     payload texts in column order with nulls lowest; that is exactly the
     ordering of a struct of those fields, so one ``max`` per key decides it
-    and the result does not depend on row order. The aggregate combines
-    deliveries map-side before the shuffle.
+    and the result does not depend on row order.
     """
     order = F.struct("ingested_at", "batch_id", *PAYLOAD_COLUMNS)
-    return (
-        feed.filter(F.col("alert_id").isNotNull())
-        .groupBy("alert_id")
-        .agg(F.max(order).alias("latest"))
-        .select(*[F.col(f"latest.{c}").alias(c) for c in FEED_COLUMNS])
-    )
+    latest = by_alert(feed).agg(F.max(order).alias("latest"))
+    return latest.select(*[F.col(f"latest.{c}").alias(c) for c in FEED_COLUMNS])
 
 
 def duplicate_alert_report(feed: DataFrame) -> DataFrame:

@@ -131,6 +131,12 @@ class DeltaLog:
         """The folded state after all micro-batches."""
         return self.fold(self.upto(spark))
 
+    def parts(self, spark: SparkSession) -> int:
+        """How many stored parts make up the state: the newest base and the deltas after it."""
+        newest = read_stored(spark, self.base_path, f"{self.schema_ddl}, upto bigint").agg(F.max("upto")).first()[0]
+        deltas = read_epochs(spark, self.deltas_path, self.schema_ddl).select(EPOCH).distinct()
+        return deltas.count() if newest is None else 1 + deltas.filter(F.col(EPOCH) > newest).count()
+
     def maybe_compact(self, spark: SparkSession, epoch: int) -> None:
         """Fold everything up to ``epoch`` into a new base every ``compact_every`` batches."""
         if self.compact_every and epoch % self.compact_every == self.compact_every - 1:

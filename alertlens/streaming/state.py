@@ -37,8 +37,12 @@ class AlertStateMerge:
         self.log.maybe_compact(batch.sparkSession, epoch)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The latest delivery of every alert."""
-        return self.log.current(spark)
+        """The latest delivery of every alert.
+
+        A micro-batch's rows are reduced before they are written, so those of
+        a single one are the state already.
+        """
+        return self.log.upto(spark) if self.log.parts(spark) == 1 else self.log.current(spark)
 
 
 def run_alert_state_merge(

@@ -109,6 +109,14 @@ def test_a_small_batch_writes_only_its_own_alerts(spark, landing):
     assert_same_rows(job.current(spark), root, state.ALERT_STATE_UPSERT_SQL)
 
 
+def test_alerts_of_a_single_batch_are_reduced_once(spark, landing):
+    root, files, inbox, tmp = landing
+    job = state.AlertStateMerge(str(tmp / "once"))
+    job(spark.read.parquet(*files), 0)
+    assert "Exchange" not in job.current(spark)._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(job.current(spark), root, state.ALERT_STATE_UPSERT_SQL)
+
+
 def test_scores_keep_an_empty_source_text(spark, tmp_path):
     assets = spark.createDataFrame([], "asset_id string, asset_criticality string, business_unit string, region string")
     roster = spark.createDataFrame([], "analyst_id string, shift string")
