@@ -30,7 +30,7 @@ EXACT = "decimal(38,6)"
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """One row per non-null alert_id: its earliest delivery, by the order that ``latest_alert_state`` uses."""
     order = F.struct("ingested_at", "batch_id", *PAYLOAD_COLUMNS)
-    first = feed.filter(F.col("alert_id").isNotNull()).groupBy("alert_id").agg(F.min(order).alias("first"))
+    first = deliveries.by_alert(feed).agg(F.min(order).alias("first"))
     return first.select(*[F.col(f"first.{name}").alias(name) for name in deliveries.FEED_COLUMNS])
 
 
@@ -85,6 +85,8 @@ def false_positive_scores(feed: DataFrame, cutoff: dt.datetime, details: Sequenc
         groups = counts.groupBy(*keys).agg(F.sum("past").alias("past"), F.sum("wrong").alias("wrong"))
         own = groups.withColumnsRenamed({"past": "own_past", "wrong": "own_wrong"})
         levels.append((keys, groups, _spread(_with_share(own, overall, levels))))
-    new = first_deliveries(feed).filter(F.col("ingested_at") >= turn)
+    # Of alerts known before, only the ids are needed.
+    since = F.coalesce(F.col("ingested_at") >= turn, F.lit(False))
+    new = first_deliveries(feed.filter(since)).join(feed.filter(~since).select("alert_id"), "alert_id", "left_anti")
     scored = _with_share(new.select("alert_id", *dict.fromkeys(["severity", *details])), overall, levels)
     return scored.select("alert_id", "severity", F.col("share").alias("false_positive_probability"))

@@ -106,3 +106,16 @@ def test_no_worse_than_fixed_shares(spark, sf001):
         truth = both.false_positive.astype(float)
         error = ((both.false_positive_probability - truth) ** 2).mean()
         assert len(both) > 1000 and error <= 1.02 * ((both.fixed - truth) ** 2).mean()
+
+
+def test_deliveries_are_sorted_once(spark):
+    feed = spark.createDataFrame([delivery("a", "scan", "Low", "True", 0)], ALERT_FEED)
+    for reduced in (deliveries.latest_alert_state(feed), scoring.first_deliveries(feed)):
+        assert reduced._jdf.queryExecution().sparkPlan().toString().count("SortAggregate") == 2
+        assert reduced._jdf.queryExecution().executedPlan().toString().count(" Sort [") == 1
+
+
+def test_alerts_delivered_before_the_cutoff_are_not_new(spark):
+    feed = [delivery("old", "scan", "Low", None, -1), delivery("old", "scan", "Low", "True", 1), delivery("new", "scan", "Low", None, 1)]
+    found = scoring.false_positive_scores(spark.createDataFrame(feed, ALERT_FEED), CUTOFF)
+    assert [r.alert_id for r in found.collect()] == ["new"]
