@@ -52,9 +52,14 @@ def _restore_empty_texts(df: DataFrame) -> DataFrame:
     )
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> None:
-    """Replace the table at ``path``; with ``partition_by``, only the partitions written."""
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None, compression: str | None = None) -> None:
+    """Replace the table at ``path``; with ``partition_by``, only the partitions written.
+
+    CSV is plain text unless ``compression`` names a codec such as ``gzip``.
+    """
     writer = df.write.format(fmt).mode("overwrite")
+    if compression:
+        writer = writer.option("compression", compression)
     if fmt == "csv":
         writer = writer.options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", CSV_FILE_ROWS)
     if partition_by:
