@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from alertlens import policy
 from alertlens.functions.lookup import lookup_map
-from alertlens.session import materialize
+from alertlens.session import materialize, stored
 
 ENRICHED_COLUMNS = [
     "assigned_analyst",
@@ -108,21 +108,27 @@ def alerts_enriched(valid: DataFrame, assets: DataFrame, roster: DataFrame) -> D
     )
 
 
+def repeated_assets(assets: DataFrame) -> DataFrame:
+    """``asset_id, registrations`` of the assets registered more than once.
+
+    They are stored, so that Spark knows how few they are and brings them to
+    the alerts instead of shuffling all alerts by asset.
+    """
+    counts = assets.filter(F.col("asset_id").isNotNull()).groupBy("asset_id").agg(F.count(F.lit(1)).cast("int").alias("registrations"))
+    return stored(counts.filter(F.col("registrations") > 1), "repeated_assets")
+
+
 def enriched_events(
-    valid: DataFrame, assets: DataFrame, roster: DataFrame, keep: Sequence[str] = ()
+    valid: DataFrame, assets: DataFrame, roster: DataFrame, keep: Sequence[str] = (), repeated: DataFrame | None = None
 ) -> DataFrame:
     """The rows of ``alerts_enriched`` without the asset attributes.
 
     An alert occurs once per registration of its asset. Few assets are
     registered more than once, so only those are joined and not the inventory.
-    ``keep`` names further columns of ``valid`` to carry along.
+    ``keep`` names further columns of ``valid`` to carry along, and ``repeated``
+    may hold the ``repeated_assets`` from an earlier call.
     """
-    repeated = (
-        assets.filter(F.col("asset_id").isNotNull())
-        .groupBy("asset_id")
-        .agg(F.count(F.lit(1)).cast("int").alias("registrations"))
-        .filter(F.col("registrations") > 1)
-    )
+    repeated = repeated_assets(assets) if repeated is None else repeated
     copies = F.explode(F.array_repeat(F.lit(1), F.coalesce("registrations", F.lit(1))))
     return (
         valid.select(*ALERT_COLUMNS, *keep)

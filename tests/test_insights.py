@@ -102,3 +102,13 @@ def test_empty_feed(spark):
     alerts = quality.valid_alerts(deliveries.latest_alert_state(none))
     assert waiting.queue_peaks(alerts).collect() == waiting.triage_wait_curve(alerts, dt.datetime.min).collect() == []
     assert causes.overlapping_rules(alerts).collect() == []
+
+
+def test_alerts_are_not_shuffled_to_find_repeated_assets(spark):
+    alerts = typed(spark, [{"asset_id": "a"}, {"asset_id": "b"}])
+    assets = spark.createDataFrame([("a", None, None, None, None, at("01"))] * 2, schemas.ASSET_INVENTORY)
+    roster = spark.createDataFrame([], schemas.ANALYST_ROSTER)
+    events = enrich.enriched_events(alerts, assets, roster)
+    assert events.count() == 3
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [asset_id" not in plan
