@@ -3,13 +3,11 @@
 Dimension joins are left joins on exact text keys: an alert matching k
 inventory rows yields k rows and an unmatched key yields nulls.
 
-No join here carries a broadcast hint. Spark broadcasts a dimension only when
-its size is below ``spark.sql.autoBroadcastJoinThreshold``, checked on the
-plan's size estimate and again by adaptive execution on the measured size of
-the shuffled dimension. Above that size the join stays a sort-merge join,
-and adaptive skew handling (``spark.sql.adaptive.skewJoin.enabled``) splits
-the partition of a hot asset key, such as one directory server holding a
-tenth of all alerts, across several tasks.
+Spark broadcasts a dimension only when its size is below
+``spark.sql.autoBroadcastJoinThreshold``. Above that size the join is a
+sort-merge join, which would bring all alerts of one asset to one task. Some
+assets, such as a directory server, raise a tenth of all alerts, so the alerts
+of busy assets are dealt into shares that are joined apart.
 """
 
 from __future__ import annotations
@@ -48,6 +46,9 @@ ENRICHED_COLUMNS = [
 # The ten typed payload columns carried by the enriched table.
 ALERT_COLUMNS = ENRICHED_COLUMNS[:10]
 
+# Alerts of one asset that are joined together.
+SHARE_ALERTS = 250_000
+
 
 def asset_attributes(assets: DataFrame) -> DataFrame:
     return assets.select("asset_id", "asset_criticality", "business_unit", "region")
@@ -59,9 +60,34 @@ def analyst_shifts(roster: DataFrame) -> DataFrame:
     )
 
 
-def join_assets(alerts: DataFrame, assets: DataFrame) -> DataFrame:
+def dealt_by_asset(
+    alerts: DataFrame, assets: DataFrame, feed: DataFrame | None = None, share_alerts: int = SHARE_ALERTS
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``share`` to both sides of a join on ``asset_id``, so that no task gets all alerts of a busy asset.
+
+    An asset has one share for every ``share_alerts`` of its alerts. Each
+    alert is in one of them and the asset's rows are repeated for all, so a
+    join on both columns finds what a join on the asset alone finds. Alerts
+    without an asset are dealt likewise. ``feed`` may name the untyped rows
+    that ``alerts`` come from, which are faster to count.
+
+    The driver gets the busy assets only, at most one per ``share_alerts`` alerts.
+    """
+    counted = (alerts if feed is None else feed).groupBy("asset_id").agg(F.count(F.lit(1)).alias("n"))
+    found = sorted(counted.filter(F.col("n") > share_alerts).collect(), key=lambda row: -row.n)
+    busy = {row.asset_id: -(-row.n // share_alerts) for row in found}
+    asset, unknown, shares = F.col("asset_id"), busy.pop(None, 1), F.lit(1)
+    if busy:
+        shares = F.when(asset.isin(*busy), lookup_map("asset_id", busy)).otherwise(1)
+    number = F.pmod(F.xxhash64("alert_id", "alert_timestamp"), F.when(asset.isNull(), unknown).otherwise(shares)).cast("int")
+    numbers = F.explode(F.sequence(F.lit(0), shares - 1)) if busy else F.lit(0)
+    return alerts.withColumn("share", number), assets.withColumn("share", numbers)
+
+
+def join_assets(alerts: DataFrame, assets: DataFrame, feed: DataFrame | None = None) -> DataFrame:
     """Left join on asset_id, adding criticality, business unit and region."""
-    return alerts.join(asset_attributes(assets), "asset_id", "left")
+    alerts, assets = dealt_by_asset(alerts, asset_attributes(assets), feed)
+    return alerts.join(assets, ["asset_id", "share"], "left").drop("share")
 
 
 def join_roster(alerts: DataFrame, roster: DataFrame) -> DataFrame:
@@ -97,11 +123,14 @@ def derive_fields(
     )
 
 
-def alerts_enriched(valid: DataFrame, assets: DataFrame, roster: DataFrame) -> DataFrame:
-    """Valid alerts joined to both dimensions with the derived fields; 19 columns."""
+def alerts_enriched(valid: DataFrame, assets: DataFrame, roster: DataFrame, feed: DataFrame | None = None) -> DataFrame:
+    """Valid alerts joined to both dimensions with the derived fields; 19 columns.
+
+    ``feed`` may name the untyped rows that ``valid`` come from (see ``dealt_by_asset``).
+    """
     return (
         valid.select(*ALERT_COLUMNS)
-        .transform(lambda d: join_assets(d, assets))
+        .transform(lambda d: join_assets(d, assets, feed))
         .transform(lambda d: join_roster(d, roster))
         .transform(derive_fields)
         .select(*ENRICHED_COLUMNS)

@@ -58,7 +58,7 @@ def publish_catalog(spark: SparkSession, exports: str, database: str = DATABASE,
     assets, roster = tables.read_asset_inventory(spark, exports, "csv"), tables.read_analyst_roster(spark, exports, "csv")
     quarantined = quality.quarantined_rows(quality.with_dq_failures(quality.typed_alerts(feed)))
     replace_table(quarantined, database, "quarantined_alerts", folder)
-    enriched = enrich.alerts_enriched(quality.valid_alerts(feed), assets, roster)
+    enriched = enrich.alerts_enriched(quality.valid_alerts(feed), assets, roster, feed)
     stored = replace_table(enriched, database, "alerts_enriched", folder, partition_by="alert_date")
     rollup_path = f"{folder}/_rollup"
     curated.write_table(metrics.scorecard_rollup(stored), rollup_path)

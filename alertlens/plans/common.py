@@ -29,6 +29,7 @@ def enriched(spark: SparkSession, root: str) -> DataFrame:
         valid_feed(spark, root),
         tables.read_asset_inventory(spark, root),
         tables.read_analyst_roster(spark, root),
+        tables.read_alert_feed(spark, root),
     )
 
 

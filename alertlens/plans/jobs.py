@@ -110,7 +110,7 @@ def run_etl(
     written.append(("quarantined_alerts", _write_counted(quarantine, f"{out}/quarantined_alerts", fmt)))
 
     valid = quality.valid_alerts(feed)
-    enr = enrich.alerts_enriched(valid, assets, roster)
+    enr = enrich.alerts_enriched(valid, assets, roster, feed)
     written.append(("alerts_enriched", _write_counted(enr, f"{out}/alerts_enriched", fmt)))
     stored = curated.read_table(spark, f"{out}/alerts_enriched", schemas.ALERTS_ENRICHED, fmt)
 

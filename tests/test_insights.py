@@ -104,6 +104,20 @@ def test_empty_feed(spark):
     assert causes.overlapping_rules(alerts).collect() == []
 
 
+def test_busy_assets_are_joined_in_shares(spark):
+    rows = [{"asset_id": asset} for asset in ["hot"] * 40 + [None] * 25 + ["warm"] * 11 + ["cold"] * 2]
+    alerts = typed(spark, rows)
+    found = ["hot", "hot", "warm", "cold", "unused", None]
+    assets = spark.createDataFrame([(asset, n) for n, asset in enumerate(found)], "asset_id string, place int")
+    left, right = enrich.dealt_by_asset(alerts, assets, share_alerts=10)
+    largest = left.groupBy("asset_id", "share").count().agg({"count": "max"}).first()[0]
+    assert largest < 25  # 40 in four shares
+    joined = left.join(right, ["asset_id", "share"], "left")
+    plain = alerts.join(assets, "asset_id", "left")
+    columns = ["alert_id", "asset_id", "place"]
+    assert sorted(map(str, joined.select(columns).collect())) == sorted(map(str, plain.select(columns).collect()))
+
+
 def test_alerts_are_not_shuffled_to_find_repeated_assets(spark):
     alerts = typed(spark, [{"asset_id": "a"}, {"asset_id": "b"}])
     assets = spark.createDataFrame([("a", None, None, None, None, at("01"))] * 2, schemas.ASSET_INVENTORY)
