@@ -169,7 +169,7 @@ def enriched_events(
     )
 
 
-def with_asset_at_time(alerts: DataFrame, assets: DataFrame) -> DataFrame:
+def with_asset_at_time(alerts: DataFrame, assets: DataFrame, feed: DataFrame | None = None) -> DataFrame:
     """Add to each alert the registration of its asset that was in force when it fired.
 
     A registration holds from its ``first_seen`` until the asset's next one, so
@@ -177,8 +177,8 @@ def with_asset_at_time(alerts: DataFrame, assets: DataFrame) -> DataFrame:
     of the same moment the one with the greatest values holds. Without one in
     force the four added columns are null.
 
-    The periods are worked out on the inventory alone. The join is on the
-    asset, so a busy asset's alerts can be split between tasks.
+    The periods are worked out on the inventory alone. A busy asset's alerts
+    are joined in shares; ``feed`` is as in ``dealt_by_asset``.
     """
     attributes = ["asset_criticality", "business_unit", "region"]
     latest = F.max(F.struct(*attributes, "hostname")).alias("registration")
@@ -188,12 +188,14 @@ def with_asset_at_time(alerts: DataFrame, assets: DataFrame) -> DataFrame:
         .groupBy("asset_id", "first_seen")
         .agg(latest)
         .withColumn("until", F.lead("first_seen").over(following))
-        .select(F.col("asset_id").alias("registered_id"), "until", *[f"registration.{a}" for a in attributes], "first_seen")
+        .select("asset_id", "until", *[f"registration.{a}" for a in attributes], "first_seen")
     )
     fired = F.col("alert_timestamp")
     in_force = (fired >= F.col("first_seen")) & (F.col("until").isNull() | (fired < F.col("until")))
-    joined = alerts.join(periods, (alerts["asset_id"] == F.col("registered_id")) & in_force, "left")
-    return joined.drop("registered_id", "until")
+    alerts, periods = dealt_by_asset(alerts, periods, feed)
+    periods = periods.withColumnsRenamed({"asset_id": "registered_id", "share": "registered_share"})
+    same = (F.col("asset_id") == F.col("registered_id")) & (F.col("share") == F.col("registered_share"))
+    return alerts.join(periods, same & in_force, "left").drop("registered_id", "until", "share", "registered_share")
 
 
 def unmatched_references(valid: DataFrame, assets: DataFrame, roster: DataFrame) -> DataFrame:

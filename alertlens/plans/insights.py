@@ -131,7 +131,8 @@ def analyst_queue_peaks(spark: SparkSession, root: str) -> DataFrame:
 
 def alerts_with_asset_at_time(spark: SparkSession, root: str) -> DataFrame:
     """Every valid alert with the asset registration in force when it fired."""
-    return enrich.with_asset_at_time(valid_feed(spark, root), tables.read_asset_inventory(spark, root))
+    feed, assets = tables.read_alert_feed(spark, root), tables.read_asset_inventory(spark, root)
+    return enrich.with_asset_at_time(quality.valid_alerts(feed), assets, feed)
 
 
 def overlapping_rules(spark: SparkSession, root: str) -> DataFrame:
