@@ -62,6 +62,7 @@ class DailyRefresh:
         compact_every: int = 50,
     ):
         self.assets = assets
+        self.repeated = enrich.repeated_assets(assets)  # once for all micro-batches
         self.roster = roster
         self.folder = folder
         self.score = score
@@ -80,7 +81,7 @@ class DailyRefresh:
         checked = quality.with_dq_failures(quality.typed_alerts(batch)).persist()
         try:
             write_epoch(quality.quarantined_rows(checked), f"{self.folder}/quarantine", epoch)
-            enriched = enrich.enriched_events(quality.valid_rows(checked), self.assets, self.roster)
+            enriched = enrich.enriched_events(quality.valid_rows(checked), self.assets, self.roster, repeated=self.repeated)
             self.log.write(metrics.daily_volume_by_source(enriched), epoch)
         finally:
             checked.unpersist()
