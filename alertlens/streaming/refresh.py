@@ -12,6 +12,8 @@ partition of the score table.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,12 +64,16 @@ class DailyRefresh:
         compact_every: int = 50,
     ):
         self.assets = assets
-        self.repeated = enrich.repeated_assets(assets)  # once for all micro-batches
         self.roster = roster
         self.folder = folder
         self.score = score
         self.log = DeltaLog(f"{folder}/counts", DAILY_SCHEMA, _sum_counts, compact_every)
 
+    @cached_property
+    def repeated(self) -> DataFrame:
+        """The assets registered more than once, found once for all micro-batches."""
+        return enrich.repeated_assets(self.assets)
+
     @property
     def daily_path(self) -> str:
         return f"{self.folder}/daily_volume_by_source"
