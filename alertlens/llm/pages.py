@@ -5,7 +5,9 @@ paired with the page of its host whose URL is nearest, the text lines of
 both are aligned by their longest common subsequence, and shared lines are
 deleted. Markup says more than repetition where it exists: lines inside an
 article element stay even if another page quotes them, and lines in menus,
-footers, forms or adverts go even if no other page has them.
+footers, forms or adverts go even if no other page has them. Above an article
+element, where headlines often stand, repetition tells them from the site's
+own lines.
 """
 
 from __future__ import annotations
@@ -193,8 +195,10 @@ def neighbours(addresses: DataFrame) -> DataFrame:
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Return ``id, url, text`` for every row of ``pages``; lines are joined by a line feed.
 
-    A page without an article element keeps the lines that its nearest page
-    lacks outside articles. A null or blank page has an empty text. Pages
+    A page keeps its article elements and, of the lines above them, those that
+    its nearest page lacks outside articles; without a page to compare with,
+    the lines above go. A page without an article element keeps all lines that
+    its nearest page lacks. A null or blank page has an empty text. Pages
     without a URL have no nearest page. Repeated rows give repeated results,
     though a page is never compared with a repeat of its own URL, which would
     delete all of it; scheme and fragment make no other URL. An empty table
@@ -205,21 +209,24 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
         for batch in batches:
             found = [page_lines(source or "") for source in batch.column("html").to_pylist()]
             loose = [[xxhash.xxh64_intdigest(line.encode()) >> 1 for line, held in page if not held] for page in found]
-            kept = [[line for line, held in page if held] or [line for line, _ in page] for page in found]
-            whole = [bool(page) and not any(held for _, held in page) for page in found]
+            # The lines above an article are the first of the loose ones, so both lists have them at the same places.
+            above = [next((place for place, (_, held) in enumerate(page) if held), None) for page in found]
+            kept = [[line for i, (line, held) in enumerate(page) if held or start is None or i < start] for page, start in zip(found, above)]
             columns = [*(batch.column(name) for name in ("id", "url", "host", "path"))]
-            columns += [pa.array(kept, pa.list_(pa.string())), pa.array(loose, pa.list_(pa.int64())), pa.array(whole, pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "url", "host", "path", "lines", "loose", "unmarked"])
+            columns += [pa.array(kept, pa.list_(pa.string())), pa.array(loose, pa.list_(pa.int64())), pa.array(above, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "url", "host", "path", "lines", "loose", "above"])
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for row in batch.select(["path", "lines", "loose", "before", "after"]).to_pylist():
+            for row in batch.select(["path", "lines", "loose", "above", "before", "after"]).to_pylist():
                 near = [side for side in (row["before"], row["after"]) if side and side["loose"]]
-                shared: set[int] = set()
+                shared = set(range(row["above"] or 0))
                 if near:
                     nearest = max(near, key=lambda side: len(os.path.commonprefix([side["path"], row["path"]])))
                     shared = common_lines(row["loose"], nearest["loose"])
+                    if row["above"] is not None:
+                        shared = {place for place in shared if place < row["above"]}
                 texts.append("\n".join(line for i, line in enumerate(row["lines"]) if i not in shared))
             yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], pa.array(texts, pa.string())], ["id", "url", "text"])
 
@@ -233,13 +240,16 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
         host.alias("host"),
         path.alias("path"),
     )
-    schema = "id long, url string, host string, path string, lines array<string>, loose array<long>, unmarked boolean"
+    schema = "id long, url string, host string, path string, lines array<string>, loose array<long>, above int"
     rows = stored(rows.mapInArrow(parsed, schema), "lines")
-    paired = F.col("unmarked") & (F.concat("host", "path") != "")
-    done = rows.where(~paired).select("id", "url", F.array_join("lines", "\n").alias("text"))
+    above = F.coalesce("above", F.lit(0))
+    # Text that is all inside articles leaves nothing to compare.
+    paired = (F.size("lines") > 0) & (F.col("above").isNull() | (above > 0)) & (F.concat("host", "path") != "")
+    article = F.slice("lines", above + 1, F.size("lines"))
+    done = rows.where(~paired).select("id", "url", F.array_join(article, "\n").alias("text"))
     # Only hosts that have pages to compare need their pages in order.
     hosts = rows.where(paired).select("host").distinct()
     addresses = rows.where(F.concat("host", "path") != "").join(hosts, "host", "left_semi")
     near = neighbours(addresses.groupBy("host", "path").agg(F.max("loose").alias("loose")))
-    compared = rows.where(paired).join(near, ["host", "path"]).select("id", "url", "path", "lines", "loose", "before", "after")
+    compared = rows.where(paired).join(near, ["host", "path"]).select("id", "url", "path", "lines", "loose", "above", "before", "after")
     return done.unionByName(compared.mapInArrow(cleaned, "id long, url string, text string"))

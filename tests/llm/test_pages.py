@@ -64,6 +64,15 @@ def test_pages_that_differ_by_query_or_have_articles_are_compared(spark):
     assert found[2000] == found[2001] == "Copy" and found[3001] == "Menu"
 
 
+def test_headline_above_an_article_is_told_by_comparison(spark):
+    build = lambda n: f"<div>Site name</div><h1>Headline {n}</h1><article>Text {n}<p>Contact</p></article><div>More {n}</div><div>Contact</div>"
+    rows = [(n, f"http://a.example/{n}", build(n)) for n in range(3)]
+    rows += [(3, "http://b.example/1", build(3)), (4, None, build(4)), (5, "http://a.example/2/x", "<article>Site name</article>")]
+    found = texts(spark, rows)
+    assert all(found[n] == f"Headline {n}\nText {n}\nContact" for n in range(3))
+    assert found[3] == "Text 3\nContact" and found[4] == "Text 4\nContact" and found[5] == "Site name"
+
+
 def test_neighbours_across_ranges(spark):
     rows = [(host, f"/{i:04}", [i]) for host in "ab" for i in range(500)]
     frame = spark.createDataFrame(rows, "host string, path string, loose array<long>")
