@@ -84,13 +84,11 @@ class DailyRefresh:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        checked = quality.with_dq_failures(quality.typed_alerts(batch)).persist()
-        try:
-            write_epoch(quality.quarantined_rows(checked), f"{self.folder}/quarantine", epoch)
-            enriched = enrich.enriched_events(quality.valid_rows(checked), self.assets, self.roster, repeated=self.repeated)
-            self.log.write(metrics.daily_volume_by_source(enriched), epoch)
-        finally:
-            checked.unpersist()
+        # Read twice instead of cached: the counts need few columns, and a cached batch takes several times its files' size.
+        checked = quality.with_dq_failures(quality.typed_alerts(batch))
+        write_epoch(quality.quarantined_rows(checked), f"{self.folder}/quarantine", epoch)
+        enriched = enrich.enriched_events(quality.valid_alerts(batch), self.assets, self.roster, repeated=self.repeated)
+        self.log.write(metrics.daily_volume_by_source(enriched), epoch)
 
         mine = read_epochs(spark, self.log.deltas_path, DAILY_SCHEMA).filter(F.col(EPOCH) == epoch)
         current = _sum_counts(

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from alertlens.plans.ingest import valid_alerts
+from alertlens.sources import tables
 from alertlens.streaming import refresh, state, windows
 from alertlens.streaming.common import EPOCH
 from tests.compare import assert_same_rows
@@ -126,6 +127,21 @@ def test_scores_keep_an_empty_source_text(spark, tmp_path):
     assert [r.source_system for r in job.scores().collect()] == [""]
 
 
+def test_refresh_caches_no_batch(spark, landing, monkeypatch):
+    root, files, _, tmp = landing
+    job = refresh.DailyRefresh(tables.read_asset_inventory(spark, root), tables.read_analyst_roster(spark, root), str(tmp / "job"))
+    plans, write = [], job.log.write
+
+    def noted(counts, epoch):
+        plans.append(counts._jdf.queryExecution().toString())
+        write(counts, epoch)
+
+    monkeypatch.setattr(job.log, "write", noted)
+    job(spark.read.parquet(*files), 0)
+    assert len(plans) == 1 and "InMemoryRelation" not in plans[0]
+    assert_same_rows(job.daily(), root, refresh.DAILY_REFRESH_STREAM_SQL)
+
+
 def test_alert_state_merge_restart_and_replay(spark, landing):
     root, files, inbox, tmp = landing
     folder = str(tmp / "state")
